@@ -28,7 +28,9 @@ LAB_MAP_ORDER = ["loinc", "name", "short_name", "units", "reference_low", "refer
 def _clean(df: DataFrame, order: list[str], unique: list[str]) -> DataFrame:
     strings = {c for c, t in LAB_BOUNDS_COLUMNS.items() if t == "string"}
     cols = [F.trim(F.col(c)).alias(c) if c in strings else F.col(c).cast("double").alias(c) for c in order]
-    out = df.select(*cols)
+    # The row position keeps the dictionary's own order, which fixes the
+    # column order of the wide tables.
+    out = df.select(*cols).withColumn("__pos", F.monotonically_increasing_id())
     # The check runs with the first action that reads a key column: raise_error
     # fails the job when a key repeats, so no row is returned.  The window holds
     # one partition per key value of a small, fixed table.
@@ -36,7 +38,7 @@ def _clean(df: DataFrame, order: list[str], unique: list[str]) -> DataFrame:
         n = F.count(F.lit(1)).over(Window.partitionBy(key))
         guard = F.when(n > 1, F.raise_error(F.concat(F.lit(f"lab dictionary repeats {key} "), F.col(key))))
         out = out.withColumn(key, F.coalesce(guard.cast("string"), F.col(key)))
-    return out
+    return out.orderBy("__pos").drop("__pos")
 
 
 def read_lab_bounds(bounds: DataFrame) -> DataFrame:
