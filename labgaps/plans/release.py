@@ -112,9 +112,9 @@ def suppress_small_counts(df: DataFrame, count_col: str, threshold: int, derived
     Zero counts and counts of at least ``threshold`` are unchanged.  There is
     no default threshold: the caller states the disclosure rule.
     """
-    small = (F.col(count_col) > 0) & (F.col(count_col) < F.lit(threshold))
-    masked = {c: F.when(~small, F.col(c)) for c in (count_col, *derived)}
-    return df.withColumns(masked).withColumn("suppressed", small)
+    small = F.coalesce((F.col(count_col) > 0) & (F.col(count_col) < F.lit(threshold)), F.lit(False))
+    flagged = df.withColumn("suppressed", small)
+    return flagged.withColumns({c: F.when(~F.col("suppressed"), F.col(c)) for c in (count_col, *derived)})
 
 
 def mask_histogram(histogram: DataFrame, threshold: int) -> DataFrame:

@@ -127,17 +127,15 @@ def classify_export_lines(export_lines: DataFrame, kind: str) -> DataFrame:
         .when(F.size(values) != F.size(F.col("header")), F.lit("field_count"))
         .otherwise(F.lit("parse_error"))
     )
-    out = joined.select(
+    return joined.select(
         "file_name",
         "line_no",
         "line",
-        "header",
         status.alias("status"),
+        F.when(status == F.lit(REJECTED), reason).alias("reason"),
+        "header",
         *[parsed[name].alias(name) for name, _ in fields],
     )
-    return out.withColumn("reason", F.when(F.col("status") == REJECTED, reason)).select(
-        "file_name", "line_no", "line", "status", "reason", "header", *[n for n, _ in fields]
-    )
 
 
 @dataclass
