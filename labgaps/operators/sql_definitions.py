@@ -342,29 +342,45 @@ SELECT siteid, lab, severity, n, sd, iqr,
 FROM stats
 """
 
-LAB_VALUE_DENSITY_SQL = LAB_VALUE_BANDWIDTH_SQL.replace(
-    "SELECT siteid, lab, severity, n, sd, iqr,\n       0.9", "SELECT siteid, lab, severity, n, sd, iqr, mn, mx,\n       0.9"
-).replace("min(value) AS first_value", "min(value) AS first_value, min(value) AS mn, max(value) AS mx")
-LAB_VALUE_DENSITY_SQL = (
-    "WITH bw AS (" + LAB_VALUE_DENSITY_SQL + """),
+LAB_VALUE_DENSITY_SQL = CELLS_CTE + """
+, stats AS (
+    SELECT siteid, lab, severity, count(*) AS n, stddev_samp(value) AS sd,
+           quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS iqr,
+           min(value) AS mn, max(value) AS mx
+    FROM vals GROUP BY siteid, lab, severity HAVING count(*) >= 2
+),
+bw AS (
+    SELECT *,
+           0.9 * (CASE WHEN least(sd, iqr / 1.34) <> 0 THEN least(sd, iqr / 1.34)
+                       WHEN sd <> 0 THEN sd
+                       WHEN abs(mn) <> 0 THEN abs(mn)
+                       ELSE 1.0 END) * pow(n, -0.2) AS bandwidth
+    FROM stats
+),
 grid AS (
-    SELECT bw.*, g AS grid_index, mn + g * (mx - mn) / 511 AS x FROM bw, range(512) AS r(g)
+    SELECT bw.siteid, bw.lab, bw.severity, bw.n, bw.bandwidth, r.g AS grid_index,
+           bw.mn + r.g * (bw.mx - bw.mn) / 511 AS x
+    FROM bw CROSS JOIN range(512) AS r(g)
+),
+kernel AS (
+    SELECT g.siteid, g.lab, g.severity, g.grid_index,
+           sum(exp(-0.5 * pow((g.x - v.value) / g.bandwidth, 2))) AS k
+    FROM grid g JOIN vals v
+      ON g.siteid = v.siteid AND g.lab = v.lab AND g.severity IS NOT DISTINCT FROM v.severity
+    GROUP BY g.siteid, g.lab, g.severity, g.grid_index
 ),
-vv AS (""" + CELLS_CTE + """ SELECT * FROM vals),
 dens AS (
     SELECT g.siteid, g.lab, g.severity, g.grid_index::INTEGER AS grid_index, g.x,
-           sum(exp(-0.5 * pow((g.x - v.value) / g.bandwidth, 2))) / sqrt(2 * pi()) / (g.n * g.bandwidth) AS density,
-           g.n, g.bandwidth
-    FROM grid g JOIN vv v
-      ON g.siteid = v.siteid AND g.lab = v.lab AND g.severity IS NOT DISTINCT FROM v.severity
-    GROUP BY ALL
+           k.k / sqrt(2 * pi()) / (g.n * g.bandwidth) AS density, g.n, g.bandwidth
+    FROM grid g JOIN kernel k
+      ON g.siteid = k.siteid AND g.lab = k.lab AND g.severity IS NOT DISTINCT FROM k.severity
+     AND g.grid_index = k.grid_index
 )
 SELECT d.siteid, d.lab, d.severity, d.grid_index, d.x, d.density,
        d.density / max(d.density) OVER (PARTITION BY d.siteid, d.lab) AS width,
        d.n, d.bandwidth, b.lb, b.ub, b.reference_low, b.reference_high
 FROM dens d LEFT JOIN lab_bounds b ON d.lab = b.short_name
 """
-)
 
 READ_LAB_BOUNDS_SQL = """
 SELECT trim(loinc) AS loinc, trim(name) AS name, trim(short_name) AS short_name, trim(units) AS units,

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from labgaps.functions.columns import LAB, SEVERITY, SITE, UNMAPPED_LAB, null_safe_join
 from labgaps.functions.dictionary import attach_lab_ranges, small_table
+from labgaps.plans.storage import cache, reuse
 
 GROUP = (SITE, LAB, SEVERITY)
 GRID_POINTS = 512
@@ -53,27 +54,45 @@ def _weighted(values: DataFrame) -> DataFrame:
     return values.groupBy(*GROUP, "value").agg(F.count(F.lit(1)).alias("w"))
 
 
-def _bandwidths(values: DataFrame, exact: bool) -> DataFrame:
-    """``GROUP, n, sd, iqr, bandwidth, min, max`` for the groups with at least two values.
+def _exact_stats(weighted: DataFrame) -> DataFrame:
+    """``GROUP, n, sd, iqr, bandwidth, min, max`` from distinct values with weights, exactly.
 
-    ``stddev_samp`` merges partial moments, so it stays accurate on values far
-    from zero.  Exact quartiles run over distinct values with their weights.
+    The standard deviation is taken around the group mean in a second pass
+    (the one-pass sum of squares loses digits on values far from zero); the
+    quartiles are an exact weighted ``percentile``.
     """
-    moments = values.groupBy(*GROUP).agg(
+    first = weighted.groupBy(*GROUP).agg(
+        F.sum("w").cast("long").alias("n"),
+        (F.sum(F.col("value") * F.col("w")) / F.sum("w")).alias("__mean"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+        F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.75)), F.col("w")).alias("__q"),
+    ).filter(F.col("n") >= 2)
+    first = cache(first)
+    centred = null_safe_join(weighted, small_table(first.select(*GROUP, "__mean")), list(GROUP))
+    spread = centred.groupBy(*GROUP).agg(
+        F.sum(F.pow(F.col("value") - F.col("__mean"), 2) * F.col("w")).alias("__ss")
+    )
+    stats = null_safe_join(first, spread, list(GROUP))
+    return _with_bandwidth(stats.withColumn("sd", F.sqrt(F.col("__ss") / (F.col("n") - 1))))
+
+
+def _approx_stats(values: DataFrame) -> DataFrame:
+    """As ``_exact_stats``, from rows, with approximate quartiles and one pass."""
+    stats = values.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("n"),
         F.stddev_samp("value").alias("sd"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-        *([] if exact else [F.percentile_approx("value", F.array(F.lit(0.25), F.lit(0.75)), APPROX_ACCURACY).alias("__q")]),
+        F.percentile_approx("value", F.array(F.lit(0.25), F.lit(0.75)), APPROX_ACCURACY).alias("__q"),
     ).filter(F.col("n") >= 2)
-    if exact:
-        quartiles = _weighted(values).groupBy(*GROUP).agg(
-            F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.75)), F.col("w")).alias("__q")
-        )
-        moments = null_safe_join(moments, quartiles, list(GROUP))
+    return _with_bandwidth(stats)
+
+
+def _with_bandwidth(stats: DataFrame) -> DataFrame:
     iqr = F.element_at("__q", 2) - F.element_at("__q", 1)
-    out = moments.select(*GROUP, "n", "sd", iqr.alias("iqr"), "min", "max")
-    return out.withColumn("bandwidth", silverman_bandwidth(F.col("n"), F.col("sd"), F.col("iqr"), F.col("min")))
+    out = stats.select(*GROUP, "n", "sd", iqr.alias("iqr"), "min", "max")
+    return cache(out.withColumn("bandwidth", silverman_bandwidth(F.col("n"), F.col("sd"), F.col("iqr"), F.col("min"))))
 
 
 def lab_value_bandwidth(values: DataFrame) -> DataFrame:
@@ -83,7 +102,7 @@ def lab_value_bandwidth(values: DataFrame) -> DataFrame:
     exact and linearly interpolated at positions ``1 + p(n - 1)`` of the
     sorted values.  Groups with one value are absent.
     """
-    return _bandwidths(values, exact=True).select(*GROUP, "n", "sd", "iqr", "bandwidth")
+    return _exact_stats(_weighted(values)).select(*GROUP, "n", "sd", "iqr", "bandwidth")
 
 
 def _kernel_sums(points: DataFrame, stats: DataFrame) -> DataFrame:
@@ -142,8 +161,9 @@ def lab_value_density(values: DataFrame, bounds: DataFrame) -> DataFrame:
     density of the site and lab, and the dictionary's outlier bounds and
     reference range are the guide lines (null for 'NA').
     """
-    stats = _bandwidths(values, exact=True)
-    sums = _kernel_sums(_weighted(values), stats)
+    weighted = reuse(_weighted(values))
+    stats = _exact_stats(weighted)
+    sums = _kernel_sums(weighted, stats)
     return _density_table(stats, sums, bounds)
 
 
@@ -156,7 +176,7 @@ def lab_value_density_binned(values: DataFrame, bounds: DataFrame) -> DataFrame:
     runs over the occupied grid points only.  Binning at a sixteenth of the
     bandwidth moves each density by well under 0.1% of the group's peak.
     """
-    stats = _bandwidths(values, exact=False)
+    stats = _approx_stats(values)
     delta = F.col("bandwidth") * F.lit(BIN_FRACTION)
     pos = (F.col("value") - F.col("min")) / delta
     j = F.floor(pos)
