@@ -94,24 +94,40 @@ def named_observations(joined: DataFrame, bounds: DataFrame) -> DataFrame:
     return code_to_lab(joined, bounds).select(*PATIENT_DAY, LAB, nan_to_null("value").alias("value"))
 
 
-def cell_stats(labs: DataFrame, severities: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Every cell with its member counts: ``K, lab, n_rows, n_present, value``.
+def day_lab_partials(labs: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Lab rows summed per ``(siteid, patient_num, day, lab)``: ``n_rows, n_present, value_sum``.
 
-    ``n_rows`` counts the lab rows of the day behind the cell and ``n_present``
-    those with a value (NaN is missing); a course-only day has one 'NA' cell
-    with ``n_rows = 1, n_present = 0``.  ``value`` is the strict mean.
+    These sums are additive: partials of two sets of rows add up to the
+    partials of their union, which lets a stream fold in late rows.
     """
     named = code_to_lab(labs, bounds).select(*DAY_KEY, LAB, nan_to_null("value").alias("value"))
-    per_day_lab = named.groupBy(*DAY_KEY, LAB).agg(
+    return named.groupBy(*DAY_KEY, LAB).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("value").alias("n_present"),
         F.sum("value").alias("value_sum"),
     )
-    day_severities = severities.select(*DAY_KEY, SEVERITY).distinct()
-    lab_side = per_day_lab.withColumnsRenamed({k: f"__l_{k}" for k in DAY_KEY})
-    cond = [lab_side[f"__l_{k}"].eqNullSafe(day_severities[k]) for k in DAY_KEY]
-    joined = lab_side.join(day_severities, on=cond, how="full")
-    keys = [F.coalesce(F.col(f"__l_{k}"), day_severities[k]).alias(k) for k in DAY_KEY]
+
+
+def day_severities(severities: DataFrame) -> DataFrame:
+    """The distinct severities filed for each ``(siteid, patient_num, day)``."""
+    return severities.select(*DAY_KEY, SEVERITY).distinct()
+
+
+def cells_from_partials(partials: DataFrame, day_severity: DataFrame) -> DataFrame:
+    """Cells from additive day-lab partials and the distinct severities of each day.
+
+    Full outer join on site, patient and day (null keys match): each lab of a
+    day is filed under every severity of that day, or under null severity if
+    the day has no course row; a course-only day gives one 'NA' cell with
+    ``n_rows = 1, n_present = 0`` and a null value.
+    """
+    totals = partials.groupBy(*DAY_KEY, LAB).agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_present").alias("n_present"), F.sum("value_sum").alias("value_sum")
+    )
+    lab_side = totals.withColumnsRenamed({k: f"__l_{k}" for k in DAY_KEY})
+    cond = [lab_side[f"__l_{k}"].eqNullSafe(day_severity[k]) for k in DAY_KEY]
+    joined = lab_side.join(day_severity, on=cond, how="full")
+    keys = [F.coalesce(F.col(f"__l_{k}"), day_severity[k]).alias(k) for k in DAY_KEY]
     n_rows = F.coalesce(F.col("n_rows"), F.lit(1)).cast("long")
     n_present = F.coalesce(F.col("n_present"), F.lit(0)).cast("long")
     value = F.when((n_rows == n_present), F.col("value_sum") / n_present)
@@ -125,6 +141,16 @@ def cell_stats(labs: DataFrame, severities: DataFrame, bounds: DataFrame) -> Dat
     )
 
 
+def cell_stats(labs: DataFrame, severities: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Every cell with its member counts: ``K, lab, n_rows, n_present, value``.
+
+    ``n_rows`` counts the lab rows of the day behind the cell and ``n_present``
+    those with a value (NaN is missing); a course-only day has one 'NA' cell
+    with ``n_rows = 1, n_present = 0``.  ``value`` is the strict mean.
+    """
+    return cells_from_partials(day_lab_partials(labs, bounds), day_severities(severities))
+
+
 def patient_day_cells(labs: DataFrame, severities: DataFrame, bounds: DataFrame) -> DataFrame:
     """One row per patient-day and lab occurring on it: the strict daily mean.
 
@@ -235,6 +261,9 @@ def site_denominators(cells: DataFrame) -> DataFrame:
 __all__ = [
     "LAB_CONCEPT_TYPE",
     "cell_stats",
+    "cells_from_partials",
+    "day_lab_partials",
+    "day_severities",
     "course_conflicts",
     "daily_lab_matrix",
     "daily_lab_values",
