@@ -19,7 +19,7 @@ from labgaps.operators.cells import cell_stats, daily_lab_values, lab_rows, seve
 from labgaps.operators.histogram import lab_count_histogram, patient_lab_counts
 from labgaps.operators.missingness import lab_missingness, patient_days_per_site
 from labgaps.operators.spans import days_with_data_distribution, last_day_distribution, observation_spans
-from labgaps.plans.storage import reuse
+from labgaps.plans.storage import cache, reuse
 
 SITE_ID = "site_id"
 # The four tables each site saves, by their saved names.
@@ -70,7 +70,9 @@ def write_site_results(results: SiteResults, out_dir: str) -> DataFrame:
     site_list = [r[0] for r in results.sites.collect()]
     counts = []
     for name in SAVED_TABLES:
-        df = results.tables[name]
+        # Result tables are aggregates, small next to the cells; keep one copy
+        # for the write and for the list of sites that have rows.
+        df = cache(results.tables[name])
         path = f"{out_dir.rstrip('/')}/{name}"
         (
             df.repartition(SITE_ID)
@@ -79,8 +81,8 @@ def write_site_results(results: SiteResults, out_dir: str) -> DataFrame:
             .partitionBy(SITE_ID)
             .parquet(path)
         )
-        saved = spark.read.parquet(path)
-        present = {r[0] for r in saved.select(F.col(SITE_ID).cast("string")).distinct().collect()}
+        present = {r[0] for r in df.select(SITE_ID).distinct().collect()}
+        df.unpersist()
         body = df.drop(SITE_ID).limit(0)
         for site in site_list:
             if site not in present:
