@@ -2,10 +2,13 @@
 
 ``data_dir`` holds the input tables as ``<name>.parquet``: ``observations``,
 ``clinical_course``, ``lab_bounds``, ``lab_map`` and ``export_lines``.  Jobs
-build lazy plans over full scans of those tables; nothing runs until the
-caller acts on the result.  Jobs that save tables (the analysis runs and the
-release) write them under a fresh folder of the session's shared work folder
-(``spark.checkpoint.dir``) and return a table that describes what was saved.
+build plans over full scans of those tables.  Where a result reads the cell
+table or the daily values along several branches, that table is computed
+once and written to the session's checkpoint folder (``reuse``), so the
+scans, the full join and their shuffles run once per job instead of once per
+branch; the rest stays lazy until the caller acts.  Jobs that save tables
+(the analysis runs and the release) write them under a fresh folder of the
+shared work folder and return a table that describes what was saved.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from labgaps.operators import summary as SU
 from labgaps.operators import values as V
 from labgaps.plans import analysis as A
 from labgaps.plans import release as R
-from labgaps.plans.storage import fresh_dir
+from labgaps.plans.storage import fresh_dir, reuse
 from labgaps.sources import exports as E
 from labgaps.sources.dictionary import read_lab_bounds as clean_lab_bounds
 from labgaps.sources.dictionary import read_lab_map as clean_lab_map
@@ -79,6 +82,16 @@ def daily_lab_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.daily_lab_values(patient_day_cells(spark, data_dir))
 
 
+def shared_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cell table, written once for results that read it along several branches."""
+    return reuse(patient_day_cells(spark, data_dir))
+
+
+def shared_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily values, written once for results that read them along several branches."""
+    return reuse(daily_lab_values(spark, data_dir))
+
+
 def daily_lab_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide patient-day by lab table, one column per dictionary lab plus 'NA'."""
     labs = dictionary_labs(lab_bounds(spark, data_dir))
@@ -113,7 +126,7 @@ def site_denominators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lab_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and lab: values and their share of the site's patient-days."""
-    return M.lab_missingness(patient_day_cells(spark, data_dir))
+    return M.lab_missingness(shared_cells(spark, data_dir))
 
 
 def missingness_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +207,7 @@ def values_with_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lab_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SU.lab_row_counts(daily_lab_values(spark, data_dir))
+    return SU.lab_row_counts(shared_values(spark, data_dir))
 
 
 def median_counts_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,15 +215,15 @@ def median_counts_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_counts_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SU.median_counts_by_severity(daily_lab_values(spark, data_dir))
+    return SU.median_counts_by_severity(shared_values(spark, data_dir))
 
 
 def above_median_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SU.above_median_counts(daily_lab_values(spark, data_dir))
+    return SU.above_median_counts(shared_values(spark, data_dir))
 
 
 def lab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SU.lab_summary(daily_lab_values(spark, data_dir))
+    return SU.lab_summary(shared_values(spark, data_dir))
 
 
 def lab_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +231,7 @@ def lab_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lab_value_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.lab_value_bandwidth(daily_lab_values(spark, data_dir))
+    return V.lab_value_bandwidth(shared_values(spark, data_dir))
 
 
 def lab_value_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +239,7 @@ def lab_value_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lab_value_density_binned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.lab_value_density_binned(daily_lab_values(spark, data_dir), lab_bounds(spark, data_dir))
+    return V.lab_value_density_binned(shared_values(spark, data_dir), lab_bounds(spark, data_dir))
 
 
 def lab_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
