@@ -34,9 +34,13 @@ GRID_POINTS = 512
 # Kernel terms beyond this many bandwidths are below 1e-31 of the kernel's
 # peak, under double precision of any sum they could join, and are skipped.
 KERNEL_REACH = 12.0
-# Bin step of the binned density, as a fraction of the bandwidth.
-BIN_FRACTION = 1.0 / 16.0
-# Relative accuracy of the approximate quartiles of the binned density.
+# The binned density: bin step as a fraction of the bandwidth, and the
+# kernel's reach in bandwidths (terms beyond 6 are under 2e-8 of the peak).
+BIN_FRACTION = 1.0 / 8.0
+BINNED_REACH = 6.0
+# Quartiles of the binned density: exact up to this many values per group,
+# approximate (with this accuracy) above.
+EXACT_QUARTILE_LIMIT = 100_000
 APPROX_ACCURACY = 10_000
 _INV_SQRT_2PI = 0.3989422804014327
 GUIDE_LINES = ("lb", "ub", "reference_low", "reference_high")
@@ -77,16 +81,37 @@ def _exact_stats(weighted: DataFrame) -> DataFrame:
     return _with_bandwidth(stats.withColumn("sd", F.sqrt(F.col("__ss") / (F.col("n") - 1))))
 
 
-def _approx_stats(values: DataFrame) -> DataFrame:
-    """As ``_exact_stats``, from rows, with approximate quartiles and one pass."""
-    stats = values.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.stddev_samp("value").alias("sd"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        F.percentile_approx("value", F.array(F.lit(0.25), F.lit(0.75)), APPROX_ACCURACY).alias("__q"),
-    ).filter(F.col("n") >= 2)
-    return _with_bandwidth(stats)
+def _approx_stats(values: DataFrame, exact_limit: int = EXACT_QUARTILE_LIMIT) -> DataFrame:
+    """As ``_exact_stats``, with quartiles exact only where a group is small.
+
+    A group of at most ``EXACT_QUARTILE_LIMIT`` values gets exact weighted
+    quartiles, so the ``percentile`` buffer per group stays bounded; a larger
+    group gets ``percentile_approx``, whose rank error of ``n / APPROX_ACCURACY``
+    moves its quartiles by a negligible share of the IQR.
+    """
+    moments = cache(
+        values.groupBy(*GROUP)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.stddev_samp("value").alias("sd"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+        )
+        .filter(F.col("n") >= 2)
+    )
+    sizes = small_table(moments.select(*GROUP, (F.col("n") <= F.lit(exact_limit)).alias("__small")))
+    sized = null_safe_join(values.select(*GROUP, "value"), sizes, list(GROUP))
+    exact_q = (
+        _weighted(sized.filter(F.col("__small")))
+        .groupBy(*GROUP)
+        .agg(F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.75)), F.col("w")).alias("__q"))
+    )
+    approx_q = (
+        sized.filter(~F.col("__small"))
+        .groupBy(*GROUP)
+        .agg(F.percentile_approx("value", F.array(F.lit(0.25), F.lit(0.75)), APPROX_ACCURACY).alias("__q"))
+    )
+    return _with_bandwidth(null_safe_join(moments, exact_q.unionByName(approx_q), list(GROUP)))
 
 
 def _with_bandwidth(stats: DataFrame) -> DataFrame:
@@ -105,14 +130,14 @@ def lab_value_bandwidth(values: DataFrame) -> DataFrame:
     return _exact_stats(_weighted(values)).select(*GROUP, "n", "sd", "iqr", "bandwidth")
 
 
-def _kernel_sums(points: DataFrame, stats: DataFrame) -> DataFrame:
+def _kernel_sums(points: DataFrame, stats: DataFrame, reach_bw: float = KERNEL_REACH) -> DataFrame:
     """Kernel sum at every grid point of every group; ``points`` holds ``GROUP, value, w``.
 
-    Each point meets the grid indices within ``KERNEL_REACH`` bandwidths of it.
+    Each point meets the grid indices within ``reach_bw`` bandwidths of it.
     A grid index with no point in reach still gets a row (density 0).
     """
     step = (F.col("max") - F.col("min")) / F.lit(GRID_POINTS - 1)
-    reach = F.lit(KERNEL_REACH) * F.col("bandwidth")
+    reach = F.lit(reach_bw) * F.col("bandwidth")
     last = F.lit(GRID_POINTS - 1)
     lo = F.when(step > 0, F.greatest(F.lit(0), F.ceil((F.col("value") - reach - F.col("min")) / step))).otherwise(0)
     hi = F.when(step > 0, F.least(last, F.floor((F.col("value") + reach - F.col("min")) / step))).otherwise(last)
@@ -167,16 +192,21 @@ def lab_value_density(values: DataFrame, bounds: DataFrame) -> DataFrame:
     return _density_table(stats, sums, bounds)
 
 
-def lab_value_density_binned(values: DataFrame, bounds: DataFrame) -> DataFrame:
+def lab_value_density_binned(
+    values: DataFrame, bounds: DataFrame, exact_quartile_limit: int = EXACT_QUARTILE_LIMIT
+) -> DataFrame:
     """``lab_value_density`` for large inputs, within a stated error.
 
-    Quartiles come from ``percentile_approx``; each value's weight is split
+    Quartiles are approximate for groups over ``EXACT_QUARTILE_LIMIT``
+    values (see ``_approx_stats``); each value's weight is split
     linearly between the two nearest points of a grid with step
     ``bandwidth * BIN_FRACTION`` anchored at the group minimum, and the kernel
-    runs over the occupied grid points only.  Binning at a sixteenth of the
-    bandwidth moves each density by well under 0.1% of the group's peak.
+    runs over the occupied grid points within ``BINNED_REACH`` bandwidths.
+    Binning at an eighth of the bandwidth moves each density by well under
+    0.5% of the group's peak, and the kernel work per group is bounded by
+    ``(range / step) * (2 * reach / bin step)`` whatever the row count.
     """
-    stats = _approx_stats(values)
+    stats = _approx_stats(values, exact_quartile_limit)
     delta = F.col("bandwidth") * F.lit(BIN_FRACTION)
     pos = (F.col("value") - F.col("min")) / delta
     j = F.floor(pos)
@@ -199,7 +229,7 @@ def lab_value_density_binned(values: DataFrame, bounds: DataFrame) -> DataFrame:
     points = binned.filter(F.col("w") > 0).select(
         *GROUP, (F.col("min") + F.col("j") * F.col("bandwidth") * F.lit(BIN_FRACTION)).alias("value"), "w"
     )
-    sums = _kernel_sums(points, stats)
+    sums = _kernel_sums(points, stats, BINNED_REACH)
     return _density_table(stats, sums, bounds)
 
 

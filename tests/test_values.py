@@ -70,7 +70,9 @@ def test_binned_density_is_within_stated_error(spark):
     bounds = read_lab_bounds(spark.createDataFrame(BOUNDS_ROWS, BOUNDS_SCHEMA))
     values = _frame(spark, groups)
     exact = V.lab_value_density(values, bounds).toPandas().sort_values(["severity", "grid_index"]).reset_index(drop=True)
-    binned = V.lab_value_density_binned(values, bounds).toPandas().sort_values(["severity", "grid_index"]).reset_index(drop=True)
+    # A limit under the group sizes puts both groups on the approximate quartiles.
+    binned = V.lab_value_density_binned(values, bounds, exact_quartile_limit=1000).toPandas()
+    binned = binned.sort_values(["severity", "grid_index"]).reset_index(drop=True)
     assert (exact.x == binned.x).all() and (exact.n == binned.n).all()
     assert np.allclose(binned.bandwidth, exact.bandwidth, rtol=0.02)
     for sev in ("severe", "nonsevere"):
@@ -88,3 +90,19 @@ def test_outliers_count_each_bound_independently(spark):
     assert [(r.lab, r.n_values, r.below_lb, r.above_ub, r.below_reference, r.above_reference) for r in rows] == [
         ("Beta", 4, 2, 1, 1, 2)
     ]
+
+
+def test_binned_density_on_the_tables(spark, data_root):
+    from labgaps import jobs
+
+    folder = f"{data_root}/sf0.001"
+    keys = ["siteid", "lab", "severity", "grid_index"]
+    exact = jobs.lab_value_density(spark, folder).toPandas().sort_values(keys, na_position="first").reset_index(drop=True)
+    binned = jobs.lab_value_density_binned(spark, folder).toPandas().sort_values(keys, na_position="first").reset_index(drop=True)
+    assert len(exact) == len(binned)
+    assert (exact[["siteid", "lab", "grid_index", "n"]].values == binned[["siteid", "lab", "grid_index", "n"]].values).all()
+    assert np.allclose(exact.x, binned.x, rtol=1e-12)
+    assert np.allclose(binned.bandwidth, exact.bandwidth, rtol=0.02)
+    peak = exact.groupby(["siteid", "lab", exact.severity.fillna("<null>")]).density.transform("max")
+    assert (np.abs(exact.density - binned.density) <= 0.01 * peak).all()
+    assert (np.abs(exact.width - binned.width) <= 0.02).all()
