@@ -7,7 +7,7 @@ short name would silently multiply rows, so the readers fail instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labgaps.sources.tables import read_csv_by_name
@@ -28,17 +28,16 @@ LAB_MAP_ORDER = ["loinc", "name", "short_name", "units", "reference_low", "refer
 def _clean(df: DataFrame, order: list[str], unique: list[str]) -> DataFrame:
     strings = {c for c, t in LAB_BOUNDS_COLUMNS.items() if t == "string"}
     cols = [F.trim(F.col(c)).alias(c) if c in strings else F.col(c).cast("double").alias(c) for c in order]
-    # The row position keeps the dictionary's own order, which fixes the
-    # column order of the wide tables.
-    out = df.select(*cols).withColumn("__pos", F.monotonically_increasing_id())
-    # The check runs with the first action that reads a key column: raise_error
-    # fails the job when a key repeats, so no row is returned.  The window holds
-    # one partition per key value of a small, fixed table.
+    out = df.select(*cols)
+    # One aggregate over the small, fixed table checks every key before any
+    # join can use it; a repeated key fails the read, so no row is returned.
+    counts = out.agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_distinct(F.col(k)).alias(k) for k in unique]
+    ).first()
     for key in unique:
-        n = F.count(F.lit(1)).over(Window.partitionBy(key))
-        guard = F.when(n > 1, F.raise_error(F.concat(F.lit(f"lab dictionary repeats {key} "), F.col(key))))
-        out = out.withColumn(key, F.coalesce(guard.cast("string"), F.col(key)))
-    return out.orderBy("__pos").drop("__pos")
+        if counts[key] != counts["rows"]:
+            raise ValueError(f"lab dictionary repeats {key}: {counts['rows']} rows, {counts[key]} distinct values")
+    return out
 
 
 def read_lab_bounds(bounds: DataFrame) -> DataFrame:
