@@ -61,6 +61,7 @@ def test_validation_rules_fire_on_corrupted_tables(spark, data_root, scratch_dir
     assert clean.filter("violations > 0").count() == 0
     site = results.sites.orderBy("siteid").first().siteid
     mine = F.col("site_id") == site
+    # Deliberately corrupted copies of the saved tables, made up for the test.
     corrupt = dict(saved)
     corrupt["site_na_df"] = saved["site_na_df"].withColumn("prop_na", F.when(mine, F.lit(1.5)).otherwise(F.col("prop_na")))
     corrupt["site_patient_lab"] = saved["site_patient_lab"].withColumn("counts", F.when(mine, F.col("counts") + 1).otherwise(F.col("counts")))
