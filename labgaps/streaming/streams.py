@@ -39,6 +39,13 @@ from labgaps.sources.tables import read_table
 from labgaps.sources.dictionary import read_lab_bounds
 
 BATCH = "batch_id"
+BUCKET = "file_bucket"
+# Staged export lines are filed under this many hash buckets of the file name.
+STAGE_BUCKETS = 64
+
+
+def _file_bucket(file_name):
+    return F.pmod(F.xxhash64(file_name), F.lit(STAGE_BUCKETS))
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -67,10 +74,19 @@ def export_batch_writer(out_dir: str, kind: str = "observations"):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = batch.filter(F.col("file_name").contains(f"/{kind}_")).select("file_name", "line_no", "line")
-        _write_batch(lines, f"{out_dir}/staged", batch_id)
-        touched = lines.select("file_name").distinct()
-        staged = _read_upto(spark, f"{out_dir}/staged", batch_id).join(touched, on="file_name", how="left_semi")
+        lines = batch.filter(F.col("file_name").contains(f"/{kind}_")).select(
+            "file_name", "line_no", "line", _file_bucket(F.col("file_name")).alias(BUCKET)
+        )
+        lines.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{out_dir}/staged/{BATCH}={batch_id}")
+        touched = lines.select("file_name", BUCKET).distinct()
+        # The staged lines of the touched files only: the bucket list (at most
+        # STAGE_BUCKETS values) prunes the staged folders before any file is read.
+        buckets = [r[0] for r in touched.select(BUCKET).distinct().collect()]
+        staged = (
+            _read_upto(spark, f"{out_dir}/staged", batch_id)
+            .filter(F.col(BUCKET).isin(buckets))
+            .join(touched.drop(BUCKET), on="file_name", how="left_semi")
+        )
         first = staged.groupBy("file_name", "line_no").agg(F.min(BATCH).alias("__b"), F.first("line").alias("line"))
         headers = first.filter(F.col("line_no") == 1).select("file_name", F.col("__b").alias("__hb"))
         due = first.join(headers, on="file_name").filter(F.greatest("__b", "__hb") == F.lit(batch_id))
