@@ -22,7 +22,7 @@ the same however many rows a group holds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labgaps.functions.columns import LAB, SEVERITY, SITE, UNMAPPED_LAB, null_safe_join
@@ -42,6 +42,12 @@ BINNED_REACH = 6.0
 # approximate (with this accuracy) above.
 EXACT_QUARTILE_LIMIT = 100_000
 APPROX_ACCURACY = 10_000
+# Exact quartiles: the weighted percentile directly up to this many distinct
+# values per group; above it, a sketch of this accuracy brackets each
+# quartile within BRACKET_WIDTH sketch errors and only the bracket is ordered.
+DIRECT_PERCENTILE_LIMIT = 1_000_000
+BRACKET_ACCURACY = 100_000
+BRACKET_WIDTH = 4.0
 _INV_SQRT_2PI = 0.3989422804014327
 GUIDE_LINES = ("lb", "ub", "reference_low", "reference_high")
 
@@ -58,29 +64,106 @@ def _weighted(values: DataFrame) -> DataFrame:
     return values.groupBy(*GROUP, "value").agg(F.count(F.lit(1)).alias("w"))
 
 
-def _exact_stats(weighted: DataFrame) -> DataFrame:
+def _exact_stats(values: DataFrame, weighted: DataFrame, exact_limit: int = DIRECT_PERCENTILE_LIMIT) -> DataFrame:
     """``GROUP, n, sd, iqr, bandwidth, min, max`` from distinct values with weights, exactly.
 
     The standard deviation is taken around the group mean in a second pass
     (the one-pass sum of squares loses digits on values far from zero); the
-    quartiles are an exact weighted ``percentile``.
+    quartiles come from ``exact_quartiles``.
     """
-    first = weighted.groupBy(*GROUP).agg(
-        F.sum("w").cast("long").alias("n"),
-        (F.sum(F.col("value") * F.col("w")) / F.sum("w")).alias("__mean"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.75)), F.col("w")).alias("__q"),
-    ).filter(F.col("n") >= 2)
-    first = cache(first)
+    first = cache(
+        weighted.groupBy(*GROUP)
+        .agg(
+            F.sum("w").cast("long").alias("n"),
+            (F.sum(F.col("value") * F.col("w")) / F.sum("w")).alias("__mean"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+            F.count(F.lit(1)).alias("__distinct"),
+        )
+        .filter(F.col("n") >= 2)
+    )
     centred = null_safe_join(weighted, small_table(first.select(*GROUP, "__mean")), list(GROUP))
     spread = centred.groupBy(*GROUP).agg(
         F.sum(F.pow(F.col("value") - F.col("__mean"), 2) * F.col("w")).alias("__ss")
     )
-    stats = null_safe_join(first, spread, list(GROUP))
+    quartiles = exact_quartiles(values, weighted, first, exact_limit)
+    stats = null_safe_join(null_safe_join(first, spread, list(GROUP)), quartiles, list(GROUP))
     return _with_bandwidth(stats.withColumn("sd", F.sqrt(F.col("__ss") / (F.col("n") - 1))))
 
 
+def exact_quartiles(
+    values: DataFrame, weighted: DataFrame, sizes: DataFrame, exact_limit: int = DIRECT_PERCENTILE_LIMIT,
+    accuracy: int = BRACKET_ACCURACY,
+) -> DataFrame:
+    """``GROUP, __q``: the exact first and third quartiles of each group, linearly interpolated.
+
+    ``sizes`` holds ``GROUP, n, __distinct`` (rows and distinct values).  A
+    group with at most ``exact_limit`` distinct values takes the weighted
+    ``percentile`` directly, whose buffer holds one entry per distinct value.
+    A larger group is never gathered whole: a ``percentile_approx`` sketch
+    brackets each quartile's rank to within ``BRACKET_WIDTH / accuracy`` of
+    the rows, an exact count gives the weight below the bracket, and only the
+    values inside the bracket are ordered (a window over a bounded slice) to
+    find the two order statistics the quartile interpolates between.
+    """
+    keys = list(GROUP)
+    flags = small_table(sizes.select(*GROUP, "n", (F.col("__distinct") <= F.lit(exact_limit)).alias("__direct")))
+    flagged = null_safe_join(weighted, flags, keys)
+    direct = (
+        flagged.filter(F.col("__direct"))
+        .groupBy(*GROUP)
+        .agg(F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.75)), F.col("w")).alias("__q"))
+    )
+
+    big = flags.filter(~F.col("__direct"))
+    eps = BRACKET_WIDTH / accuracy
+    marks = [max(0.0, 0.25 - eps), min(1.0, 0.25 + eps), max(0.0, 0.75 - eps), min(1.0, 0.75 + eps)]
+    sketch = (
+        null_safe_join(values.select(*GROUP, "value"), big.select(*GROUP), keys)
+        .groupBy(*GROUP)
+        .agg(F.percentile_approx("value", F.array(*[F.lit(m) for m in marks]), accuracy).alias("__a"))
+    )
+    pos = {p: F.lit(1.0) + F.lit(p) * (F.col("n") - 1) for p in (0.25, 0.75)}
+    brackets = null_safe_join(sketch, big, keys).select(
+        *GROUP,
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("qi"),
+                        F.element_at("__a", 2 * i + 1).alias("lo"),
+                        F.element_at("__a", 2 * i + 2).alias("hi"),
+                        F.floor(pos[p]).cast("long").alias("k"),
+                        (pos[p] - F.floor(pos[p])).alias("frac"),
+                    )
+                    for i, p in enumerate((0.25, 0.75))
+                ]
+            )
+        ).alias("__b"),
+    ).select(*GROUP, "__b.*")
+    located = null_safe_join(flagged.filter(~F.col("__direct")).select(*GROUP, "value", "w"), small_table(brackets), keys)
+    below = located.groupBy(*GROUP, "qi").agg(
+        F.coalesce(F.sum(F.when(F.col("value") < F.col("lo"), F.col("w"))), F.lit(0)).alias("__below")
+    )
+    inside = located.filter((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
+    ordered = Window.partitionBy(*GROUP, "qi").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = null_safe_join(inside, below, [*keys, "qi"]).withColumn(
+        "__rank", F.col("__below") + F.sum("w").over(ordered)
+    )
+    picked = ranked.groupBy(*GROUP, "qi").agg(
+        F.min(F.when(F.col("__rank") >= F.col("k"), F.col("value"))).alias("__xk"),
+        F.min(F.when(F.col("__rank") >= F.col("k") + 1, F.col("value"))).alias("__xk1"),
+        F.first("frac").alias("frac"),
+    )
+    quartile = F.col("__xk") + F.col("frac") * (F.coalesce(F.col("__xk1"), F.col("__xk")) - F.col("__xk"))
+    bracketed = picked.groupBy(*GROUP).agg(
+        F.array(
+            F.max(F.when(F.col("qi") == 0, quartile)), F.max(F.when(F.col("qi") == 1, quartile))
+        ).alias("__q")
+    )
+    return direct.unionByName(bracketed)
+
+
 def _approx_stats(values: DataFrame, exact_limit: int = EXACT_QUARTILE_LIMIT) -> DataFrame:
     """As ``_exact_stats``, with quartiles exact only where a group is small.
 
@@ -127,7 +210,7 @@ def lab_value_bandwidth(values: DataFrame) -> DataFrame:
     exact and linearly interpolated at positions ``1 + p(n - 1)`` of the
     sorted values.  Groups with one value are absent.
     """
-    return _exact_stats(_weighted(values)).select(*GROUP, "n", "sd", "iqr", "bandwidth")
+    return _exact_stats(values, _weighted(values)).select(*GROUP, "n", "sd", "iqr", "bandwidth")
 
 
 def _kernel_sums(points: DataFrame, stats: DataFrame, reach_bw: float = KERNEL_REACH) -> DataFrame:
@@ -187,7 +270,7 @@ def lab_value_density(values: DataFrame, bounds: DataFrame) -> DataFrame:
     reference range are the guide lines (null for 'NA').
     """
     weighted = reuse(_weighted(values))
-    stats = _exact_stats(weighted)
+    stats = _exact_stats(values, weighted)
     sums = _kernel_sums(weighted, stats)
     return _density_table(stats, sums, bounds)
 

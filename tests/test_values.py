@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from labgaps.operators import values as V
 from labgaps.sources.dictionary import read_lab_bounds
@@ -106,3 +107,23 @@ def test_binned_density_on_the_tables(spark, data_root):
     peak = exact.groupby(["siteid", "lab", exact.severity.fillna("<null>")]).density.transform("max")
     assert (np.abs(exact.density - binned.density) <= 0.01 * peak).all()
     assert (np.abs(exact.width - binned.width) <= 0.02).all()
+
+
+def test_bracketed_quartiles_are_exact(spark):
+    rng = np.random.default_rng(11)
+    groups = {
+        ("severe", "Alpha"): np.round(rng.normal(5, 2, 3000), 1),
+        ("nonsevere", "Alpha"): np.concatenate([rng.exponential(2.0, 2500), [1e6, -50.0]]),
+        (None, "Beta"): np.repeat([1.0, 2.0, 3.0, 10.0], [700, 10, 300, 5]),
+    }
+    values = _frame(spark, groups)
+    weighted = V._weighted(values)
+    sizes = weighted.groupBy(*V.GROUP).agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("__distinct"))
+    # A limit of 0 sends every group through the sketch bracket; a coarse
+    # sketch makes the bracket wide enough to matter.
+    got = {
+        (r.severity, r.lab): r["__q"] for r in V.exact_quartiles(values, weighted, sizes, exact_limit=0, accuracy=200).collect()
+    }
+    for key, xs in groups.items():
+        expected = np.percentile(np.asarray(xs, dtype=float), [25, 75])
+        assert np.allclose(got[key], expected, rtol=1e-12, atol=1e-12), (key, got[key], expected)
