@@ -80,3 +80,19 @@ def test_validation_rules_fire_on_corrupted_tables(spark, data_root, scratch_dir
     assert released["site_na_df"].filter(~mine).count() == saved["site_na_df"].filter(~mine).count()
     hist = released["site_patient_lab"]
     assert hist.filter("suppressed and counts is not null").count() == 0
+
+
+def test_site_release_publishes_clean_sites_with_small_counts_masked(spark, data_root):
+    from labgaps import jobs
+
+    folder = f"{data_root}/sf0.001"
+    summary = {(r.siteid, r.table_name): r for r in jobs.site_release(spark, folder).collect()}
+    hist = jobs.lab_count_histogram(spark, folder)
+    small = {r.siteid: r["count"] for r in hist.filter("counts > 0 and counts < 10").groupBy("siteid").count().collect()}
+    rows = {r.siteid: r["count"] for r in hist.groupBy("siteid").count().collect()}
+    sites = {s for s, _ in summary}
+    assert sites == set(rows) | {s for s, t in summary if t == "site_na_df"}
+    for site in sites:
+        assert all(summary[(site, t)].released for t in A.SAVED_TABLES)
+        r = summary[(site, "site_patient_lab")]
+        assert r.rows == rows.get(site, 0) and r.suppressed == small.get(site, 0)
