@@ -437,3 +437,27 @@ r AS (
 SELECT long.*, r.lab_rank FROM long JOIN r USING (siteid, lab)
 """
 )
+
+BINNED_FREQUENCY_SHARES_SQL = (
+    "WITH bins AS (" + FREQUENCY_BIN_EDGES_SQL + "), f AS (" + SEVERITY_FREQUENCY_SHARES_SQL + """),
+sums AS (
+    SELECT f.siteid, f.lab, b.obs_bin, b.bin_lo, b.bin_hi,
+           sum(f.prop_both) AS a, sum(f.prop_severe) AS s, sum(f.prop_nonsevere) AS n
+    FROM f JOIN bins b ON f.siteid = b.siteid AND f.n_obs > b.bin_lo AND f.n_obs <= b.bin_hi
+    GROUP BY ALL
+),
+long AS (
+    SELECT siteid, lab, obs_bin, bin_lo, bin_hi, 'Compared to all patients' AS name, a AS value FROM sums
+    UNION ALL SELECT siteid, lab, obs_bin, bin_lo, bin_hi, 'Compared to all severe patients', s FROM sums
+    UNION ALL SELECT siteid, lab, obs_bin, bin_lo, bin_hi, 'Compared to all non-severe patients', n FROM sums
+),
+r AS (
+    SELECT siteid, lab,
+           row_number() OVER (PARTITION BY siteid ORDER BY median(value) NULLS LAST, lab)::INTEGER AS lab_rank
+    FROM long GROUP BY siteid, lab
+)
+SELECT long.siteid, long.lab, long.obs_bin, long.bin_lo, long.bin_hi, long.name, long.value,
+       round_even(long.value, 2) AS label, r.lab_rank
+FROM long JOIN r USING (siteid, lab)
+"""
+)
