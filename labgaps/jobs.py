@@ -129,6 +129,11 @@ def lab_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.lab_missingness(shared_cells(spark, data_dir))
 
 
+def lab_missingness_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, week since admission and lab: the share of the week's patient-days with a value."""
+    return M.lab_missingness_by_week(shared_cells(spark, data_dir))
+
+
 def missingness_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.missingness_shares(lab_missingness(spark, data_dir))
 

@@ -461,3 +461,16 @@ SELECT long.siteid, long.lab, long.obs_bin, long.bin_lo, long.bin_hi, long.name,
 FROM long JOIN r USING (siteid, lab)
 """
 )
+
+LAB_MISSINGNESS_BY_WEEK_SQL = CELLS_CTE + """
+, weekly AS (SELECT *, floor(days_since_admission / 7)::INTEGER AS week FROM cells)
+SELECT c.siteid, c.week, c.lab, count(c.value) AS value_existed, d.patient_days,
+       count(c.value) / d.patient_days AS prop_existed
+FROM weekly c
+JOIN (
+    SELECT siteid, week, count(*) AS patient_days
+    FROM (SELECT DISTINCT siteid, patient_num, days_since_admission, severity, week FROM weekly)
+    GROUP BY siteid, week
+) d ON c.siteid = d.siteid AND c.week = d.week
+GROUP BY c.siteid, c.week, c.lab, d.patient_days
+"""

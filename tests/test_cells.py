@@ -120,3 +120,12 @@ def test_wide_matrix_has_every_dictionary_lab_and_na(spark):
     rows = {r.days_since_admission: r for r in presence.collect()}
     assert rows[0]["Alpha"] is True and rows[0]["Beta"] is False and rows[0]["NA"] is False
     assert rows[1]["NA"] is False
+
+
+def test_weekly_missingness_floors_negative_days(spark):
+    from labgaps.operators.missingness import lab_missingness_by_week
+
+    obs = [lab("S", 1, 0, "1-1", 1.0), lab("S", 1, 6, "1-1", None), lab("S", 1, 7, "1-1", 2.0)]
+    course = [("S", 1, -1, 0), ("S", 1, -7, 0), ("S", 1, 6, 0)]
+    rows = {(r.week, r.lab): (r.value_existed, r.patient_days) for r in lab_missingness_by_week(_cells(spark, obs, course)).collect()}
+    assert rows == {(-1, "NA"): (0, 2), (0, "Alpha"): (1, 2), (1, "Alpha"): (1, 1)}
