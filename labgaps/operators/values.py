@@ -16,8 +16,8 @@ into one task as a list.
 ``lab_value_density_binned`` is the large-input form: values are first
 linearly binned onto a sparse grid whose step is a fixed fraction of the
 bandwidth (Wand, *Fast Computation of Multivariate Kernel Estimators*,
-1994), and quartiles come from ``percentile_approx``, so the kernel step costs
-the same however many rows a group holds.
+1994), and the quartiles of very large groups come from ``percentile_approx``,
+so the kernel step costs the same however many rows a group holds.
 """
 
 from __future__ import annotations
@@ -226,10 +226,10 @@ def _kernel_sums(points: DataFrame, stats: DataFrame, reach_bw: float = KERNEL_R
     hi = F.when(step > 0, F.least(last, F.floor((F.col("value") + reach - F.col("min")) / step))).otherwise(last)
     joined = null_safe_join(points, small_table(stats.select(*GROUP, "min", "max", "bandwidth")), list(GROUP))
     near = joined.filter(lo <= hi).select(
-        *GROUP, "value", "w", "min", "bandwidth", step.alias("step"),
+        *GROUP, "value", "w", "min", "max", "bandwidth",
         F.explode(F.sequence(lo.cast("int"), hi.cast("int"))).alias("grid_index"),
     )
-    x = F.col("min") + F.col("grid_index") * F.col("step")
+    x = F.col("min") + F.col("grid_index") * (F.col("max") - F.col("min")) / F.lit(GRID_POINTS - 1)
     z = (x - F.col("value")) / F.col("bandwidth")
     sums = near.groupBy(*GROUP, "grid_index").agg(
         F.sum(F.col("w") * F.exp(F.lit(-0.5) * z * z)).alias("__k")
@@ -239,13 +239,12 @@ def _kernel_sums(points: DataFrame, stats: DataFrame, reach_bw: float = KERNEL_R
 
 
 def _density_table(stats: DataFrame, sums: DataFrame, bounds: DataFrame) -> DataFrame:
-    step = (F.col("max") - F.col("min")) / F.lit(GRID_POINTS - 1)
     table = null_safe_join(sums, stats, list(GROUP))
     density = F.coalesce(F.col("__k"), F.lit(0.0)) * F.lit(_INV_SQRT_2PI) / (F.col("n") * F.col("bandwidth"))
     rows = table.select(
         *GROUP,
         F.col("grid_index").cast("int").alias("grid_index"),
-        (F.col("min") + F.col("grid_index") * step).alias("x"),
+        (F.col("min") + F.col("grid_index") * (F.col("max") - F.col("min")) / F.lit(GRID_POINTS - 1)).alias("x"),
         density.alias("density"),
         "n",
         "bandwidth",
