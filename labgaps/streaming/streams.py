@@ -11,8 +11,9 @@ or written twice.
   staged; a line is parsed in the batch where both it and its header are
   present for the first time, so each ``(file_name, line_no)`` is emitted
   exactly once.
-* Missingness: observation batches append additive day-lab partials (row
-  counts and sums), course batches append the distinct severities of each
+* Missingness: observation and course rows arrive in one unioned stream;
+  observation rows are folded in as additive day-lab partials (row
+  counts and sums) and course rows as the distinct severities of each
   day.  A late repeat therefore still voids its cell, and a day that gains
   a lab later is counted once.  After each batch the table is recomputed for
   the sites that batch touched and written per site.
@@ -126,24 +127,43 @@ def observation_exports_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingested_rows(spark, out_dir)
 
 
-def observation_batch_writer(out_dir: str, bounds: DataFrame):
-    """``foreachBatch`` function appending one batch of observations as day-lab partials."""
+# Observation and course rows travel in one stream, tagged by kind, so a
+# single query (and a single writer) keeps the live table.
+KIND = "__kind"
+_MIXED_COLUMNS = {
+    "siteid": "string",
+    "patient_num": "bigint",
+    "days_since_admission": "int",
+    "concept_type": "string",
+    "concept_code": "string",
+    "value": "double",
+    "severe": "int",
+}
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        partials = day_lab_partials(lab_rows(batch), bounds)
-        _write_batch(partials, f"{out_dir}/partials", batch_id)
-        refresh_missingness(batch.sparkSession, out_dir, partials.select(SITE).distinct())
 
-    return write
+def _tagged(df: DataFrame, kind: str) -> DataFrame:
+    cols = [
+        (F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in _MIXED_COLUMNS.items()
+    ]
+    return df.select(F.lit(kind).alias(KIND), *cols)
 
 
-def course_batch_writer(out_dir: str):
-    """``foreachBatch`` function appending one batch of course rows as day severities."""
+def missingness_batch_writer(out_dir: str, bounds: DataFrame):
+    """``foreachBatch`` function folding one mixed batch into the partials, then refreshing its sites.
+
+    Observation rows become additive day-lab partials, course rows the
+    distinct severities of their days; both are written under the batch id.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        days = day_severities(severity_days(batch))
+        obs = batch.filter(F.col(KIND) == "observations")
+        course = batch.filter(F.col(KIND) == "course")
+        partials = day_lab_partials(lab_rows(obs), bounds)
+        days = day_severities(severity_days(course))
+        _write_batch(partials, f"{out_dir}/partials", batch_id)
         _write_batch(days, f"{out_dir}/severities", batch_id)
-        refresh_missingness(batch.sparkSession, out_dir, days.select(SITE).distinct())
+        sites = batch.select(SITE).distinct()
+        refresh_missingness(batch.sparkSession, out_dir, sites)
 
     return write
 
@@ -188,19 +208,20 @@ def refresh_missingness(spark: SparkSession, out_dir: str, sites: DataFrame) ->
     )
 
 
-def start_missingness_streams(
+def start_missingness_stream(
     observations: DataFrame, course: DataFrame, bounds: DataFrame, out_dir: str, *, available_now: bool = True
-) -> list[StreamingQuery]:
-    """Start the two streams that keep ``<out_dir>/lab_missingness`` current."""
-    queries = []
-    for name, stream, writer in (
-        ("observations", observations, observation_batch_writer(out_dir, bounds)),
-        ("course", course, course_batch_writer(out_dir)),
-    ):
-        w = stream.writeStream.foreachBatch(writer).option("checkpointLocation", f"{out_dir}/_checkpoint/{name}")
-        w = w.trigger(availableNow=True) if available_now else w
-        queries.append(w.start())
-    return queries
+) -> StreamingQuery:
+    """Start the query that keeps ``<out_dir>/lab_missingness`` current from both streams.
+
+    The two streams are unioned into one, so batches may hold either kind of
+    row in any mix and order, and only one writer ever refreshes the table.
+    """
+    mixed = _tagged(observations, "observations").unionByName(_tagged(course, "course"))
+    w = mixed.writeStream.foreachBatch(missingness_batch_writer(out_dir, bounds)).option(
+        "checkpointLocation", f"{out_dir}/_checkpoint"
+    )
+    w = w.trigger(availableNow=True) if available_now else w
+    return w.start()
 
 
 def live_missingness(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -211,24 +232,10 @@ def live_missingness(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def lab_missingness_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream ``observations`` and ``clinical_course`` until caught up; the live missingness table.
-
-    The two streams run one after the other, so their refreshes never write
-    the same site partition at once.
-    """
+    """Stream ``observations`` and ``clinical_course`` together until caught up; the live missingness table."""
     out_dir = fresh_dir(spark, "missingness-stream")
     bounds = read_lab_bounds(read_table(spark, data_dir, "lab_bounds"))
     obs = table_stream(spark, f"{data_dir}/observations.parquet")
     course = table_stream(spark, f"{data_dir}/clinical_course.parquet")
-    for name, stream, writer in (
-        ("course", course, course_batch_writer(out_dir)),
-        ("observations", obs, observation_batch_writer(out_dir, bounds)),
-    ):
-        q = (
-            stream.writeStream.foreachBatch(writer)
-            .option("checkpointLocation", f"{out_dir}/_checkpoint/{name}")
-            .trigger(availableNow=True)
-            .start()
-        )
-        q.awaitTermination()
+    start_missingness_stream(obs, course, bounds, out_dir).awaitTermination()
     return live_missingness(spark, out_dir)

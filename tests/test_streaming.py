@@ -62,16 +62,13 @@ def test_missingness_stream_equals_batch(spark, data_root, scratch_dir):
     out = f"{scratch_dir}/out"
 
     def start():
-        return S.start_missingness_streams(_stream_files(spark, obs_src), _stream_files(spark, course_src), bounds, out, available_now=False)
+        return S.start_missingness_stream(_stream_files(spark, obs_src), _stream_files(spark, course_src), bounds, out, available_now=False)
 
     first = start()
-    _wait_batches(first[0], 2)
-    for q in first:
-        q.stop()
-    for q in start():
-        q.processAllAvailable()
-        q.stop()
-    # Both streams may have refreshed the same site; one final refresh settles it.
-    S.refresh_missingness(spark, out, S.current_missingness(spark, out).select("siteid").distinct())
+    _wait_batches(first, 3)
+    first.stop()
+    second = start()
+    second.processAllAvailable()
+    second.stop()
     expected = lab_missingness(C.patient_day_cells(C.lab_rows(obs), C.severity_days(course), bounds))
     assert_same_rows(S.live_missingness(spark, out).toPandas(), expected.toPandas())
