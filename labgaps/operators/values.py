@@ -116,6 +116,10 @@ def exact_quartiles(
     )
 
     big = flags.filter(~F.col("__direct"))
+    if big.limit(1).count() == 0:
+        # No group is too large for the direct percentile: skip the bracket
+        # branch, which would otherwise rescan the values to find no rows.
+        return direct
     eps = BRACKET_WIDTH / accuracy
     marks = [max(0.0, 0.25 - eps), min(1.0, 0.25 + eps), max(0.0, 0.75 - eps), min(1.0, 0.75 + eps)]
     sketch = (
@@ -210,7 +214,8 @@ def lab_value_bandwidth(values: DataFrame) -> DataFrame:
     exact and linearly interpolated at positions ``1 + p(n - 1)`` of the
     sorted values.  Groups with one value are absent.
     """
-    return _exact_stats(values, _weighted(values)).select(*GROUP, "n", "sd", "iqr", "bandwidth")
+    weighted = reuse(_weighted(values))
+    return _exact_stats(values, weighted).select(*GROUP, "n", "sd", "iqr", "bandwidth")
 
 
 def _kernel_sums(points: DataFrame, stats: DataFrame, reach_bw: float = KERNEL_REACH) -> DataFrame:
@@ -249,10 +254,10 @@ def _density_table(stats: DataFrame, sums: DataFrame, bounds: DataFrame) -> Data
         "n",
         "bandwidth",
     )
-    peak = rows.groupBy(SITE, LAB).agg(F.max("density").alias("__peak"))
-    with_width = rows.join(peak, on=[SITE, LAB]).withColumn(
-        "width", F.try_divide(F.col("density"), F.col("__peak"))
-    )
+    # A site and lab hold at most 3 x GRID_POINTS rows, so a window gives the
+    # peak without evaluating the kernel sums a second time for a self-join.
+    site_lab = Window.partitionBy(SITE, LAB)
+    with_width = rows.withColumn("width", F.try_divide(F.col("density"), F.max("density").over(site_lab)))
     guides = attach_lab_ranges(with_width, bounds)
     return guides.select(
         *GROUP, "grid_index", "x", "density", "width", "n", "bandwidth", *GUIDE_LINES
