@@ -188,7 +188,16 @@ def severity_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severity_frequency_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FQ.severity_frequency_shares(severity_frequency(spark, data_dir), severity_totals(spark, data_dir))
+    """Segment counts per lab and count over the site's severity totals.
+
+    The counts come from the daily values and the totals from the spans, two
+    different plans over the cell table, so the cell table is written once
+    and both read it.
+    """
+    cells = shared_cells(spark, data_dir)
+    frequency = FQ.severity_frequency(C.daily_lab_values(cells))
+    totals = S.severity_totals(S.observation_spans(cells))
+    return FQ.severity_frequency_shares(frequency, totals)
 
 
 def severity_frequency_series(spark: SparkSession, data_dir: str) -> DataFrame:
