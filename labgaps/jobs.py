@@ -209,7 +209,8 @@ def frequency_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def binned_frequency_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FQ.binned_frequency_counts(severity_frequency(spark, data_dir))
+    """Heatmap counts; the frequency table, small next to the values, is written once for the bins and the sums."""
+    return FQ.binned_frequency_counts(reuse(severity_frequency(spark, data_dir)))
 
 
 def binned_frequency_shares(spark: SparkSession, data_dir: str) -> DataFrame:
