@@ -3,10 +3,12 @@
 ``data_dir`` holds the input tables as ``<name>.parquet``: ``observations``,
 ``clinical_course``, ``lab_bounds``, ``lab_map`` and ``export_lines``.  Jobs
 build plans over full scans of those tables.  Where a result reads the cell
-table or the daily values along several branches, that table is computed
-once and written to the session's checkpoint folder (``reuse``), so the
-scans, the full join and their shuffles run once per job instead of once per
-branch; the rest stays lazy until the caller acts.  Jobs that save tables
+table, the daily values or a table derived from them along several branches
+that run different plans, that table is computed once and written to the
+session's checkpoint folder (``reuse``), so the scans, the full join and their
+shuffles run once per job instead of once per branch.  Branches that share one
+plan up to a shuffle need no such write, since adaptive execution reuses the
+shuffle.  The rest stays lazy until the caller acts.  Jobs that save tables
 (the analysis runs and the release) write them under a fresh folder of the
 shared work folder and return a table that describes what was saved.
 """
