@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labgaps.llm import contamination, language, packing, quality, token_counts
+from labgaps.llm import contamination, language, near_duplicates, packing, quality, secrets, token_counts
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,30 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang").withColumn("held_out", fold(4) == 2)
     network = language.fit_language_network(docs.filter(~F.col("held_out")))
     return language.predict_language(docs.select("doc_id", "text", "held_out"), network).drop("text")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.near_duplicate_classes(table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.fit_secret_field(docs)).drop("text")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    fixed = F.filter("secrets", lambda s: s["kind"] != secrets.KINDS[-1])
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(listed(fixed), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
