@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labgaps.llm import contamination, language, near_duplicates, packing, quality, secrets, token_counts
+from labgaps.llm import contamination, language, licenses, near_duplicates, packing, quality, repeats, secrets, token_counts
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +79,14 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(fixed), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and license texts in every document."""
+    return licenses.find_licenses(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier ones, and a digest of what remains."""
+    found = repeats.remove_repeats(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
