@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labgaps.llm import contamination, language, licenses, near_duplicates, packing, quality, repeats, secrets, token_counts
+from labgaps.llm import (
+    contamination,
+    language,
+    language_model,
+    licenses,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    secrets,
+    token_counts,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,3 +101,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier ones, and a digest of what remains."""
     found = repeats.remove_repeats(table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document; a fifth of them is held out from training."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", (fold(5) == 1).alias("held_out"))
+    return language_model.score_texts(docs)
