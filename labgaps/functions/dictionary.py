@@ -1,8 +1,6 @@
 """Joins against the lab dictionary, a small table that never grows with the data.
 
-The dictionary is broadcast, but only after its size is checked: a table
-over ``MAX_BROADCAST_ROWS`` rows is joined with an ordinary shuffle join
-instead, so a wrong input can slow a run down but never exhaust memory.
+The joins carry no hint: Spark broadcasts the dictionary by its measured size.
 """
 
 from __future__ import annotations
@@ -12,28 +10,13 @@ from pyspark.sql import functions as F
 
 from labgaps.functions.columns import LAB, UNMAPPED_LAB
 
-MAX_BROADCAST_ROWS = 100_000
 
+def dictionary_labs(bounds: DataFrame) -> list[str]:
+    """Every short name of the dictionary, ordered by ``loinc``, followed by 'NA'.
 
-def small_table(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows of ``df``.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def dictionary_labs(bounds: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> list[str]:
-    """Every short name of the dictionary, in its row order, followed by 'NA'.
-
-    Used to fix the columns of the wide tables when planning.  Fails on a
-    dictionary larger than ``max_rows``, which would not be a dictionary.
+    Used to fix the columns of the wide tables when planning.
     """
-    rows = bounds.select("short_name").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"lab dictionary has more than {max_rows} rows")
-    names = [r[0] for r in rows]
+    names = [r["short_name"] for r in bounds.select("loinc", "short_name").orderBy("loinc").collect()]
     return [*names, UNMAPPED_LAB] if UNMAPPED_LAB not in names else names
 
 
@@ -43,7 +26,7 @@ def code_to_lab(df: DataFrame, bounds: DataFrame) -> DataFrame:
     A left join with the broadcast dictionary, so the row count is kept as
     long as ``loinc`` is unique (the dictionary readers check that).
     """
-    names = small_table(bounds.select(F.col("loinc").alias("__loinc"), F.col("short_name").alias("__short")))
+    names = bounds.select(F.col("loinc").alias("__loinc"), F.col("short_name").alias("__short"))
     joined = df.join(names, on=F.col("concept_code") == F.col("__loinc"), how="left")
     return joined.withColumn(LAB, F.coalesce(F.col("__short"), F.lit(UNMAPPED_LAB))).drop("__loinc", "__short")
 
@@ -55,8 +38,7 @@ def attach_lab_ranges(df: DataFrame, bounds: DataFrame) -> DataFrame:
     null for 'NA' and any other lab missing from the dictionary.  Bounds never
     filter rows.
     """
-    entry = small_table(
-        bounds.select(
+    entry = bounds.select(
             F.col("short_name").alias("__short"),
             "loinc",
             "name",
@@ -66,5 +48,4 @@ def attach_lab_ranges(df: DataFrame, bounds: DataFrame) -> DataFrame:
             "reference_low",
             "reference_high",
         )
-    )
     return df.join(entry, on=F.col(LAB) == F.col("__short"), how="left").drop("__short")

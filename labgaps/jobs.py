@@ -325,7 +325,7 @@ def results_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, observations(spark, data_dir), clinical_course(spark, data_dir), lab_bounds(spark, data_dir), "validated-run"
     )
     saved.count()
-    tables = {n: df.withColumn(A.SITE_ID, F.col(A.SITE_ID).cast("string")) for n, df in A.read_site_results(spark, out_dir).items()}
+    tables = A.read_site_results(spark, out_dir)
     return R.validate_results(tables, results.sites)
 
 
@@ -338,7 +338,7 @@ def site_release(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, observations(spark, data_dir), clinical_course(spark, data_dir), lab_bounds(spark, data_dir), "release-run"
     )
     saved.count()
-    tables = {n: df.withColumn(A.SITE_ID, F.col(A.SITE_ID).cast("string")) for n, df in A.read_site_results(spark, out_dir).items()}
+    tables = A.read_site_results(spark, out_dir)
     validation = R.validate_results(tables, results.sites)
     released = R.release_tables(tables, validation, RELEASE_THRESHOLD)
     publish_dir = f"{out_dir}/release"
@@ -347,9 +347,9 @@ def site_release(spark: SparkSession, data_dir: str) -> DataFrame:
     blocked = R.blocked_sites(validation).select(F.col("siteid"), F.lit(False).alias("released"))
     parts = []
     for name in A.SAVED_TABLES:
-        published = spark.read.parquet(f"{publish_dir}/{name}")
-        per_site = published.groupBy(F.col(A.SITE_ID).cast("string").alias("siteid")).agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if(F.col("suppressed")).alias("suppressed") if name == "site_patient_lab" else F.lit(0).cast("long").alias("suppressed")
+        published = spark.read.schema(released[name].schema).parquet(f"{publish_dir}/{name}")
+        per_site = published.groupBy(F.col(A.SITE_ID).alias("siteid")).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(F.col("suppressed")).alias("suppressed")
         )
         parts.append(
             results.sites.join(per_site, on="siteid", how="left")

@@ -36,7 +36,7 @@ from labgaps.functions.columns import (
     null_safe_join,
     severity_label,
 )
-from labgaps.functions.dictionary import code_to_lab, dictionary_labs, small_table
+from labgaps.functions.dictionary import code_to_lab, dictionary_labs
 
 LAB_CONCEPT_TYPE = "LAB-LOINC"
 DAY_KEY = (SITE, PATIENT, DAY)
@@ -73,7 +73,7 @@ def observations_with_severity(labs: DataFrame, severities: DataFrame) -> DataFr
     of rows.
     """
     matched = null_safe_join(labs, severities, DAY_KEY, how="left")
-    course_only = null_safe_join(severities, labs.select(*DAY_KEY), DAY_KEY, how="left_anti")
+    course_only = null_safe_join(severities, labs.select(*DAY_KEY).distinct(), DAY_KEY, how="left_anti")
     course_only = course_only.select(
         *DAY_KEY,
         SEVERITY,
@@ -189,7 +189,7 @@ def unmapped_code_counts(labs: DataFrame, bounds: DataFrame) -> DataFrame:
     Codes with stray spaces do not match and are listed as written.  A null
     ``patient_num`` counts as one patient; NaN is not a value.
     """
-    dictionary = small_table(bounds.select(F.col("loinc").alias("concept_code")))
+    dictionary = bounds.select(F.col("loinc").alias("concept_code"))
     unmapped = labs.join(dictionary, on="concept_code", how="left_anti")
     per_patient = unmapped.groupBy(SITE, "concept_code", PATIENT).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count(nan_to_null("value")).alias("n_values")

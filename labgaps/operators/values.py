@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labgaps.functions.columns import LAB, SEVERITY, SITE, UNMAPPED_LAB, null_safe_join
-from labgaps.functions.dictionary import attach_lab_ranges, small_table
+from labgaps.functions.dictionary import attach_lab_ranges
 from labgaps.plans.storage import cache, reuse
 
 GROUP = (SITE, LAB, SEVERITY)
@@ -82,13 +82,15 @@ def _exact_stats(values: DataFrame, weighted: DataFrame, exact_limit: int = DIRE
         )
         .filter(F.col("n") >= 2)
     )
-    centred = null_safe_join(weighted, small_table(first.select(*GROUP, "__mean")), list(GROUP))
+    centred = null_safe_join(weighted, first.select(*GROUP, "__mean"), list(GROUP))
     spread = centred.groupBy(*GROUP).agg(
         F.sum(F.pow(F.col("value") - F.col("__mean"), 2) * F.col("w")).alias("__ss")
     )
     quartiles = exact_quartiles(values, weighted, first, exact_limit)
     stats = null_safe_join(null_safe_join(first, spread, list(GROUP)), quartiles, list(GROUP))
-    return _with_bandwidth(stats.withColumn("sd", F.sqrt(F.col("__ss") / (F.col("n") - 1))))
+    # The mean of equal values can be off by a rounding error, their spread is exactly 0.
+    sd = F.when(F.col("min") == F.col("max"), 0.0).otherwise(F.sqrt(F.col("__ss") / (F.col("n") - 1)))
+    return _with_bandwidth(stats.withColumn("sd", sd))
 
 
 def exact_quartiles(
@@ -107,7 +109,7 @@ def exact_quartiles(
     find the two order statistics the quartile interpolates between.
     """
     keys = list(GROUP)
-    flags = small_table(sizes.select(*GROUP, "n", (F.col("__distinct") <= F.lit(exact_limit)).alias("__direct")))
+    flags = sizes.select(*GROUP, "n", (F.col("__distinct") <= F.lit(exact_limit)).alias("__direct"))
     flagged = null_safe_join(weighted, flags, keys)
     direct = (
         flagged.filter(F.col("__direct"))
@@ -145,7 +147,7 @@ def exact_quartiles(
             )
         ).alias("__b"),
     ).select(*GROUP, "__b.*")
-    located = null_safe_join(flagged.filter(~F.col("__direct")).select(*GROUP, "value", "w"), small_table(brackets), keys)
+    located = null_safe_join(flagged.filter(~F.col("__direct")).select(*GROUP, "value", "w"), brackets, keys)
     below = located.groupBy(*GROUP, "qi").agg(
         F.coalesce(F.sum(F.when(F.col("value") < F.col("lo"), F.col("w"))), F.lit(0)).alias("__below")
     )
@@ -186,7 +188,7 @@ def _approx_stats(values: DataFrame, exact_limit: int = EXACT_QUARTILE_LIMIT) ->
         )
         .filter(F.col("n") >= 2)
     )
-    sizes = small_table(moments.select(*GROUP, (F.col("n") <= F.lit(exact_limit)).alias("__small")))
+    sizes = moments.select(*GROUP, (F.col("n") <= F.lit(exact_limit)).alias("__small"))
     sized = null_safe_join(values.select(*GROUP, "value"), sizes, list(GROUP))
     exact_q = (
         _weighted(sized.filter(F.col("__small")))
@@ -229,7 +231,7 @@ def _kernel_sums(points: DataFrame, stats: DataFrame, reach_bw: float = KERNEL_R
     last = F.lit(GRID_POINTS - 1)
     lo = F.when(step > 0, F.greatest(F.lit(0), F.ceil((F.col("value") - reach - F.col("min")) / step))).otherwise(0)
     hi = F.when(step > 0, F.least(last, F.floor((F.col("value") + reach - F.col("min")) / step))).otherwise(last)
-    joined = null_safe_join(points, small_table(stats.select(*GROUP, "min", "max", "bandwidth")), list(GROUP))
+    joined = null_safe_join(points, stats.select(*GROUP, "min", "max", "bandwidth"), list(GROUP))
     near = joined.filter(lo <= hi).select(
         *GROUP, "value", "w", "min", "max", "bandwidth",
         F.explode(F.sequence(lo.cast("int"), hi.cast("int"))).alias("grid_index"),
@@ -298,7 +300,7 @@ def lab_value_density_binned(
     pos = (F.col("value") - F.col("min")) / delta
     j = F.floor(pos)
     frac = pos - j
-    located = null_safe_join(values.select(*GROUP, "value"), small_table(stats.select(*GROUP, "min", "bandwidth")), list(GROUP))
+    located = null_safe_join(values.select(*GROUP, "value"), stats.select(*GROUP, "min", "bandwidth"), list(GROUP))
     shares = located.select(
         *GROUP,
         "min",

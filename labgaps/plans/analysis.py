@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labgaps.functions.columns import SITE
+from labgaps.functions.columns import SITE, null_safe_join
 from labgaps.operators.cells import cell_stats, daily_lab_values, lab_rows, severity_days
 from labgaps.operators.histogram import lab_count_histogram, patient_lab_counts
 from labgaps.operators.missingness import lab_missingness, patient_days_per_site
@@ -22,8 +22,14 @@ from labgaps.operators.spans import days_with_data_distribution, last_day_distri
 from labgaps.plans.storage import cache, reuse
 
 SITE_ID = "site_id"
-# The four tables each site saves, by their saved names.
-SAVED_TABLES = ("site_na_df", "site_patient_lab", "site_agg_n_values", "site_agg_max_day")
+# The four tables each site saves, and their columns.
+SAVED_COLUMNS = {
+    "site_na_df": "siteid string, lab string, value_existed long, prop_existed double, prop_na double",
+    "site_patient_lab": "siteid string, lab string, breaks long, counts long, density double",
+    "site_agg_n_values": "siteid string, severity string, n_severity long, n_values long, n_nvals long",
+    "site_agg_max_day": "siteid string, severity string, n_severity long, max_day int, n_maxday long",
+}
+SAVED_TABLES = tuple(SAVED_COLUMNS)
 
 
 @dataclass
@@ -60,37 +66,32 @@ def write_site_results(results: SiteResults, out_dir: str) -> DataFrame:
     """Save each table under ``<out_dir>/<table>``, partitioned by ``site_id``; return rows saved.
 
     Each run site's partition is replaced wholly (dynamic partition
-    overwrite); a site whose table is empty gets its partition overwritten
-    by an empty file, so no row of an earlier run survives; partitions of
-    sites outside the run are left as they are.  Rerunning after a stop
-    writes the same tables, since every write replaces, never appends.
+    overwrite).  A site whose table is empty gets one row marked ``no_rows``,
+    so nothing of an earlier run survives; ``read_site_results`` leaves these
+    rows out.  Partitions of sites outside the run stay as they are.
+    Rerunning after a stop writes the same tables, since every write
+    replaces, never appends.
     Returns ``siteid, table_name, rows`` read back from what was saved.
     """
     spark = results.sites.sparkSession
-    site_list = [r[0] for r in results.sites.collect()]
-    counts = []
+    sites = results.sites.select(SITE).distinct()
     for name in SAVED_TABLES:
-        # Result tables are aggregates, small next to the cells; keep one copy
-        # for the write and for the list of sites that have rows.
         df = cache(results.tables[name])
-        path = f"{out_dir.rstrip('/')}/{name}"
+        absent = null_safe_join(sites, df.select(SITE).distinct(), [SITE], how="left_anti")
+        marks = absent.select(F.col(SITE).alias(SITE_ID), F.lit(True).alias("no_rows"))
+        rows = df.withColumn("no_rows", F.lit(False)).unionByName(marks, allowMissingColumns=True)
         (
-            df.repartition(SITE_ID)
+            rows.repartition(SITE_ID)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(SITE_ID)
-            .parquet(path)
+            .parquet(f"{out_dir.rstrip('/')}/{name}")
         )
-        present = {r[0] for r in df.select(SITE_ID).distinct().collect()}
         df.unpersist()
-        body = df.drop(SITE_ID).limit(0)
-        for site in site_list:
-            if site not in present:
-                body.write.mode("overwrite").parquet(f"{path}/{SITE_ID}={site}")
-        saved = spark.read.parquet(path)
-        rows = results.sites.join(
-            saved.groupBy(F.col(SITE_ID).cast("string").alias(SITE)).agg(F.count(F.lit(1)).alias("rows")), on=SITE, how="left"
-        )
+    counts = []
+    for name, saved in read_site_results(spark, out_dir).items():
+        per_site = saved.groupBy(F.col(SITE_ID).alias(SITE)).agg(F.count(F.lit(1)).alias("rows"))
+        rows = null_safe_join(sites, per_site, [SITE], how="left")
         counts.append(rows.select(SITE, F.lit(name).alias("table_name"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
     out = counts[0]
     for c in counts[1:]:
@@ -98,6 +99,10 @@ def write_site_results(results: SiteResults, out_dir: str) -> DataFrame:
     return out
 
 
-def read_site_results(spark, out_dir: str) -> dict[str, DataFrame]:
-    """The saved tables of ``out_dir`` by name, with ``site_id`` read from the partition folders."""
-    return {name: spark.read.parquet(f"{out_dir.rstrip('/')}/{name}") for name in SAVED_TABLES}
+def read_site_results(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The saved tables of ``out_dir`` by name; ``site_id`` is the site's name as text, such as '007'."""
+    found = {}
+    for name, columns in SAVED_COLUMNS.items():
+        saved = spark.read.schema(f"{columns}, no_rows boolean, {SITE_ID} string").parquet(f"{out_dir.rstrip('/')}/{name}")
+        found[name] = saved.filter(~F.col("no_rows")).drop("no_rows")
+    return found

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labgaps.functions.columns import LAB, SEVERITY, SITE
-from labgaps.functions.dictionary import small_table
+from labgaps.functions.columns import LAB, SEVERITY, SITE, null_safe_join
 from labgaps.plans.analysis import SAVED_TABLES, SITE_ID
 
 TOLERANCE = 1e-9
@@ -19,7 +18,7 @@ TOLERANCE = 1e-9
 
 def _rule(sites: DataFrame, table: str, rule: str, per_site: DataFrame) -> DataFrame:
     """Rows ``siteid, table_name, rule, violations`` for every run site (0 where ``per_site`` has none)."""
-    joined = sites.join(per_site, on=SITE, how="left")
+    joined = null_safe_join(sites, per_site, [SITE], how="left")
     return joined.select(
         SITE,
         F.lit(table).alias("table_name"),
@@ -52,7 +51,7 @@ def validate_results(tables: dict[str, DataFrame], sites: DataFrame) -> DataFram
     for name in SAVED_TABLES:
         df = tables[name]
         present = df.groupBy(F.col(SITE_ID).alias(SITE)).agg(F.lit(0).alias("violations"))
-        missing = sites.join(present, on=SITE, how="left").select(
+        missing = null_safe_join(sites, present, [SITE], how="left").select(
             SITE, F.when(F.col("violations").isNull(), 1).otherwise(0).alias("violations")
         )
         rules.append(_rule(sites, name, "exists", missing))
@@ -131,13 +130,28 @@ def blocked_sites(validation: DataFrame) -> DataFrame:
     )
 
 
+# The patient and value counts of each saved table, with the columns from which they could be worked out.
+DISCLOSIVE = {
+    "site_na_df": {"value_existed": ("prop_existed", "prop_na")},
+    "site_patient_lab": {"counts": ("density",)},
+    "site_agg_n_values": {"n_nvals": (), "n_severity": ()},
+    "site_agg_max_day": {"n_maxday": (), "n_severity": ()},
+}
+
+
 def release_tables(tables: dict[str, DataFrame], validation: DataFrame, threshold: int) -> dict[str, DataFrame]:
-    """The saved tables of the sites that passed every rule, histogram counts masked below ``threshold``."""
+    """The saved tables of the sites that passed every rule, with all counts masked below ``threshold``.
+
+    ``suppressed`` marks the rows in which a count was masked.
+    """
     blocked = blocked_sites(validation).select(F.col(SITE).alias(SITE_ID))
     out = {}
     for name, df in tables.items():
-        kept = df.join(small_table(blocked), on=SITE_ID, how="left_anti")
-        out[name] = mask_histogram(kept, threshold) if name == "site_patient_lab" else kept
+        kept = null_safe_join(df, blocked, [SITE_ID], how="left_anti").withColumn("masked", F.lit(False))
+        for count, derived in DISCLOSIVE[name].items():
+            kept = suppress_small_counts(kept, count, threshold, derived)
+            kept = kept.withColumn("masked", F.col("masked") | F.col("suppressed"))
+        out[name] = kept.withColumn("suppressed", F.col("masked")).drop("masked")
     return out
 
 

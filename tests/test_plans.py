@@ -18,7 +18,7 @@ def _inputs(spark, folder):
 
 
 def _saved(spark, out):
-    return {n: df.withColumn("site_id", F.col("site_id").cast("string")) for n, df in A.read_site_results(spark, out).items()}
+    return A.read_site_results(spark, out)
 
 
 def test_run_saves_each_site_and_rerun_replaces_only_its_sites(spark, data_root, scratch_dir):
@@ -96,3 +96,29 @@ def test_site_release_publishes_clean_sites_with_small_counts_masked(spark, data
         assert all(summary[(site, t)].released for t in A.SAVED_TABLES)
         r = summary[(site, "site_patient_lab")]
         assert r.rows == rows.get(site, 0) and r.suppressed == small.get(site, 0)
+
+
+def test_saved_runs_keep_any_site_name_and_clear_old_rows(spark, data_root, scratch_dir):
+    obs, course, bounds = _inputs(spark, f"{data_root}/sf0.001")
+    names = [r.siteid for r in obs.select("siteid").distinct().orderBy("siteid").limit(2).collect()]
+    # Site names made up for the test: one reads as a number, one needs escaping in a path.
+    rename = F.when(F.col("siteid") == names[0], "007").when(F.col("siteid") == names[1], "A:1")
+    obs, course = (df.withColumn("siteid", rename).filter("siteid is not null") for df in (obs, course))
+    out = f"{scratch_dir}/results"
+    first = {(r.siteid, r.table_name): r.rows for r in A.write_site_results(A.run_analysis(obs, course, bounds), out).collect()}
+    assert {s for s, _ in first} == {"007", "A:1"} and all(first.values())
+    again = {(r.siteid, r.table_name): r.rows for r in A.write_site_results(A.run_analysis(obs.limit(0), course, bounds), out).collect()}
+    assert again["A:1", "site_patient_lab"] == again["007", "site_patient_lab"] == 0
+    assert _saved(spark, out)["site_patient_lab"].count() == 0
+
+
+def test_release_masks_every_small_count_and_may_release_nothing(spark, data_root, scratch_dir):
+    results = A.run_analysis(*_inputs(spark, f"{data_root}/sf0.001"))
+    A.write_site_results(results, scratch_dir)
+    saved = _saved(spark, scratch_dir)
+    clean = R.validate_results(saved, results.sites)
+    for name, df in R.release_tables(saved, clean, 10).items():
+        for count in R.DISCLOSIVE[name]:
+            assert df.filter(F.col(count).between(1, 9)).count() == 0
+    blocked = clean.withColumn("violations", F.lit(1))
+    assert all(df.count() == 0 for df in R.release_tables(saved, blocked, 10).values())
