@@ -30,7 +30,7 @@ POLICIES = {1: BASE_RULES, 2: tuple(RULES)}
 
 def rule_mask(rules: tuple[str, ...]) -> int:
     """The bits of the named rules."""
-    return sum(1 << list(RULES).index(r) for r in rules)
+    return sum(1 << list(RULES).index(r) for r in set(rules))
 
 
 def repeated_words(words: Column) -> Column:
