@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import string
 import zlib
 from dataclasses import dataclass
 
@@ -26,18 +27,35 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "tagged")
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+ASSIGNED = ("passw", "secret", "token", "api")  # every assigned name holds one of these
+SHORTEST = 16
+TOKEN_CHARACTER = np.array([chr(c) in string.ascii_letters + string.digits + "+/_=-" for c in range(128)] + [False])
 SECRET_SHAPE = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])", re.ASCII)
 BEFORE, AFTER = re.compile(r"[A-Za-z_]+"), re.compile(r"[^\sA-Za-z0-9]")
 BEGIN, INSIDE, OUTSIDE = range(3)
 FEATURES = 4096
 
 
-def fixed_spans(text: str) -> list[tuple[int, int, int]]:
-    """``start, kind, end`` of the fixed patterns' matches, in order."""
-    spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-    spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
-    spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+def long_runs(text: str) -> list[tuple[int, int]]:
+    """Start and end of all runs of at least ``SHORTEST`` token characters."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    breaks = np.flatnonzero(~TOKEN_CHARACTER[np.minimum(codes, 128)])
+    edges = np.concatenate([[-1], breaks, [len(codes)]])
+    found = np.flatnonzero(np.diff(edges) > SHORTEST)
+    return list(zip((edges[found] + 1).tolist(), edges[found + 1].tolist()))
+
+
+def fixed_spans(text: str, runs: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """``start, kind, end`` of the fixed patterns' matches, in order.
+
+    Access keys and hex strings are longer than ``SHORTEST``, so they lie in the ``long_runs``.
+    """
+    lower, spans = text.lower(), []
+    if any(name in lower for name in ASSIGNED):
+        spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    for start, end in runs:
+        spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text, start, end) if len(m[0]) >= 20]
+        spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text, start, end)]
     return sorted(spans)
 
 
@@ -51,16 +69,16 @@ def file_kind(text: str) -> str:
     return "markup" if text.count("</") > 2 else "code" if marks * 50 > len(text) else "prose"
 
 
-def candidate_runs(text: str) -> list[list[tuple[int, int, list[int]]]]:
-    """Runs of secret-shaped tokens with at most one character between them: start, end, features."""
+def candidate_runs(text: str, tokens: list[tuple[int, int]]) -> list[list[tuple[int, int, list[int]]]]:
+    """Secret-shaped ones of the ``tokens`` in runs with at most one character between them: start, end, features."""
     runs, last, kind = [], None, None
-    for m in CANDIDATE.finditer(text):
-        token = m[0]
+    for start, end in tokens:
+        token = text[start:end]
         if not SECRET_SHAPE.match(token):
             continue
         kind = kind or file_kind(text)
-        before = BEFORE.findall(text[max(0, m.start() - 24) : m.start()])
-        after = AFTER.match(text[m.end() : m.end() + 1])
+        before = BEFORE.findall(text[max(0, start - 24) : start])
+        after = AFTER.match(text[end : end + 1])
         digits = sum(c.isdigit() for c in token) / len(token)
         counts = np.unique(list(token), return_counts=True)[1] / len(token)
         entropy = -float((counts * np.log2(counts)).sum())
@@ -77,12 +95,12 @@ def candidate_runs(text: str) -> list[list[tuple[int, int, list[int]]]]:
             f"cases={token != token.lower()}{token != token.upper()}",
             f"marks={'/' in token}{'-' in token}{'_' in token}",
         ]
-        item = (m.start(), m.end(), [_feature(n) for n in names])
-        if last is not None and m.start() - last <= 1:
+        item = (start, end, [_feature(n) for n in names])
+        if last is not None and start - last <= 1:
             runs[-1].append(item)
         else:
             runs.append([item])
-        last = m.end()
+        last = end
     return runs
 
 
@@ -140,8 +158,9 @@ def train_field(texts: list[str], epochs: int = 8, rate: float = 0.2) -> SecretF
     """A field fitted by stochastic gradient ascent; none if the texts hold no known secret."""
     examples = []
     for text in texts:
-        secrets = fixed_spans(text)
-        examples.extend((run, run_tags(run, secrets)) for run in candidate_runs(text))
+        tokens = long_runs(text)
+        secrets = fixed_spans(text, tokens)
+        examples.extend((run, run_tags(run, secrets)) for run in candidate_runs(text, tokens))
     if not any(BEGIN in tags for _, tags in examples):
         return None
     field = SecretField(np.zeros((FEATURES, 3)), np.array([[0, 0, 0], [0, 0, 0], [0, -1e9, 0]], float))
@@ -163,22 +182,32 @@ def train_field(texts: list[str], epochs: int = 8, rate: float = 0.2) -> SecretF
     return field
 
 
+def excerpts(text: str, most: int = 20) -> list[str]:
+    """Surroundings of the secret-shaped tokens; their number and length bound what a very long text adds."""
+    shaped = [(s, e) for s, e in long_runs(text) if SECRET_SHAPE.match(text, s, e)]
+    return [text[max(0, s - 60) : min(e, s + 400) + 20] for s, e in shaped[:most]]
+
+
 def fit_secret_field(docs: DataFrame, sample_rows: int = 2000) -> SecretField | None:
     """Train on at most ``sample_rows`` texts that hold a secret-shaped token, drawn by a hash of the text."""
-    shaped = docs.filter(F.col("text").rlike(r"[A-Za-z0-9+/_=-]{16,}") & F.col("text").rlike("[0-9]"))
-    # The excerpts around the tokens bound what a very long text adds to the sample.
-    around = F.slice(F.regexp_extract_all("text", F.lit(r"(?s).{0,60}[A-Za-z0-9+/_=-]{16,}.{0,20}"), F.lit(0)), 1, 20)
-    sample = shaped.select(F.xxhash64("text").alias("draw"), around.alias("excerpts")).orderBy("draw").limit(sample_rows)
+
+    @F.pandas_udf("array<string>")
+    def around(texts: pd.Series) -> pd.Series:
+        return pd.Series([excerpts(t) for t in texts], dtype=object)
+
+    shaped = docs.select(F.xxhash64("text").alias("draw"), around(F.coalesce("text", F.lit(""))).alias("excerpts"))
+    sample = shaped.filter(F.size("excerpts") > 0).orderBy("draw").limit(sample_rows)
     return train_field([e for row in sample.collect() for e in row["excerpts"]])
 
 
 def all_spans(text: str, field: SecretField | None) -> list[tuple[int, int, int]]:
     """Fixed matches plus tagged secrets that overlap none of them, in order."""
-    fixed = fixed_spans(text)
+    tokens = long_runs(text)
+    fixed = fixed_spans(text, tokens)
     if field is None:
         return fixed
     found = []
-    for run in candidate_runs(text):
+    for run in candidate_runs(text, tokens):
         for (start, end, _), tag in zip(run, field.decode(run)):
             if tag == BEGIN:
                 found.append([start, 3, end])
