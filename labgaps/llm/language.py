@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 WINDOW = 128
 WIDTHS = (2, 3, 4)
-FILTERS = 24
+FILTERS = 16
 EMBEDDING = 8
 EXCERPTS = 4
 BATCH_WINDOWS = 2048
+CACHED_WINDOWS = 128  # whose responses fit into a core's cache
 
 
 def byte_windows(data: bytes) -> np.ndarray:
@@ -67,8 +68,32 @@ class ByteNetwork:
             places.append(place)
         return np.maximum(np.hstack(peaks), 0), places
 
-    def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        return self._softmax(self.pooled(windows)[0])
+    def tables(self) -> tuple[float, list[list[np.ndarray]]]:
+        """A scale and, per width, what each pair of bytes or last single byte adds to the filters, in steps of it."""
+        found = []
+        for width, weights in zip(WIDTHS, self.filters):
+            taps = [self.embedding @ weights[j * EMBEDDING : (j + 1) * EMBEDDING] for j in range(width)]
+            pairs = [(taps[j][:, None] + taps[j + 1][None]).reshape(-1, FILTERS) for j in range(0, width - 1, 2)]
+            found.append(pairs + taps[width - width % 2 :])
+        # The parts of one response add up to less than 2^15 steps.
+        scale = max(sum(float(np.abs(part).max()) for part in parts) for parts in found) / 32_000 or 1.0
+        return scale, [[np.round(part / scale).astype(np.int16) for part in parts] for parts in found]
+
+    def probabilities(self, windows: np.ndarray, scale: float, tables: list[list[np.ndarray]]) -> np.ndarray:
+        """Each window's languages; the responses of ``pooled``, looked up instead of multiplied."""
+        single = windows.astype(np.intp)
+        pairs = single[:, :-1] << 8 | single[:, 1:]
+        peaks = []
+        for width, weights, parts in zip(WIDTHS, self.filters, tables):
+            spots = WINDOW - width + 1
+            response = np.zeros((), np.int16)
+            for n, part in enumerate(parts):
+                response = response + part.take((pairs if len(part) > 256 else single)[:, 2 * n : 2 * n + spots], axis=0, mode="clip")
+            while (size := response.shape[1]) > 1:  # halves that may overlap, since only the highest counts
+                half = (size + 1) // 2
+                response = np.maximum(response[:, :half], response[:, size - half :])
+            peaks.append(response[:, 0] * np.float32(scale) + weights[-1])
+        return self._softmax(np.maximum(np.hstack(peaks), 0))
 
     def _softmax(self, hidden: np.ndarray) -> np.ndarray:
         z = hidden @ self.output[:-1] + self.output[-1]
@@ -174,10 +199,11 @@ def predict_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
 def _text_scores(texts: pd.Series, network: ByteNetwork) -> Iterator[np.ndarray]:
     """Mean language probabilities of each text, computed over blocks of windows."""
     pending, size = [], 0
+    scale, tables = network.tables()
 
     def flush():
         stacked = np.vstack(pending)
-        parts = [network.probabilities(stacked[i : i + BATCH_WINDOWS]) for i in range(0, len(stacked), BATCH_WINDOWS)]
+        parts = [network.probabilities(stacked[i : i + CACHED_WINDOWS], scale, tables) for i in range(0, len(stacked), CACHED_WINDOWS)]
         starts = np.cumsum([0, *[len(p) for p in pending[:-1]]])
         sums = np.add.reduceat(np.vstack(parts), starts, axis=0)
         return sums / np.array([len(p) for p in pending])[:, None]
