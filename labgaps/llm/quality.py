@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labgaps.llm.text import SPACES, let, shingle_hashes, spaced_words
+from labgaps.llm.text import let, shingle_hashes, spaced_words
 
 REPEAT_WINDOW = 8
 SYMBOLS = r"[#*$%&|<>]+"
@@ -51,8 +51,13 @@ def repeated_words(words: Column) -> Column:
         gaps = F.transform(places, lambda p, i: F.least(F.coalesce(F.get(places, i + 1) - p, F.lit(REPEAT_WINDOW)), F.lit(REPEAT_WINDOW)))
         return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, g: total + g)
 
-    windows = F.transform(shingle_hashes(words, REPEAT_WINDOW), lambda h, i: F.struct(h.alias("h"), i.alias("i")))
-    return let(let(F.sort_array(windows), repeats), covered)
+    def count(hashes: Column) -> Column:
+        windows = F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+        found = let(let(F.sort_array(windows), repeats), covered)
+        # Most texts repeat no window and need no sorting.
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")).otherwise(found)
+
+    return let(shingle_hashes(words, REPEAT_WINDOW), count)
 
 
 def quality_ledger(docs: DataFrame) -> DataFrame:
@@ -69,12 +74,16 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
         return F.struct(n.alias("n"), (n - F.size(F.array_distinct(found))).alias("repeated"))
 
     def word_counts(words: Column) -> Column:
-        return F.struct(F.size(words).cast("long").alias("n"), repeated_words(words).alias("repeated"))
+        return F.struct(
+            F.size(words).cast("long").alias("n"),
+            F.length(F.array_join(words, "")).cast("long").alias("chars"),
+            repeated_words(words).alias("repeated"),
+        )
 
     measured = docs.withColumns({"__words": let(spaced_words(text), word_counts), "__lines": let(lines, line_counts)}).withColumns(
         {
             "n_words": F.col("__words.n"),
-            "word_chars": F.length(F.regexp_replace(text, SPACES, "")).cast("long"),
+            "word_chars": F.col("__words.chars"),
             "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long"),
             "n_lines": F.col("__lines.n"),
             "n_dup_lines": F.col("__lines.repeated"),

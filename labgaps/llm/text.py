@@ -16,6 +16,7 @@ from labgaps.plans.storage import fresh_dir
 
 NOT_ALNUM = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SPACES = r"[\x20\x09-\x0D]+"
+OTHER_UPPER = r"[^\P{IsUppercase}A-Z]|\p{Lt}"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -24,8 +25,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def lower_ascii(text: Column) -> Column:
-    """``text`` with only A to Z lower-cased; null becomes empty."""
-    return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    """``text`` with only A to Z lower-cased; null becomes empty.
+
+    Where no other letter has a lower case, the fast ``lower`` does the same as ``translate``.
+    """
+    text = F.coalesce(text, F.lit(""))
+    same = (F.length(text) == F.octet_length(text)) | ~text.rlike(OTHER_UPPER)
+    return F.when(same, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def alnum_words(text: Column) -> Column:
@@ -38,14 +44,19 @@ def spaced_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
-def shingle_hashes(words: Column, k: int) -> Column:
-    """One 64-bit hash per run of ``k`` consecutive words, in order; empty below ``k`` words."""
+def _runs(h: Column, k: int) -> Column:
+    """Per place of ``h``, a hash of the ``k`` values from there on, joined from two shorter runs."""
+    if k == 1:
+        return h
+    if k % 2:
+        return F.transform(_runs(h, k - 1), lambda x, i: F.xxhash64(x, F.get(h, i + (k - 1))))
+    return let(_runs(h, k // 2), lambda half: F.transform(half, lambda x, i: F.xxhash64(x, F.get(half, i + k // 2))))
 
-    def runs(h: Column) -> Column:
-        starts = F.when(F.size(h) >= k, F.sequence(F.lit(0), F.size(h) - k)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.xxhash64(*[F.get(h, i + j) for j in range(k)]))
 
-    return let(F.transform(words, lambda w: F.xxhash64(w)), runs)
+def shingle_hashes(words: Column, k: int) -> Column:
+    """One 64-bit hash per run of ``k`` consecutive words, in order; empty below ``k`` words."""
+    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    return let(hashes, lambda h: F.slice(_runs(h, k), F.lit(1), F.greatest(F.size(h) - (k - 1), F.lit(0))))
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
