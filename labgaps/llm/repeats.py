@@ -24,7 +24,7 @@ from labgaps.llm.text import stored
 WINDOW = 50
 HASHED = 8
 PHRASE_WINDOWS = 1024
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 1 << 20
 BLOCK = 4 << 20
 
 
