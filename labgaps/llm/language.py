@@ -163,7 +163,10 @@ def fit_language_network(labelled: DataFrame, sample_rows: int = 3000) -> ByteNe
     step = F.greatest(F.length("text") / F.lit(EXCERPTS), F.lit(1)).cast("int")
     excerpts = F.transform(F.sequence(F.lit(0), F.lit(EXCERPTS - 1)), lambda i: F.substring(F.col("text"), i * step + 1, F.lit(WINDOW)))
     usable = labelled.filter(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
-    sample = usable.select(F.xxhash64("text").alias("draw"), "lang", excerpts.alias("excerpts")).orderBy("draw", "lang").limit(sample_rows)
+    # Drawing about four times the sample first keeps what the tasks send from growing with their number.
+    share = min(1.0, 4 * sample_rows / max(1, labelled.filter("text is not null and lang is not null").count()))
+    drawn = usable.withColumn("draw", F.xxhash64("text")).filter(F.pmod("draw", F.lit(1 << 30)) < int(share * (1 << 30)))
+    sample = drawn.select("draw", "lang", excerpts.alias("excerpts")).orderBy("draw", "lang").limit(sample_rows)
     pairs = [(e, r["lang"]) for r in sample.collect() for e in r["excerpts"] if e.strip()]
     return train([p[0] for p in pairs], [p[1] for p in pairs]) if pairs else None
 
