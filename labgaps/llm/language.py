@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -24,6 +24,7 @@ WIDTHS = (2, 3, 4)
 FILTERS = 16
 EMBEDDING = 8
 EXCERPTS = 4
+LEAST_TEXTS = 100
 BATCH_WINDOWS = 2048
 CACHED_WINDOWS = 128  # whose responses fit into a core's cache
 
@@ -155,19 +156,27 @@ def train(texts: list[str], languages: list[str], epochs: int = 6, rate: float =
 
 
 def fit_language_network(labelled: DataFrame, sample_rows: int = 3000) -> ByteNetwork | None:
-    """Train on at most ``sample_rows`` rows of ``text, lang``, drawn by a hash of the text.
+    """Train on distinct texts of ``text, lang``, as many of each language, drawn by a hash of the text.
 
-    From each row come a few excerpts spread over the whole text.  Rows with a
-    null text or language are left out; without any row there is no network.
+    The languages share ``sample_rows``, but each gets up to ``LEAST_TEXTS``, so
+    that a rare one is learned too.  From each text come a few excerpts spread
+    over its whole length.  Rows with a null text or language are left out;
+    without any row there is no network.
     """
     step = F.greatest(F.length("text") / F.lit(EXCERPTS), F.lit(1)).cast("int")
     excerpts = F.transform(F.sequence(F.lit(0), F.lit(EXCERPTS - 1)), lambda i: F.substring(F.col("text"), i * step + 1, F.lit(WINDOW)))
-    usable = labelled.filter(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
+    usable = labelled.filter(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull()).withColumn("draw", F.xxhash64("text"))
+    texts = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n")).collect()}
+    if not texts:
+        return None
+    most = max(LEAST_TEXTS, sample_rows // len(texts))
     # Drawing about four times the sample first keeps what the tasks send from growing with their number.
-    share = min(1.0, 4 * sample_rows / max(1, labelled.filter("text is not null and lang is not null").count()))
-    drawn = usable.withColumn("draw", F.xxhash64("text")).filter(F.pmod("draw", F.lit(1 << 30)) < int(share * (1 << 30)))
-    sample = drawn.select("draw", "lang", excerpts.alias("excerpts")).orderBy("draw", "lang").limit(sample_rows)
-    pairs = [(e, r["lang"]) for r in sample.collect() for e in r["excerpts"] if e.strip()]
+    bounds = {lang: int(min(1.0, 4 * most / max(1, n)) * (1 << 30)) for lang, n in texts.items()}
+    bound = F.create_map(*[F.lit(x) for pair in bounds.items() for x in pair])[F.col("lang")]
+    drawn = usable.filter(F.pmod("draw", F.lit(1 << 30)) < bound).select("draw", "lang", excerpts.alias("excerpts"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    sample = drawn.dropDuplicates(["lang", "draw"]).withColumn("place", place).filter(F.col("place") <= most)
+    pairs = [(e, r["lang"]) for r in sample.orderBy("draw", "lang").collect() for e in r["excerpts"] if e.strip()]
     return train([p[0] for p in pairs], [p[1] for p in pairs]) if pairs else None
 
 
