@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 WINDOW = 128
 WIDTHS = (2, 3, 4)
-FILTERS = 16
+FILTERS = 24
 EMBEDDING = 8
 EXCERPTS = 4
 LEAST_TEXTS = 100
