@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from labgaps.llm import (
     contamination,
+    exact_copies,
     language,
     language_model,
     licenses,
@@ -18,6 +19,7 @@ from labgaps.llm import (
     repeats,
     secrets,
     token_counts,
+    whitening,
 )
 
 
@@ -107,3 +109,13 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model score of every document; a fifth of them is held out from training."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", (fold(5) == 1).alias("held_out"))
     return language_model.score_texts(docs)
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, which of its exact copies stays."""
+    return exact_copies.find_exact_copies(table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four strongest components, scaled to unit variance."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"))
