@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -169,15 +170,15 @@ def combined_spectrum(vectors: DataFrame, n: int) -> Spectrum:
     """The spectrum of all ``x`` vectors, merged level by level so that no task sees more than a few."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spectrum, part = None, 0
+        spectrum = None
         for batch in batches:
-            for x, at in zip(_matrix(batch["x"]).astype(float), batch["part"].to_pylist()):
+            for x in _matrix(batch["x"]).astype(float):
                 if spectrum is None:
-                    spectrum, part = Spectrum(1, x), at
+                    spectrum = Spectrum(1, x)
                 else:
                     spectrum.add(x)
         if spectrum is not None:
-            yield spectrum.table(part)
+            yield spectrum.table(TaskContext.get().partitionId() % parts)
 
     def merge(table: pa.Table) -> pa.Table:
         rows = sorted(table.to_pylist(), key=lambda r: (r["part"], r["n"], r["mean"]))
@@ -187,12 +188,12 @@ def combined_spectrum(vectors: DataFrame, n: int) -> Spectrum:
         return pa.Table.from_batches([spectra[0].table(rows[0]["part"] // MERGED_AT_ONCE)])
 
     parts = max(1, n // FIT_ROWS)
-    keyed = vectors.withColumn("part", F.pmod(F.xxhash64("x"), F.lit(parts)))
-    spectra = keyed.repartition(parts, "part").mapInArrow(fit, SPECTRUM)
+    spectra = vectors.select("x").repartition(parts, "x").mapInArrow(fit, SPECTRUM)
+    left = parts
     while True:
         spectra = spectra.groupBy(F.floor(F.col("part") / MERGED_AT_ONCE)).applyInArrow(merge, SPECTRUM)
-        parts = -(-parts // MERGED_AT_ONCE)
-        if parts <= 1:
+        left = -(-left // MERGED_AT_ONCE)
+        if left <= 1:
             break
     only = spectra.first()
     return Spectrum(only["n"], *(np.array(only[c]) for c in ("mean", "values", "vectors")))
