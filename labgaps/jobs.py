@@ -15,18 +15,27 @@ shared work folder and return a table that describes what was saved.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labgaps.functions.columns import SITE, null_safe_join
 from labgaps.functions.dictionary import dictionary_labs
 from labgaps.operators import cells as C
 from labgaps.operators import frequency as FQ
+from labgaps.operators import gaps as G
 from labgaps.operators import histogram as H
+from labgaps.operators import input_checks as I
 from labgaps.operators import missingness as M
+from labgaps.operators import presence as P
+from labgaps.operators import severity_model as SM
+from labgaps.operators import site_shift as K
 from labgaps.operators import spans as S
 from labgaps.operators import summary as SU
 from labgaps.operators import values as V
 from labgaps.plans import analysis as A
+from labgaps.plans import delivery as D
 from labgaps.plans import release as R
 from labgaps.plans.storage import fresh_dir, reuse
 from labgaps.sources import exports as E
@@ -126,14 +135,65 @@ def site_denominators(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.site_denominators(patient_day_cells(spark, data_dir))
 
 
+def lab_names(spark: SparkSession, data_dir: str) -> list[str]:
+    """The dictionary's labs and 'NA', in the order of their columns and mask bits."""
+    return dictionary_labs(lab_bounds(spark, data_dir))
+
+
+def day_masks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per site, patient and day: which labs were seen and have a value."""
+    labs, severities = lab_rows(spark, data_dir), severity_days(spark, data_dir)
+    return P.day_masks(labs, severities, lab_bounds(spark, data_dir), lab_names(spark, data_dir))
+
+
+def presence_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient-days per site and severity, counted by the labs present."""
+    return P.presence_patterns(day_masks(spark, data_dir))
+
+
+def site_lab_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells, values and patient-days of every site and lab."""
+    return P.site_lab_counts(presence_patterns(spark, data_dir), lab_names(spark, data_dir))
+
+
 def lab_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and lab: values and their share of the site's patient-days."""
-    return M.lab_missingness(shared_cells(spark, data_dir))
+    return P.lab_missingness(site_lab_counts(spark, data_dir))
 
 
 def lab_missingness_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, week since admission and lab: the share of the week's patient-days with a value."""
-    return M.lab_missingness_by_week(shared_cells(spark, data_dir))
+    return P.lab_missingness_by_week(day_masks(spark, data_dir), lab_names(spark, data_dir))
+
+
+def lab_missingness_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which labs are missing together: joint counts and correlation of every pair of labs per site."""
+    return P.lab_missingness_correlation(reuse(presence_patterns(spark, data_dir)), lab_names(spark, data_dir))
+
+
+def missingness_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site: how strongly each lab's presence goes with severe patient-days, other labs held fixed."""
+    return SM.missingness_severity_model(presence_patterns(spark, data_dir), lab_names(spark, data_dir))
+
+
+def network_lab_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and dictionary lab: whether the site measures it, beside the share of all other sites."""
+    return P.network_lab_coverage(site_lab_counts(spark, data_dir))
+
+
+def readmission_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient: length of stay and the longest break in the record."""
+    return G.readmission_check(lab_rows(spark, data_dir), severity_days(spark, data_dir))
+
+
+def lab_remeasurement_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and lab: the share of values not yet followed by another one, by days waited."""
+    return G.lab_remeasurement_time(day_masks(spark, data_dir), lab_names(spark, data_dir))
+
+
+def input_quality_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and rule: faults in the input that distort or lose lab values."""
+    return I.input_quality_control(observations(spark, data_dir), clinical_course(spark, data_dir), lab_bounds(spark, data_dir))
 
 
 def missingness_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,23 +292,28 @@ def median_counts_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_counts_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SU.median_counts_by_severity(shared_values(spark, data_dir))
+    return SU.median_counts_by_severity(daily_lab_values(spark, data_dir))
 
 
 def above_median_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SU.above_median_counts(shared_values(spark, data_dir))
+    return SU.above_median_counts(daily_lab_values(spark, data_dir))
 
 
 def lab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SU.lab_summary(shared_values(spark, data_dir))
+    return SU.lab_summary(daily_lab_values(spark, data_dir))
 
 
 def lab_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return SU.lab_totals(lab_summary(spark, data_dir))
 
 
+def lab_value_site_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and lab: how far the site's values lie from those of all other sites."""
+    return K.lab_value_site_shift(daily_lab_values(spark, data_dir))
+
+
 def lab_value_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.lab_value_bandwidth(shared_values(spark, data_dir))
+    return V.lab_value_bandwidth(daily_lab_values(spark, data_dir))
 
 
 def lab_value_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +321,7 @@ def lab_value_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lab_value_density_binned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.lab_value_density_binned(shared_values(spark, data_dir), lab_bounds(spark, data_dir))
+    return V.lab_value_density_binned(daily_lab_values(spark, data_dir), lab_bounds(spark, data_dir))
 
 
 def lab_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,76 +358,95 @@ def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.export_file_summary(export_lines(spark, data_dir))
 
 
-def _save_run(spark: SparkSession, obs: DataFrame, course: DataFrame, bounds: DataFrame, purpose: str):
-    out_dir = fresh_dir(spark, purpose)
-    results = A.run_analysis(obs, course, bounds)
-    saved = A.write_site_results(results, out_dir)
-    return out_dir, results, saved
+def _run_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return observations(spark, data_dir), clinical_course(spark, data_dir), lab_bounds(spark, data_dir)
+
 
+def site_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the study for every site and save its four tables; rows saved per site and table.
 
-def site_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the study for every site and save its four tables; rows saved per site and table."""
-    _, _, saved = _save_run(
-        spark, observations(spark, data_dir), clinical_course(spark, data_dir), lab_bounds(spark, data_dir), "site-run"
-    )
-    return saved
+    ``out_dir`` is where the tables go and ``analysis.read_site_results`` finds
+    them again; without it they go to a new folder among the intermediate tables.
+    """
+    results = A.run_analysis(*_run_inputs(spark, data_dir))
+    return A.write_site_results(results, out_dir or fresh_dir(spark, "site-run"))
+
+
+def study_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every result table of the study in one long table; the four site tables are also saved to ``out_dir``."""
+    results = A.run_analysis(*_run_inputs(spark, data_dir))
+    A.write_site_results(results, out_dir or fresh_dir(spark, "study"))
+    return A.study_results(results)
 
 
-def export_sites_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The study run for sites delivering raw CSV lines: parse, quarantine, run and save."""
+def export_sites_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The study run for sites delivering raw CSV lines: parse, quarantine, run and save under ``out_dir``."""
     lines = export_lines(spark, data_dir)
     obs = E.read_observation_exports(lines)
     course = E.read_course_exports(lines)
-    out_dir = fresh_dir(spark, "export-run")
-    obs.quarantine.unionByName(course.quarantine).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    out_dir = out_dir or fresh_dir(spark, "export-run")
+    D.write_quarantine(obs.quarantine.unionByName(course.quarantine), out_dir)
     results = A.run_analysis(obs.rows.drop("file_name", "line_no"), course.rows.drop("file_name", "line_no"), lab_bounds(spark, data_dir))
     return A.write_site_results(results, out_dir)
 
 
+def delivery_update_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the delivered export files to the study under ``out_dir``: what changed per touched site and lab."""
+    old = D.Inputs(observations(spark, data_dir), clinical_course(spark, data_dir))
+    return D.update_with_delivery(old, export_lines(spark, data_dir), lab_bounds(spark, data_dir), out_dir or fresh_dir(spark, "delivery"))
+
+
+def _saved_and_checked(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[A.SiteResults, dict[str, DataFrame], DataFrame]:
+    """Run and save the study: the run, its tables as saved, and their validation."""
+    results = A.run_analysis(*_run_inputs(spark, data_dir))
+    A.write_site_results(results, out_dir)
+    tables = A.read_site_results(spark, out_dir)
+    return results, tables, R.validate_results(tables, results.sites)
+
+
 def results_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run and save the study, then check the saved tables rule by rule."""
-    out_dir, results, saved = _save_run(
-        spark, observations(spark, data_dir), clinical_course(spark, data_dir), lab_bounds(spark, data_dir), "validated-run"
-    )
-    saved.count()
-    tables = A.read_site_results(spark, out_dir)
-    return R.validate_results(tables, results.sites)
+    return _saved_and_checked(spark, data_dir, fresh_dir(spark, "validated-run"))[2]
+
 
+def _publish(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[A.SiteResults, DataFrame, dict[str, DataFrame]]:
+    """Run, validate, mask and publish: the run, its validation and the published tables."""
+    results, tables, validation = _saved_and_checked(spark, data_dir, out_dir)
+    validation = reuse(validation)
+    published = {}
+    for name, df in R.release_tables(tables, validation, RELEASE_THRESHOLD).items():
+        df.write.mode("overwrite").partitionBy(A.SITE_ID).parquet(f"{out_dir}/release/{name}")
+        published[name] = spark.read.schema(df.schema).parquet(f"{out_dir}/release/{name}")
+    return results, validation, published
 
-def site_release(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def site_release(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate, mask and publish each clean site's four tables; rows published per site and table.
 
-    A site with any violation publishes nothing (``released`` false).
+    A site with any violation publishes nothing (``released`` false).  The tables
+    are published under ``<out_dir>/release``.
     """
-    out_dir, results, saved = _save_run(
-        spark, observations(spark, data_dir), clinical_course(spark, data_dir), lab_bounds(spark, data_dir), "release-run"
-    )
-    saved.count()
-    tables = A.read_site_results(spark, out_dir)
-    validation = R.validate_results(tables, results.sites)
-    released = R.release_tables(tables, validation, RELEASE_THRESHOLD)
-    publish_dir = f"{out_dir}/release"
-    for name, df in released.items():
-        df.write.mode("overwrite").partitionBy(A.SITE_ID).parquet(f"{publish_dir}/{name}")
-    blocked = R.blocked_sites(validation).select(F.col("siteid"), F.lit(False).alias("released"))
+    results, validation, published = _publish(spark, data_dir, out_dir or fresh_dir(spark, "release-run"))
+    blocked = R.blocked_sites(validation).select(SITE, F.lit(False).alias("released"))
     parts = []
-    for name in A.SAVED_TABLES:
-        published = spark.read.schema(released[name].schema).parquet(f"{publish_dir}/{name}")
-        per_site = published.groupBy(F.col(A.SITE_ID).alias("siteid")).agg(
+    for name, df in published.items():
+        per_site = df.groupBy(F.col(A.SITE_ID).alias(SITE)).agg(
             F.count(F.lit(1)).alias("rows"), F.count_if(F.col("suppressed")).alias("suppressed")
         )
+        joined = null_safe_join(null_safe_join(results.sites, per_site, [SITE], how="left"), blocked, [SITE], how="left")
         parts.append(
-            results.sites.join(per_site, on="siteid", how="left")
-            .join(blocked, on="siteid", how="left")
-            .select(
-                "siteid",
+            joined.select(
+                SITE,
                 F.lit(name).alias("table_name"),
                 F.coalesce("released", F.lit(True)).alias("released"),
                 F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
                 F.coalesce("suppressed", F.lit(0)).cast("long").alias("suppressed"),
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
+
+
+def network_release_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All sites' published tables added up, with bounds for what masking hides."""
+    published = _publish(spark, data_dir, out_dir or fresh_dir(spark, "network-release"))[2]
+    return R.network_release_totals(published, RELEASE_THRESHOLD)

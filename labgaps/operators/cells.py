@@ -95,9 +95,9 @@ def named_observations(joined: DataFrame, bounds: DataFrame) -> DataFrame:
 
 
 def day_lab_partials(labs: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Lab rows summed per ``(siteid, patient_num, day, lab)``: ``n_rows, n_present, value_sum``.
+    """Lab rows summed per ``(siteid, patient_num, day, lab)``: ``n_rows, n_present, value_sum, low, high``.
 
-    These sums are additive: partials of two sets of rows add up to the
+    These are additive: partials of two sets of rows add up to the
     partials of their union, which lets a stream fold in late rows.
     """
     named = code_to_lab(labs, bounds).select(*DAY_KEY, LAB, nan_to_null("value").alias("value"))
@@ -105,6 +105,8 @@ def day_lab_partials(labs: DataFrame, bounds: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count("value").alias("n_present"),
         F.sum("value").alias("value_sum"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
     )
 
 
@@ -122,7 +124,11 @@ def cells_from_partials(partials: DataFrame, day_severity: DataFrame) -> DataFra
     ``n_rows = 1, n_present = 0`` and a null value.
     """
     totals = partials.groupBy(*DAY_KEY, LAB).agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("n_present").alias("n_present"), F.sum("value_sum").alias("value_sum")
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_present").alias("n_present"),
+        F.sum("value_sum").alias("value_sum"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
     )
     lab_side = totals.withColumnsRenamed({k: f"__l_{k}" for k in DAY_KEY})
     cond = [lab_side[f"__l_{k}"].eqNullSafe(day_severity[k]) for k in DAY_KEY]
@@ -130,7 +136,9 @@ def cells_from_partials(partials: DataFrame, day_severity: DataFrame) -> DataFra
     keys = [F.coalesce(F.col(f"__l_{k}"), day_severity[k]).alias(k) for k in DAY_KEY]
     n_rows = F.coalesce(F.col("n_rows"), F.lit(1)).cast("long")
     n_present = F.coalesce(F.col("n_present"), F.lit(0)).cast("long")
-    value = F.when((n_rows == n_present), F.col("value_sum") / n_present)
+    # The mean of equal repeats is the value itself, which their sum can miss by a rounding error.
+    mean = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(F.col("value_sum") / n_present)
+    value = F.when(n_rows == n_present, mean)
     return joined.select(
         *keys,
         F.col(SEVERITY),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labgaps.functions.columns import LAB, PATIENT, SEVERITY, SITE, rank_labs
+from labgaps.functions.columns import LAB, PATIENT, SEVERITY, SITE, null_safe_join, rank_labs
 
 # Fixed edges of the frequency heatmap bins: 0 to 15, then 20 and 30; each
 # site's largest count is added as the last edge.
@@ -40,7 +40,7 @@ def severity_frequency_shares(frequency: DataFrame, totals: DataFrame) -> DataFr
     ``prop_both`` divides by all segments, null severity included, although
     ``both_severities`` leaves those out.
     """
-    joined = frequency.join(totals, on=SITE)
+    joined = null_safe_join(frequency, totals, [SITE])
     return joined.select(
         *frequency.columns,
         F.try_divide(F.col("nonsevere").cast("double"), F.col("n_nonsevere")).alias("prop_nonsevere"),
@@ -56,7 +56,7 @@ def rank_labs_by_median(df: DataFrame, metric: str) -> DataFrame:
     tables this serves) and the ranks are joined back.
     """
     medians = df.groupBy(SITE, LAB).agg(F.median(metric).alias("__median"))
-    return df.join(rank_labs(medians, "__median").drop("__median"), on=[SITE, LAB])
+    return null_safe_join(df, rank_labs(medians, "__median").drop("__median"), [SITE, LAB])
 
 
 def severity_frequency_series(frequency: DataFrame, max_obs: int = 90) -> DataFrame:
@@ -106,7 +106,7 @@ def frequency_bin_edges(frequency: DataFrame, edges: Sequence[int] = BIN_EDGES)
 def _with_bins(df: DataFrame, frequency: DataFrame, edges: Sequence[int]) -> DataFrame:
     """Tag each row with its bin: the largest edge below ``n_obs`` and the smallest at or above it."""
     site_edges = _site_edges(frequency, edges)
-    tagged = df.join(site_edges, on=SITE)
+    tagged = null_safe_join(df, site_edges, [SITE])
     lo = F.array_max(F.filter("edges", lambda e: e < F.col("n_obs")))
     hi = F.array_min(F.filter("edges", lambda e: e >= F.col("n_obs")))
     return tagged.withColumns({"bin_lo": lo, "bin_hi": hi}).drop("edges")
@@ -141,6 +141,18 @@ def binned_frequency_counts(frequency: DataFrame, edges: Sequence[int] = BIN_EDG
     )
 
 
+def two_places(value: Column) -> Column:
+    """A share rounded to two decimal places by its stored value, exact ties to even.
+
+    0.125 is a tie and gives 0.12; 0.165 is stored slightly above the tie and gives 0.17.
+    """
+    hundredths = F.floor(value * 100)
+    # 200 * value - (2 * hundredths + 1), free of rounding near 0, since each term is a power of two times the value.
+    beyond = ((value * 128 - (2 * hundredths + 1)) + value * 64) + value * 8
+    up = F.when(beyond > 0, 1).when(beyond < 0, 0).otherwise(hundredths % 2)
+    return (hundredths + up) / 100
+
+
 def binned_frequency_shares(shares: DataFrame, edges: Sequence[int] = BIN_EDGES) -> DataFrame:
     """Heatmap table: segment shares summed within each occupied bin, with a two-place label.
 
@@ -170,6 +182,6 @@ def binned_frequency_shares(shares: DataFrame, edges: Sequence[int] = BIN_EDGES)
         "bin_hi",
         "name",
         "value",
-        F.bround("value", 2).alias("label"),
+        two_places(F.col("value")).alias("label"),
         "lab_rank",
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labgaps.functions.columns import LAB, PATIENT, SITE, rank_labs
+from labgaps.functions.columns import LAB, PATIENT, SITE, null_safe_join, rank_labs
 
 # Largest number of copies made from one row in a single explode; bigger
 # counts are first split into chunks of this size so no task holds them all.
@@ -34,9 +34,7 @@ def lab_count_histogram(counts: DataFrame) -> DataFrame:
         F.max("n").alias("max_n"), F.sum("counts").alias("patients")
     )
     grid = per_lab.select(SITE, LAB, "patients", F.explode(F.sequence(F.lit(1).cast("long"), F.col("max_n"))).alias("breaks"))
-    joined = grid.join(
-        occupied.withColumnRenamed("n", "breaks"), on=[SITE, LAB, "breaks"], how="left"
-    )
+    joined = null_safe_join(grid, occupied.withColumnRenamed("n", "breaks"), [SITE, LAB, "breaks"], how="left")
     filled = F.coalesce(F.col("counts"), F.lit(0)).cast("long")
     return joined.select(
         SITE,
@@ -74,4 +72,4 @@ def lab_count_ridgeline(histogram: DataFrame, below: int = 30) -> DataFrame:
     kept = histogram.filter(F.col("breaks") < below).select(SITE, LAB, "breaks", "counts")
     totals = kept.groupBy(SITE, LAB).agg(F.sum("counts").alias("__left")).filter(F.col("__left") > 0)
     ranks = rank_labs(totals, "__left", descending=True).drop("__left")
-    return kept.join(ranks, on=[SITE, LAB])
+    return null_safe_join(kept, ranks, [SITE, LAB])

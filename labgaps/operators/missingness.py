@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labgaps.functions.columns import DAY, LAB, PATIENT_DAY, SITE, rank_labs
+from labgaps.functions.columns import LAB, PATIENT_DAY, SITE, null_safe_join, rank_labs
 
 
 def patient_days_per_site(cells: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def lab_missingness(cells: DataFrame) -> DataFrame:
     """
     per_lab = cells.groupBy(SITE, LAB).agg(F.count("value").alias("value_existed"))
     share = F.col("value_existed") / F.col("patient_days")
-    return per_lab.join(patient_days_per_site(cells), on=SITE).select(
+    return null_safe_join(per_lab, patient_days_per_site(cells), [SITE]).select(
         SITE,
         LAB,
         "value_existed",
@@ -44,30 +44,3 @@ def missingness_shares(missingness: DataFrame) -> DataFrame:
 def missingness_lab_order(missingness: DataFrame) -> DataFrame:
     """Display order of the labs of each site: ascending by ``value_existed``, ties by lab name."""
     return rank_labs(missingness.select(SITE, LAB, "value_existed"), "value_existed")
-
-
-def lab_missingness_by_week(cells: DataFrame) -> DataFrame:
-    """Per site, week since admission and lab: values, the week's patient-days, and their share.
-
-    ``week`` is ``floor(days_since_admission / 7)``, so days -7 to -1 are week
-    -1 and days 0 to 6 week 0.  A lab appears in a week where it has at least
-    one cell, as in ``lab_missingness``; the denominator is the week's
-    patient-days of the site, course-only days included.  Both counts are
-    aggregates on (site, week) keys joined back, never a window.
-    """
-    weekly = cells.withColumn("week", F.floor(F.col(DAY) / F.lit(7)).cast("int"))
-    per_lab = weekly.groupBy(SITE, "week", LAB).agg(F.count("value").alias("value_existed"))
-    days = (
-        weekly.select(*PATIENT_DAY, "week")
-        .distinct()
-        .groupBy(SITE, "week")
-        .agg(F.count(F.lit(1)).alias("patient_days"))
-    )
-    return per_lab.join(days, on=[SITE, "week"]).select(
-        SITE,
-        "week",
-        LAB,
-        "value_existed",
-        "patient_days",
-        (F.col("value_existed") / F.col("patient_days")).alias("prop_existed"),
-    )

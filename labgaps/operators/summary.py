@@ -10,18 +10,20 @@ per distinct count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labgaps.functions.columns import LAB, PATIENT, SEVERITY, SITE, null_safe_join, rank_labs
+from labgaps.functions.columns import LAB, NONSEVERE, PATIENT, SEVERE, SEVERITY, SITE, null_safe_join, rank_labs
 from labgaps.operators.frequency import segment_lab_counts
+from labgaps.plans.storage import reuse
 
 
 def lab_patient_totals(values: DataFrame) -> DataFrame:
-    """Per site, lab, patient and severity: ``m`` (values under that severity) and ``n`` (values of the patient, all severities)."""
-    m = segment_lab_counts(values)
-    n = m.groupBy(SITE, LAB, PATIENT).agg(F.sum("m").alias("n"))
-    return null_safe_join(m, n, [SITE, LAB, PATIENT])
+    """Per site, lab, patient and severity: ``m`` (values under that severity) and ``n`` (values of the patient, all severities).
+
+    The total is a window over the patient's severities, three rows at most.
+    """
+    return segment_lab_counts(values).withColumn("n", F.sum("m").over(Window.partitionBy(SITE, LAB, PATIENT)))
 
 
 def lab_row_counts(values: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def lab_row_counts(values: DataFrame) -> DataFrame:
     per_lab = per_patient.groupBy(SITE, LAB).agg(
         F.sum("n_obs_patients").alias("total_obs"), F.count(F.lit(1)).alias("total_patients")
     )
-    rows = null_safe_join(values, per_patient, [SITE, LAB, PATIENT]).join(per_lab, on=[SITE, LAB])
+    rows = null_safe_join(null_safe_join(values, per_patient, [SITE, LAB, PATIENT]), per_lab, [SITE, LAB])
     return rows.select(*values.columns, "total_obs", "total_patients", "n_obs_patients")
 
 
@@ -57,55 +59,63 @@ def median_counts_by_severity(values: DataFrame) -> DataFrame:
     severities.  Null severity is a group.  Exact.
     """
     totals = lab_patient_totals(values)
-    return totals.groupBy(SITE, SEVERITY).agg(
-        F.percentile(F.col("n"), F.lit(0.5), F.col("m")).alias("median_obs")
+    return totals.groupBy(SITE, SEVERITY).agg(F.percentile(F.col("n"), F.lit(0.5), F.col("m")).alias("median_obs"))
+
+
+def counts_of_totals(values: DataFrame) -> DataFrame:
+    """``siteid, lab, severity, n, values, segments, patients``: equal patient totals counted together.
+
+    This small table holds all that the medians and summaries need.  A patient is
+    counted once per lab, in the row of one of the severities.
+    """
+    once = F.row_number().over(Window.partitionBy(SITE, LAB, PATIENT).orderBy(SEVERITY)) == 1
+    return lab_patient_totals(values).withColumn("once", once).groupBy(SITE, LAB, SEVERITY, "n").agg(
+        F.sum("m").alias("values"), F.count(F.lit(1)).alias("segments"), F.count_if("once").alias("patients")
     )
 
 
+def _above_median(offsets: tuple[int, ...]) -> list[Column]:
+    above = [F.when(F.col("n") > F.col("median_obs") + F.lit(k), F.col("segments")) for k in offsets]
+    return [F.coalesce(F.sum(a), F.lit(0)).cast("long").alias(f"n_greater{k}") for a, k in zip(above, offsets)]
+
+
 def above_median_counts(values: DataFrame, offsets: tuple[int, ...] = (0, 1, 2)) -> DataFrame:
     """Per site and lab: segments whose patient's count exceeds the lab median by more than each offset.
 
     Counted over distinct ``(lab, patient, severity)``, so a patient under two
     severities counts twice.
     """
-    totals = lab_patient_totals(values)
-    medians = median_counts_by_lab(values)
-    joined = totals.join(medians, on=[SITE, LAB])
-    return joined.groupBy(SITE, LAB).agg(
-        *[
-            F.count(F.when(F.col("n") > F.col("median_obs") + F.lit(k), 1)).alias(f"n_greater{k}")
-            for k in offsets
-        ]
-    )
+    counts = reuse(counts_of_totals(values))
+    # A value row enters the lab's median once, with its patient's total, whatever its severity.
+    medians = counts.groupBy(SITE, LAB).agg(F.percentile(F.col("n"), F.lit(0.5), F.col("values")).alias("median_obs"))
+    return null_safe_join(counts, medians, [SITE, LAB]).groupBy(SITE, LAB).agg(*_above_median(offsets))
 
 
 def lab_summary(values: DataFrame) -> DataFrame:
     """One row per site and lab: totals, the weighted median count, the site's severity medians, counts above the median.
 
     The severity medians pool all labs, so every lab of a site shows the same
-    number, but a lab with no value row of that severity shows null.
+    number, but a lab with no value row of that severity shows null.  Everything is
+    read from ``counts_of_totals``, written once.
     """
-    per_patient = values.groupBy(SITE, LAB, PATIENT).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col(SEVERITY) == "severe", 1)).alias("n_sev"),
-        F.count(F.when(F.col(SEVERITY) == "nonsevere", 1)).alias("n_non"),
-    )
-    per_lab = per_patient.groupBy(SITE, LAB).agg(
-        F.sum("n").alias("total_obs"),
-        F.count(F.lit(1)).alias("total_patients"),
-        (F.sum("n_sev") > 0).alias("has_severe"),
-        (F.sum("n_non") > 0).alias("has_nonsevere"),
-    )
-    by_severity = median_counts_by_severity(values)
-    site_medians = by_severity.groupBy(SITE).agg(
-        F.max(F.when(F.col(SEVERITY) == "nonsevere", F.col("median_obs"))).alias("__non"),
-        F.max(F.when(F.col(SEVERITY) == "severe", F.col("median_obs"))).alias("__sev"),
+    counts = reuse(counts_of_totals(values))
+
+    def median(weight: Column) -> Column:
+        return F.percentile(F.col("n"), F.lit(0.5), weight)
+
+    per_lab = counts.groupBy(SITE, LAB).agg(
+        F.sum("values").alias("total_obs"),
+        F.sum("patients").alias("total_patients"),
+        median(F.col("values")).alias("median_obs"),
+        F.bool_or(F.col(SEVERITY).eqNullSafe(SEVERE)).alias("has_severe"),
+        F.bool_or(F.col(SEVERITY).eqNullSafe(NONSEVERE)).alias("has_nonsevere"),
     )
-    joined = (
-        per_lab.join(median_counts_by_lab(values), on=[SITE, LAB])
-        .join(site_medians, on=SITE, how="left")
-        .join(above_median_counts(values), on=[SITE, LAB])
+    site_medians = counts.groupBy(SITE).agg(
+        median(F.when(F.col(SEVERITY) == NONSEVERE, F.col("values")).otherwise(0)).alias("__non"),
+        median(F.when(F.col(SEVERITY) == SEVERE, F.col("values")).otherwise(0)).alias("__sev"),
     )
+    above = null_safe_join(counts, per_lab.select(SITE, LAB, "median_obs"), [SITE, LAB]).groupBy(SITE, LAB).agg(*_above_median((0, 1, 2)))
+    joined = null_safe_join(null_safe_join(per_lab, site_medians, [SITE]), above, [SITE, LAB])
     return joined.select(
         SITE,
         LAB,
@@ -128,4 +138,4 @@ def lab_totals(summary: DataFrame) -> DataFrame:
     long = summary.select(SITE, LAB, "total_obs", "total_patients").unpivot(
         [SITE, LAB], ["total_obs", "total_patients"], "name", "value"
     )
-    return long.join(ranks, on=[SITE, LAB]).select(SITE, LAB, "name", "value", "lab_rank")
+    return null_safe_join(long, ranks, [SITE, LAB]).select(SITE, LAB, "name", "value", "lab_rank")

@@ -5,49 +5,39 @@ values.  Its violin is a Gaussian kernel density on 512 equally spaced points
 from the group's smallest to its largest value, with Silverman's rule-of-thumb
 bandwidth (Silverman, *Density Estimation*, 1986).
 
-Equal values are counted first, so the kernel sum runs over distinct values
-with weights.  Each distinct value is then paired only with the grid points
-within ``KERNEL_REACH`` bandwidths of it (a short ``sequence`` exploded inside
-the task), and the sums are aggregated per group and grid point, which Spark
-combines map-side before the one shuffle.  Group statistics are a table of at
-most sites x labs x 3 rows, joined to the values; no group is ever collected
-into one task as a list.
+Equal values are counted first and cut into parts by range, so that neighbouring
+values of a group share a task and a large group is spread over several.  Ranks
+add up over the parts, which gives exact quartiles at any size.  For the density,
+each task sums every kernel term of its values into one array of 512 numbers per
+group, and only these arrays are shuffled.
 
 ``lab_value_density_binned`` is the large-input form: values are first
 linearly binned onto a sparse grid whose step is a fixed fraction of the
-bandwidth (Wand, *Fast Computation of Multivariate Kernel Estimators*,
-1994), and the quartiles of very large groups come from ``percentile_approx``,
-so the kernel step costs the same however many rows a group holds.
+bandwidth (Wand, *Fast Computation of Multivariate Kernel Estimators*, 1994), so
+the kernel step costs the same however many rows a group holds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labgaps.functions.columns import LAB, SEVERITY, SITE, UNMAPPED_LAB, null_safe_join
 from labgaps.functions.dictionary import attach_lab_ranges
-from labgaps.plans.storage import cache, reuse
+from labgaps.operators.order_statistics import cut_by_range, holds_rank, running_weight
+from labgaps.plans.storage import reuse
 
 GROUP = (SITE, LAB, SEVERITY)
 GRID_POINTS = 512
-# Kernel terms beyond this many bandwidths are below 1e-31 of the kernel's
-# peak, under double precision of any sum they could join, and are skipped.
-KERNEL_REACH = 12.0
-# The binned density: bin step as a fraction of the bandwidth, and the
-# kernel's reach in bandwidths (terms beyond 6 are under 2e-8 of the peak).
+# The binned density: bin step as a fraction of the bandwidth.
 BIN_FRACTION = 1.0 / 8.0
-BINNED_REACH = 6.0
-# Quartiles of the binned density: exact up to this many values per group,
-# approximate (with this accuracy) above.
-EXACT_QUARTILE_LIMIT = 100_000
-APPROX_ACCURACY = 10_000
-# Exact quartiles: the weighted percentile directly up to this many distinct
-# values per group; above it, a sketch of this accuracy brackets each
-# quartile within BRACKET_WIDTH sketch errors and only the bracket is ordered.
-DIRECT_PERCENTILE_LIMIT = 1_000_000
-BRACKET_ACCURACY = 100_000
-BRACKET_WIDTH = 4.0
+# Kernel terms are computed for this many values at a time, and sums of this many groups are held.
+BLOCK_VALUES = 1024
+HELD_GROUPS = 10_000
 _INV_SQRT_2PI = 0.3989422804014327
 GUIDE_LINES = ("lb", "ub", "reference_low", "reference_high")
 
@@ -59,154 +49,41 @@ def silverman_bandwidth(n: Column, sd: Column, iqr: Column, first_value: Column)
     return F.lit(0.9) * s * F.pow(n.cast("double"), F.lit(-0.2))
 
 
-def _weighted(values: DataFrame) -> DataFrame:
-    """``GROUP, value, w``: each distinct value of a group with its number of rows."""
-    return values.groupBy(*GROUP, "value").agg(F.count(F.lit(1)).alias("w"))
+def weighted_parts(values: DataFrame) -> DataFrame:
+    """``GROUP, value, w``: each distinct value of a group with its number of rows, cut into range parts."""
+    counted = values.groupBy(*GROUP, "value").agg(F.count(F.lit(1)).alias("w"))
+    return cut_by_range(counted, [*GROUP, "value"])
 
 
-def _exact_stats(values: DataFrame, weighted: DataFrame, exact_limit: int = DIRECT_PERCENTILE_LIMIT) -> DataFrame:
-    """``GROUP, n, sd, iqr, bandwidth, min, max`` from distinct values with weights, exactly.
+def group_stats(parts: DataFrame) -> DataFrame:
+    """``GROUP, n, sd, iqr, min, max, bandwidth`` of each group with at least two values, exactly.
 
-    The standard deviation is taken around the group mean in a second pass
-    (the one-pass sum of squares loses digits on values far from zero); the
-    quartiles come from ``exact_quartiles``.
-    """
-    first = cache(
-        weighted.groupBy(*GROUP)
-        .agg(
-            F.sum("w").cast("long").alias("n"),
-            (F.sum(F.col("value") * F.col("w")) / F.sum("w")).alias("__mean"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
-            F.count(F.lit(1)).alias("__distinct"),
-        )
-        .filter(F.col("n") >= 2)
-    )
-    centred = null_safe_join(weighted, first.select(*GROUP, "__mean"), list(GROUP))
-    spread = centred.groupBy(*GROUP).agg(
-        F.sum(F.pow(F.col("value") - F.col("__mean"), 2) * F.col("w")).alias("__ss")
-    )
-    quartiles = exact_quartiles(values, weighted, first, exact_limit)
-    stats = null_safe_join(null_safe_join(first, spread, list(GROUP)), quartiles, list(GROUP))
-    # The mean of equal values can be off by a rounding error, their spread is exactly 0.
-    sd = F.when(F.col("min") == F.col("max"), 0.0).otherwise(F.sqrt(F.col("__ss") / (F.col("n") - 1)))
-    return _with_bandwidth(stats.withColumn("sd", sd))
-
-
-def exact_quartiles(
-    values: DataFrame, weighted: DataFrame, sizes: DataFrame, exact_limit: int = DIRECT_PERCENTILE_LIMIT,
-    accuracy: int = BRACKET_ACCURACY,
-) -> DataFrame:
-    """``GROUP, __q``: the exact first and third quartiles of each group, linearly interpolated.
-
-    ``sizes`` holds ``GROUP, n, __distinct`` (rows and distinct values).  A
-    group with at most ``exact_limit`` distinct values takes the weighted
-    ``percentile`` directly, whose buffer holds one entry per distinct value.
-    A larger group is never gathered whole: a ``percentile_approx`` sketch
-    brackets each quartile's rank to within ``BRACKET_WIDTH / accuracy`` of
-    the rows, an exact count gives the weight below the bracket, and only the
-    values inside the bracket are ordered (a window over a bounded slice) to
-    find the two order statistics the quartile interpolates between.
+    The standard deviation is taken around the group mean in a second pass, since
+    the one-pass sum of squares loses digits on values far from zero.
     """
-    keys = list(GROUP)
-    flags = sizes.select(*GROUP, "n", (F.col("__distinct") <= F.lit(exact_limit)).alias("__direct"))
-    flagged = null_safe_join(weighted, flags, keys)
-    direct = (
-        flagged.filter(F.col("__direct"))
-        .groupBy(*GROUP)
-        .agg(F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.75)), F.col("w")).alias("__q"))
+    w, value = F.col("w"), F.col("value")
+    first = parts.groupBy(*GROUP).agg(
+        F.sum("w").alias("n"), (F.sum(value * w) / F.sum("w")).alias("__mean"), F.min("value").alias("min"), F.max("value").alias("max")
     )
+    ranked = running_weight(parts, list(GROUP), "value", "w", "below", "upto")
+    located = null_safe_join(ranked, first.filter("n >= 2"), list(GROUP))
+    n = F.col("n")
 
-    big = flags.filter(~F.col("__direct"))
-    if big.limit(1).count() == 0:
-        # No group is too large for the direct percentile: skip the bracket
-        # branch, which would otherwise rescan the values to find no rows.
-        return direct
-    eps = BRACKET_WIDTH / accuracy
-    marks = [max(0.0, 0.25 - eps), min(1.0, 0.25 + eps), max(0.0, 0.75 - eps), min(1.0, 0.75 + eps)]
-    sketch = (
-        null_safe_join(values.select(*GROUP, "value"), big.select(*GROUP), keys)
-        .groupBy(*GROUP)
-        .agg(F.percentile_approx("value", F.array(*[F.lit(m) for m in marks]), accuracy).alias("__a"))
-    )
-    pos = {p: F.lit(1.0) + F.lit(p) * (F.col("n") - 1) for p in (0.25, 0.75)}
-    brackets = null_safe_join(sketch, big, keys).select(
-        *GROUP,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("qi"),
-                        F.element_at("__a", 2 * i + 1).alias("lo"),
-                        F.element_at("__a", 2 * i + 2).alias("hi"),
-                        F.floor(pos[p]).cast("long").alias("k"),
-                        (pos[p] - F.floor(pos[p])).alias("frac"),
-                    )
-                    for i, p in enumerate((0.25, 0.75))
-                ]
-            )
-        ).alias("__b"),
-    ).select(*GROUP, "__b.*")
-    located = null_safe_join(flagged.filter(~F.col("__direct")).select(*GROUP, "value", "w"), brackets, keys)
-    below = located.groupBy(*GROUP, "qi").agg(
-        F.coalesce(F.sum(F.when(F.col("value") < F.col("lo"), F.col("w"))), F.lit(0)).alias("__below")
-    )
-    inside = located.filter((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-    ordered = Window.partitionBy(*GROUP, "qi").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = null_safe_join(inside, below, [*keys, "qi"]).withColumn(
-        "__rank", F.col("__below") + F.sum("w").over(ordered)
-    )
-    picked = ranked.groupBy(*GROUP, "qi").agg(
-        F.min(F.when(F.col("__rank") >= F.col("k"), F.col("value"))).alias("__xk"),
-        F.min(F.when(F.col("__rank") >= F.col("k") + 1, F.col("value"))).alias("__xk1"),
-        F.first("frac").alias("frac"),
-    )
-    quartile = F.col("__xk") + F.col("frac") * (F.coalesce(F.col("__xk1"), F.col("__xk")) - F.col("__xk"))
-    bracketed = picked.groupBy(*GROUP).agg(
-        F.array(
-            F.max(F.when(F.col("qi") == 0, quartile)), F.max(F.when(F.col("qi") == 1, quartile))
-        ).alias("__q")
-    )
-    return direct.unionByName(bracketed)
-
+    def at_rank(rank: Column) -> Column:
+        return F.max(F.when(holds_rank(rank), value))
 
-def _approx_stats(values: DataFrame, exact_limit: int = EXACT_QUARTILE_LIMIT) -> DataFrame:
-    """As ``_exact_stats``, with quartiles exact only where a group is small.
+    def quartile(p: float) -> Column:
+        place = F.lit(1.0) + F.lit(p) * (n - 1)
+        low, high = at_rank(F.floor(place)), at_rank(F.ceil(place))
+        return low + (place - F.floor(place)) * (high - low)
 
-    A group of at most ``EXACT_QUARTILE_LIMIT`` values gets exact weighted
-    quartiles, so the ``percentile`` buffer per group stays bounded; a larger
-    group gets ``percentile_approx``, whose rank error of ``n / APPROX_ACCURACY``
-    moves its quartiles by a negligible share of the IQR.
-    """
-    moments = cache(
-        values.groupBy(*GROUP)
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.stddev_samp("value").alias("sd"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
-        )
-        .filter(F.col("n") >= 2)
-    )
-    sizes = moments.select(*GROUP, (F.col("n") <= F.lit(exact_limit)).alias("__small"))
-    sized = null_safe_join(values.select(*GROUP, "value"), sizes, list(GROUP))
-    exact_q = (
-        _weighted(sized.filter(F.col("__small")))
-        .groupBy(*GROUP)
-        .agg(F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.75)), F.col("w")).alias("__q"))
-    )
-    approx_q = (
-        sized.filter(~F.col("__small"))
-        .groupBy(*GROUP)
-        .agg(F.percentile_approx("value", F.array(F.lit(0.25), F.lit(0.75)), APPROX_ACCURACY).alias("__q"))
+    stats = located.groupBy(*GROUP, "n", "min", "max").agg(
+        F.sum(F.pow(value - F.col("__mean"), 2) * w).alias("__ss"), (quartile(0.75) - quartile(0.25)).alias("iqr")
     )
-    return _with_bandwidth(null_safe_join(moments, exact_q.unionByName(approx_q), list(GROUP)))
-
-
-def _with_bandwidth(stats: DataFrame) -> DataFrame:
-    iqr = F.element_at("__q", 2) - F.element_at("__q", 1)
-    out = stats.select(*GROUP, "n", "sd", iqr.alias("iqr"), "min", "max")
-    return cache(out.withColumn("bandwidth", silverman_bandwidth(F.col("n"), F.col("sd"), F.col("iqr"), F.col("min"))))
+    # The mean of equal values can be off by a rounding error, their spread is exactly 0.
+    sd = F.when(F.col("min") == F.col("max"), 0.0).otherwise(F.sqrt(F.col("__ss") / (n - 1)))
+    stats = stats.select(*GROUP, "n", sd.alias("sd"), "iqr", "min", "max")
+    return reuse(stats.withColumn("bandwidth", silverman_bandwidth(n, F.col("sd"), F.col("iqr"), F.col("min"))))
 
 
 def lab_value_bandwidth(values: DataFrame) -> DataFrame:
@@ -216,38 +93,45 @@ def lab_value_bandwidth(values: DataFrame) -> DataFrame:
     exact and linearly interpolated at positions ``1 + p(n - 1)`` of the
     sorted values.  Groups with one value are absent.
     """
-    weighted = reuse(_weighted(values))
-    return _exact_stats(values, weighted).select(*GROUP, "n", "sd", "iqr", "bandwidth")
-
-
-def _kernel_sums(points: DataFrame, stats: DataFrame, reach_bw: float = KERNEL_REACH) -> DataFrame:
-    """Kernel sum at every grid point of every group; ``points`` holds ``GROUP, value, w``.
-
-    Each point meets the grid indices within ``reach_bw`` bandwidths of it.
-    A grid index with no point in reach still gets a row (density 0).
-    """
-    step = (F.col("max") - F.col("min")) / F.lit(GRID_POINTS - 1)
-    reach = F.lit(reach_bw) * F.col("bandwidth")
-    last = F.lit(GRID_POINTS - 1)
-    lo = F.when(step > 0, F.greatest(F.lit(0), F.ceil((F.col("value") - reach - F.col("min")) / step))).otherwise(0)
-    hi = F.when(step > 0, F.least(last, F.floor((F.col("value") + reach - F.col("min")) / step))).otherwise(last)
-    joined = null_safe_join(points, stats.select(*GROUP, "min", "max", "bandwidth"), list(GROUP))
-    near = joined.filter(lo <= hi).select(
-        *GROUP, "value", "w", "min", "max", "bandwidth",
-        F.explode(F.sequence(lo.cast("int"), hi.cast("int"))).alias("grid_index"),
-    )
-    x = F.col("min") + F.col("grid_index") * (F.col("max") - F.col("min")) / F.lit(GRID_POINTS - 1)
-    z = (x - F.col("value")) / F.col("bandwidth")
-    sums = near.groupBy(*GROUP, "grid_index").agg(
-        F.sum(F.col("w") * F.exp(F.lit(-0.5) * z * z)).alias("__k")
-    )
-    grid = stats.select(*GROUP, F.explode(F.sequence(F.lit(0), last)).alias("grid_index"))
-    return null_safe_join(grid, sums, [*GROUP, "grid_index"], how="left")
+    return group_stats(weighted_parts(values)).select(*GROUP, "n", "sd", "iqr", "bandwidth")
+
+
+def _kernel_sums(points: DataFrame, stats: DataFrame) -> DataFrame:
+    """Kernel sum at every grid point of every group; ``points`` holds ``GROUP, value, w``, near values in one task."""
+    located = null_safe_join(points.select(*GROUP, "value", "w"), stats.select(*GROUP, "min", "max", "bandwidth"), list(GROUP))
+    steps = np.arange(GRID_POINTS)
+
+    def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[tuple, np.ndarray] = {}
+
+        def sums() -> pd.DataFrame:
+            out = pd.DataFrame(list(held), columns=list(GROUP)).assign(sums=list(held.values()))
+            held.clear()
+            return out
+
+        for frame in frames:
+            for at in range(0, len(frame), BLOCK_VALUES):
+                block = frame.iloc[at : at + BLOCK_VALUES]
+                block = block.assign(group=block.groupby(list(GROUP), dropna=False, sort=False).ngroup()).sort_values("group")
+                low, high, h, value, w = (block[c].to_numpy(float)[:, None] for c in ("min", "max", "bandwidth", "value", "w"))
+                terms = w * np.exp(-0.5 * ((low + steps * (high - low) / (GRID_POINTS - 1) - value) / h) ** 2)
+                starts = np.flatnonzero(np.diff(block["group"], prepend=-1))
+                keys = block.iloc[starts][list(GROUP)].itertuples(index=False, name=None)
+                for key, total in zip(keys, np.add.reduceat(terms, starts)):
+                    key = tuple(None if pd.isna(k) else k for k in key)
+                    held[key] = held[key] + total if key in held else total
+            if len(held) > HELD_GROUPS:
+                yield sums()
+        if held:
+            yield sums()
+
+    partial = located.mapInPandas(add, f"{SITE} string, {LAB} string, {SEVERITY} string, sums array<double>")
+    return partial.select(*GROUP, F.posexplode("sums").alias("grid_index", "k")).groupBy(*GROUP, "grid_index").agg(F.sum("k").alias("__k"))
 
 
 def _density_table(stats: DataFrame, sums: DataFrame, bounds: DataFrame) -> DataFrame:
     table = null_safe_join(sums, stats, list(GROUP))
-    density = F.coalesce(F.col("__k"), F.lit(0.0)) * F.lit(_INV_SQRT_2PI) / (F.col("n") * F.col("bandwidth"))
+    density = F.col("__k") * F.lit(_INV_SQRT_2PI) / (F.col("n") * F.col("bandwidth"))
     rows = table.select(
         *GROUP,
         F.col("grid_index").cast("int").alias("grid_index"),
@@ -275,51 +159,33 @@ def lab_value_density(values: DataFrame, bounds: DataFrame) -> DataFrame:
     density of the site and lab, and the dictionary's outlier bounds and
     reference range are the guide lines (null for 'NA').
     """
-    weighted = reuse(_weighted(values))
-    stats = _exact_stats(values, weighted)
-    sums = _kernel_sums(weighted, stats)
-    return _density_table(stats, sums, bounds)
+    parts = weighted_parts(values)
+    stats = group_stats(parts)
+    return _density_table(stats, _kernel_sums(parts, stats), bounds)
 
 
-def lab_value_density_binned(
-    values: DataFrame, bounds: DataFrame, exact_quartile_limit: int = EXACT_QUARTILE_LIMIT
-) -> DataFrame:
+def lab_value_density_binned(values: DataFrame, bounds: DataFrame) -> DataFrame:
     """``lab_value_density`` for large inputs, within a stated error.
 
-    Quartiles are approximate for groups over ``EXACT_QUARTILE_LIMIT``
-    values (see ``_approx_stats``); each value's weight is split
-    linearly between the two nearest points of a grid with step
-    ``bandwidth * BIN_FRACTION`` anchored at the group minimum, and the kernel
-    runs over the occupied grid points within ``BINNED_REACH`` bandwidths.
-    Binning at an eighth of the bandwidth moves each density by well under
-    0.5% of the group's peak, and the kernel work per group is bounded by
-    ``(range / step) * (2 * reach / bin step)`` whatever the row count.
+    Each value's weight is split linearly between the two nearest points of a grid
+    with step ``bandwidth * BIN_FRACTION`` anchored at the group minimum, and the
+    kernel runs over the occupied grid points.  Binning at an eighth of the
+    bandwidth moves each density by well under 0.5% of the group's peak, and the
+    kernel work per group no longer grows with its rows.
     """
-    stats = _approx_stats(values, exact_quartile_limit)
-    delta = F.col("bandwidth") * F.lit(BIN_FRACTION)
-    pos = (F.col("value") - F.col("min")) / delta
-    j = F.floor(pos)
-    frac = pos - j
-    located = null_safe_join(values.select(*GROUP, "value"), stats.select(*GROUP, "min", "bandwidth"), list(GROUP))
-    shares = located.select(
-        *GROUP,
-        "min",
-        "bandwidth",
-        F.explode(
-            F.array(
-                F.struct(j.alias("j"), (F.lit(1.0) - frac).alias("w")),
-                F.struct((j + 1).alias("j"), frac.alias("w")),
-            )
-        ).alias("__s"),
-    )
-    binned = shares.groupBy(*GROUP, F.col("__s.j").alias("j")).agg(
-        F.sum("__s.w").alias("w"), F.first("min").alias("min"), F.first("bandwidth").alias("bandwidth")
-    )
-    points = binned.filter(F.col("w") > 0).select(
-        *GROUP, (F.col("min") + F.col("j") * F.col("bandwidth") * F.lit(BIN_FRACTION)).alias("value"), "w"
-    )
-    sums = _kernel_sums(points, stats, BINNED_REACH)
-    return _density_table(stats, sums, bounds)
+    parts = weighted_parts(values)
+    stats = group_stats(parts)
+    located = null_safe_join(parts, stats.select(*GROUP, "min", "bandwidth"), list(GROUP))
+    step = F.col("bandwidth") * BIN_FRACTION
+    place = (F.col("value") - F.col("min")) / step
+    share = place - F.floor(place)
+    ends = F.array(
+        F.struct(F.floor(place).alias("j"), (F.col("w") * (1 - share)).alias("w")),
+        F.struct((F.floor(place) + 1).alias("j"), (F.col("w") * share).alias("w")),
+    )
+    binned = located.select(*GROUP, "min", step.alias("step"), F.inline(ends)).groupBy(*GROUP, "min", "step", "j").agg(F.sum("w").alias("w"))
+    points = binned.filter("w > 0").select(*GROUP, (F.col("min") + F.col("j") * F.col("step")).alias("value"), "w")
+    return _density_table(stats, _kernel_sums(points.repartitionByRange(*GROUP, "value"), stats), bounds)
 
 
 def values_with_ranges(values: DataFrame, bounds: DataFrame) -> DataFrame:

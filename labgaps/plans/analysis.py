@@ -10,15 +10,18 @@ it from there.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labgaps.functions.columns import SITE, null_safe_join
+from labgaps.functions.columns import LAB, SEVERITY, SITE, null_safe_join
 from labgaps.operators.cells import cell_stats, daily_lab_values, lab_rows, severity_days
+from labgaps.operators.frequency import severity_frequency, severity_frequency_shares
 from labgaps.operators.histogram import lab_count_histogram, patient_lab_counts
 from labgaps.operators.missingness import lab_missingness, patient_days_per_site
-from labgaps.operators.spans import days_with_data_distribution, last_day_distribution, observation_spans
+from labgaps.operators.spans import days_with_data_distribution, last_day_distribution, observation_spans, severity_totals
+from labgaps.operators.summary import lab_summary
 from labgaps.plans.storage import cache, reuse
 
 SITE_ID = "site_id"
@@ -34,10 +37,22 @@ SAVED_TABLES = tuple(SAVED_COLUMNS)
 
 @dataclass
 class SiteResults:
-    """The saved tables of a run, plus the sites it covered (those with a patient-day)."""
+    """The saved tables of a run, the sites it covered (those with a patient-day), and what its reports read."""
 
     tables: dict[str, DataFrame]
     sites: DataFrame
+    values: DataFrame
+    spans: DataFrame
+
+    def all_tables(self) -> dict[str, DataFrame]:
+        """Every result table of the run under its own name, saved or not.
+
+        Besides the saved ones: ``per_lab``, the counts per lab and severity with
+        their shares, and ``lab_medians``, the summary of each lab.
+        """
+        saved = {name: df.drop(SITE_ID) for name, df in self.tables.items()}
+        per_lab = severity_frequency_shares(severity_frequency(self.values), severity_totals(self.spans))
+        return saved | {"per_lab": per_lab, "lab_medians": lab_summary(self.values)}
 
 
 def run_analysis(observations: DataFrame, course: DataFrame, bounds: DataFrame) -> SiteResults:
@@ -59,7 +74,34 @@ def run_analysis(observations: DataFrame, course: DataFrame, bounds: DataFrame)
         "site_agg_max_day": last_day_distribution(spans),
     }
     tables = {name: df.withColumn(SITE_ID, F.col(SITE)) for name, df in tables.items()}
-    return SiteResults(tables, patient_days_per_site(cells).select(SITE))
+    return SiteResults(tables, patient_days_per_site(cells).select(SITE), values, spans)
+
+
+# The column that tells the rows of a lab or severity apart, per result table.
+LEVELS = {"site_patient_lab": "breaks", "site_agg_n_values": "n_values", "site_agg_max_day": "max_day", "per_lab": "n_obs"}
+
+
+def study_results(results: SiteResults) -> DataFrame:
+    """Every result table in one long form: ``siteid, table_name, lab, severity, level, measure, value``.
+
+    Each row of a table gives one row per measure, null values included.  ``lab``
+    and ``severity`` are null where a table has no such column, and ``level`` is
+    the count or day that its rows are about.
+    """
+    parts = []
+    for name, df in results.all_tables().items():
+        level = LEVELS.get(name)
+        keys = {
+            SITE: F.col(SITE),
+            "table_name": F.lit(name),
+            LAB: F.col(LAB) if LAB in df.columns else F.lit(None).cast("string"),
+            SEVERITY: F.col(SEVERITY) if SEVERITY in df.columns else F.lit(None).cast("string"),
+            "level": (F.col(level) if level else F.lit(None)).cast("long"),
+        }
+        measures = [c for c in df.columns if c not in (SITE, LAB, SEVERITY, level)]
+        wide = df.select(*[c.alias(k) for k, c in keys.items()], *[F.col(m).cast("double").alias(m) for m in measures])
+        parts.append(wide.unpivot(list(keys), measures, "measure", "value"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_site_results(results: SiteResults, out_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ tables (patients per lab, values per lab) can reveal a masked count.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -139,6 +141,43 @@ DISCLOSIVE = {
 }
 
 
+# What each published table counts, and the column that tells its rows apart besides lab and severity.
+PUBLISHED_COUNTS = {
+    "site_na_df": ("value_existed", None),
+    "site_patient_lab": ("counts", "breaks"),
+    "site_agg_n_values": ("n_nvals", "n_values"),
+    "site_agg_max_day": ("n_maxday", "max_day"),
+}
+
+
+def network_release_totals(published: dict[str, DataFrame], threshold: int) -> DataFrame:
+    """The published tables of all sites added up: ``table_name, lab, severity, level, sites, masked, count_low, count_high``.
+
+    A masked count hides some number from 1 to ``threshold - 1``, so the true total
+    lies between ``count_low`` and ``count_high``.  ``lab`` and ``severity`` are null
+    where a table has no such column; a null severity is also a group of its own.
+    """
+    parts = []
+    for name, df in published.items():
+        count, level = PUBLISHED_COUNTS[name]
+        parts.append(
+            df.select(
+                F.lit(name).alias("table_name"),
+                (F.col(LAB) if LAB in df.columns else F.lit(None).cast("string")).alias(LAB),
+                (F.col(SEVERITY) if SEVERITY in df.columns else F.lit(None).cast("string")).alias(SEVERITY),
+                (F.col(level) if level else F.lit(None)).cast("long").alias("level"),
+                F.col(count).alias("count"),
+            )
+        )
+    masked, visible = F.count_if(F.col("count").isNull()), F.coalesce(F.sum("count"), F.lit(0))
+    return reduce(DataFrame.unionByName, parts).groupBy("table_name", LAB, SEVERITY, "level").agg(
+        F.count(F.lit(1)).alias("sites"),
+        masked.alias("masked"),
+        (visible + masked).alias("count_low"),
+        (visible + masked * (threshold - 1)).alias("count_high"),
+    )
+
+
 def release_tables(tables: dict[str, DataFrame], validation: DataFrame, threshold: int) -> dict[str, DataFrame]:
     """The saved tables of the sites that passed every rule, with all counts masked below ``threshold``.
 
@@ -158,6 +197,7 @@ def release_tables(tables: dict[str, DataFrame], validation: DataFrame, threshol
 __all__ = [
     "blocked_sites",
     "mask_histogram",
+    "network_release_totals",
     "release_tables",
     "suppress_small_counts",
     "validate_results",

@@ -122,11 +122,9 @@ def classify_export_lines(export_lines: DataFrame, kind: str) -> DataFrame:
         .when(F.greatest(*[f.cast("int") for f in failures]) > 0, F.lit(REJECTED))
         .otherwise(F.lit(PARSED))
     )
-    reason = (
-        F.when(F.col("header").isNull(), F.lit("no_header"))
-        .when(F.size(values) != F.size(F.col("header")), F.lit("field_count"))
-        .otherwise(F.lit("parse_error"))
-    )
+    # Without a header line no field count is right.
+    miscounted = F.col("header").isNull() | (F.size(values) != F.size(F.col("header")))
+    reason = F.when(miscounted, F.lit("field_count")).otherwise(F.lit("parse_error"))
     return joined.select(
         "file_name",
         "line_no",

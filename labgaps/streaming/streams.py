@@ -186,7 +186,7 @@ def current_missingness(spark: SparkSession, out_dir: str, sites: DataFrame | No
         return None
     if partials is None:
         partials = spark.createDataFrame(
-            [], "siteid string, patient_num bigint, days_since_admission int, lab string, n_rows bigint, n_present bigint, value_sum double"
+            [], "siteid string, patient_num bigint, days_since_admission int, lab string, n_rows bigint, n_present bigint, value_sum double, low double, high double"
         )
     if days is None:
         days = spark.createDataFrame([], "siteid string, patient_num bigint, days_since_admission int, severity string")

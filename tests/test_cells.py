@@ -123,9 +123,17 @@ def test_wide_matrix_has_every_dictionary_lab_and_na(spark):
 
 
 def test_weekly_missingness_floors_negative_days(spark):
-    from labgaps.operators.missingness import lab_missingness_by_week
+    from labgaps.operators import presence as P
 
     obs = [lab("S", 1, 0, "1-1", 1.0), lab("S", 1, 6, "1-1", None), lab("S", 1, 7, "1-1", 2.0)]
     course = [("S", 1, -1, 0), ("S", 1, -7, 0), ("S", 1, 6, 0)]
-    rows = {(r.week, r.lab): (r.value_existed, r.patient_days) for r in lab_missingness_by_week(_cells(spark, obs, course)).collect()}
+    o, c, b = tables(spark, obs, course)
+    names = C.dictionary_labs(b)
+    days = P.day_masks(C.lab_rows(o), C.severity_days(c), b, names)
+    rows = {(r.week, r.lab): (r.value_existed, r.patient_days) for r in P.lab_missingness_by_week(days, names).collect()}
     assert rows == {(-1, "NA"): (0, 2), (0, "Alpha"): (1, 2), (1, "Alpha"): (1, 1)}
+
+
+def test_the_mean_of_equal_repeats_is_the_value_itself(spark):
+    cells = _cells(spark, [lab("S", 1, 0, "1-1", 0.1)] * 3, [("S", 1, 0, 1)]).collect()
+    assert [c.value for c in cells] == [0.1]

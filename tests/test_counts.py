@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from labgaps.operators import frequency as FQ
 from labgaps.operators import histogram as H
@@ -154,3 +155,15 @@ def test_dictionary_readers_trim_and_reject_repeats(spark):
     lab_map = dup.drop("lb", "ub").withColumn("loinc", dup.loinc.substr(1, 0))
     with pytest.raises(Exception, match="repeats loinc"):
         read_lab_map(lab_map).collect()
+
+
+def test_shares_are_rounded_by_their_stored_value(spark):
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    from labgaps.operators.frequency import two_places
+
+    values = [k / 200 for k in range(0, 401)] + [0.125, 0.375, 0.165, 1.005, 0.1249999999999, 1 / 3, 2 / 3, 0.0, 1.0]
+    rows = spark.createDataFrame([(v,) for v in [*values, None]], "v double").select("v", two_places(F.col("v")).alias("label")).collect()
+    for r in rows:
+        # Decimal takes the stored binary value exactly.
+        assert r.label == (None if r.v is None else float(Decimal(r.v).quantize(Decimal("0.01"), ROUND_HALF_EVEN)))

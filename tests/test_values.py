@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from labgaps.operators import values as V
 from labgaps.sources.dictionary import read_lab_bounds
@@ -71,8 +70,7 @@ def test_binned_density_is_within_stated_error(spark):
     bounds = read_lab_bounds(spark.createDataFrame(BOUNDS_ROWS, BOUNDS_SCHEMA))
     values = _frame(spark, groups)
     exact = V.lab_value_density(values, bounds).toPandas().sort_values(["severity", "grid_index"]).reset_index(drop=True)
-    # A limit under the group sizes puts both groups on the approximate quartiles.
-    binned = V.lab_value_density_binned(values, bounds, exact_quartile_limit=1000).toPandas()
+    binned = V.lab_value_density_binned(values, bounds).toPandas()
     binned = binned.sort_values(["severity", "grid_index"]).reset_index(drop=True)
     assert (exact.x == binned.x).all() and (exact.n == binned.n).all()
     assert np.allclose(binned.bandwidth, exact.bandwidth, rtol=0.02)
@@ -109,21 +107,26 @@ def test_binned_density_on_the_tables(spark, data_root):
     assert (np.abs(exact.width - binned.width) <= 0.02).all()
 
 
-def test_bracketed_quartiles_are_exact(spark):
+def test_spread_and_quartiles_are_exact_at_any_size(spark):
     rng = np.random.default_rng(11)
     groups = {
         ("severe", "Alpha"): np.round(rng.normal(5, 2, 3000), 1),
-        ("nonsevere", "Alpha"): np.concatenate([rng.exponential(2.0, 2500), [1e6, -50.0]]),
+        ("nonsevere", "Alpha"): np.concatenate([rng.exponential(2.0, 5000), [1e6, -50.0]]),
+        (None, "Alpha"): [1.0, 2.0],
         (None, "Beta"): np.repeat([1.0, 2.0, 3.0, 10.0], [700, 10, 300, 5]),
+        ("severe", "Beta"): [3.0, 1.0, 2.0],
     }
-    values = _frame(spark, groups)
-    weighted = V._weighted(values)
-    sizes = weighted.groupBy(*V.GROUP).agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("__distinct"))
-    # A limit of 0 sends every group through the sketch bracket; a coarse
-    # sketch makes the bracket wide enough to matter.
-    got = {
-        (r.severity, r.lab): r["__q"] for r in V.exact_quartiles(values, weighted, sizes, exact_limit=0, accuracy=200).collect()
-    }
+    got = {(r.severity, r.lab): r for r in V.lab_value_bandwidth(_frame(spark, groups)).collect()}
+    assert set(got) == set(groups)
     for key, xs in groups.items():
-        expected = np.percentile(np.asarray(xs, dtype=float), [25, 75])
-        assert np.allclose(got[key], expected, rtol=1e-12, atol=1e-12), (key, got[key], expected)
+        q1, q3 = np.percentile(np.asarray(xs, dtype=float), [25, 75])
+        assert np.allclose([got[key].iqr, got[key].sd], [q3 - q1, np.std(xs, ddof=1)], rtol=1e-12, atol=1e-12)
+
+
+def test_density_sums_terms_far_from_every_value(spark):
+    # The gap between the two clusters is far wider than the bandwidth.
+    xs = np.concatenate([np.linspace(0, 1, 40), np.linspace(30, 31, 20)])
+    bounds = read_lab_bounds(spark.createDataFrame(BOUNDS_ROWS, BOUNDS_SCHEMA))
+    got = V.lab_value_density(_frame(spark, {("severe", "Alpha"): xs}), bounds).toPandas().sort_values("grid_index")
+    expected = _density(xs, _bandwidth(xs))[1]
+    assert np.allclose(got.density, expected, rtol=1e-9, atol=0) and (got.density > 0).all()
