@@ -15,6 +15,7 @@ where the word itself is counted, and one shuffle serves training and scoring.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ END = -1  # stands for the end of a text, and as the context of its first word
 SMOOTHING = 20.0
 LEVELS = 65535
 PART_TOKENS = 1_000_000
+BATCH_TOKENS = 500_000
 # A word with more than this share of all tokens is spread by its contexts; there are at most 1000.
 FREQUENT_SHARE = 0.001
 PAIR = np.dtype([("doc", "<i4"), ("n", "<i4"), ("word", "<i8"), ("context", "<u4")])
@@ -91,6 +93,17 @@ class PairTrie:
         return np.where(known, self.totals[node], 0), pair, self.least + self.codes[place] * self.step
 
 
+def sliced(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of about ``BATCH_TOKENS`` words, one text at least."""
+    ends = np.cumsum(batch["words"].value_lengths().to_numpy())
+    start = 0
+    while start < len(batch):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + BATCH_TOKENS, side="right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def score_texts(docs: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` per row of ``docs``.
 
@@ -120,10 +133,8 @@ def score_texts(docs: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
         return (total_of(word, here) + 0.5) / mass
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(sliced, batches)):
             lists = batch["words"]
-            if not len(lists):
-                continue
             word, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
             # The end token closes every list, so it is also what stands before each first word.
             before = np.append(np.int64(END), word[:-1]).view(np.uint64)
