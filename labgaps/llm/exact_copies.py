@@ -16,17 +16,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labgaps.llm.text import lower_ascii, stored
+from labgaps.llm.text import lower_ascii, possible_rows, stored
 
 BLOCK_ROWS = 100_000
 OWNER_PRINTS = 2_000_000
 SPARE_BITS = 10
 DIGEST_BYTES = 32
-# The filter that picks the texts to compare is 2**27 bits, so its broadcast never exceeds 16 MB.
-FILTER_BITS = 1 << 27
 # Groups with more than this share of the compared rows are joined by broadcast; there are at most 1000.
 LARGE_SHARE = 0.001
 LEDGER = (
@@ -122,21 +120,6 @@ def _marked_rows(ledger: DataFrame, answers: DataFrame, bits: int, range_size: i
     )
 
 
-def _filter_key(doc_id: Column) -> Column:
-    return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS))
-
-
-def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is among the ``wanted`` ones, and a few others, without shuffling ``docs``."""
-    key = _filter_key(F.col("doc_id"))
-    bits = wanted.groupBy(F.bitmap_bucket_number(key).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(key)).alias("bits"))
-    place = F.bitmap_bit_position(key).cast("int")
-    byte = F.conv(F.hex(F.substring(F.col("bits"), F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = F.expr("shiftright(byte, place % 8) & 1 = 1")
-    keyed = docs.withColumn("bucket", F.bitmap_bucket_number(key)).join(F.broadcast(bits), "bucket")
-    return keyed.withColumns({"place": place, "byte": byte}).filter(is_set).select("doc_id", "text")
-
-
 def find_exact_copies(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
@@ -158,7 +141,7 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
     suspects = rows.filter("suspect").select("doc_id", "digest")
 
     # Grouping by the text itself compares whole texts; copies collapse before the shuffle.
-    texts = _texts_of(base, suspects).groupBy(lower_ascii(F.col("text")).alias("same"))
+    texts = possible_rows(base, suspects, "doc_id").groupBy(lower_ascii(F.col("text")).alias("same"))
     groups = texts.agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     groups = stored(groups.select(F.unhex(F.sha2("same", 256)).alias("digest"), "keep_id", "group_size"), "equal-texts")
     large = F.col("group_size") > LARGE_SHARE * suspects.count()

@@ -16,6 +16,8 @@ from labgaps.plans.storage import fresh_dir
 
 NOT_ALNUM = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SPACES = r"[\x20\x09-\x0D]+"
+# A filter of wanted keys has 2**27 bits, so its broadcast never exceeds 16 MB.
+FILTER_BITS = 1 << 27
 OTHER_UPPER = r"[^\P{IsUppercase}A-Z]|\p{Lt}"
 
 
@@ -68,3 +70,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def possible_rows(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is among the ``wanted`` ones, and a few others, without a shuffle of ``df``.
+
+    The wanted keys set bits of a fixed-size filter, which is broadcast.  The more
+    keys are wanted, the more other rows pass, so an exact step must follow.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place).cast("int")
+    bits = wanted.groupBy(bucket.alias("__bucket")).agg(F.bitmap_construct_agg(bit.cast("long")).alias("__bits"))
+    byte = F.conv(F.hex(F.substring(F.col("__bits"), F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    joined = df.join(F.broadcast(bits), bucket == F.col("__bucket"))
+    return joined.filter(F.getbit(byte, bit % 8) == 1).select(*df.columns)
