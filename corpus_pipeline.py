@@ -15,9 +15,10 @@ from labgaps.llm.text import stored
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be determined: those without text or letters."""
+    """Drop documents whose language cannot be determined, and fill in the language where it is missing."""
     found = language.predict_language(docs, language.fit_language_network(docs))
-    return found.filter(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    known = found.filter(F.col("lang_pred") != language.UNDETERMINED)
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
