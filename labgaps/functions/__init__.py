@@ -1,33 +0,0 @@
-"""Column expressions and small DataFrame helpers shared by the operators."""
-
-from labgaps.functions.columns import (
-    DAY,
-    LAB,
-    PATIENT,
-    PATIENT_DAY,
-    SEGMENT,
-    SEVERITY,
-    SITE,
-    count_distinct_with_null,
-    nan_to_null,
-    null_safe_join,
-    rank_labs,
-    severity_label,
-    strict_mean,
-)
-
-__all__ = [
-    "DAY",
-    "LAB",
-    "PATIENT",
-    "PATIENT_DAY",
-    "SEGMENT",
-    "SEVERITY",
-    "SITE",
-    "count_distinct_with_null",
-    "nan_to_null",
-    "null_safe_join",
-    "rank_labs",
-    "severity_label",
-    "strict_mean",
-]

@@ -39,21 +39,6 @@ def severity_label(severe: Column | str) -> Column:
     return F.when(c == 1, F.lit(SEVERE)).when(c.isNotNull(), F.lit(NONSEVERE))
 
 
-def strict_mean(value: Column | str) -> Column:
-    """Mean of a group that is null as soon as one member is missing.
-
-    ``avg`` skips nulls; a daily cell must instead be voided by a single
-    missing repeat.  Both parts are algebraic, so Spark combines them map-side.
-    """
-    c = F.col(value) if isinstance(value, str) else value
-    return F.when(F.count(c) == F.count(F.lit(1)), F.avg(c))
-
-
-def count_distinct_with_null(col: str) -> Column:
-    """Distinct values of ``col`` where null counts as one value of its own."""
-    return F.count_distinct(F.col(col)) + F.max(F.col(col).isNull().cast("long"))
-
-
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -457,7 +457,7 @@ r AS (
     FROM long GROUP BY siteid, lab
 )
 SELECT long.siteid, long.lab, long.obs_bin, long.bin_lo, long.bin_hi, long.name, long.value,
-       round_even(long.value, 2) AS label, r.lab_rank
+       format('{:.2f}', long.value)::DOUBLE AS label, r.lab_rank
 FROM long JOIN r USING (siteid, lab)
 """
 )
