@@ -186,6 +186,9 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int = 4096, end_id: i
                     doc_ids, texts, held = [], [], 0
             if doc_ids:
                 yield pieces(doc_ids, texts)
+        if keep_ids:
+            # The same Python processes go on to other steps, which need the memory.
+            _words.cache_clear()
 
     schema = PIECE_SCHEMA + (", ids array<int>" if keep_ids else "")
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
