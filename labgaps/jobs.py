@@ -93,11 +93,6 @@ def daily_lab_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.daily_lab_values(patient_day_cells(spark, data_dir))
 
 
-def shared_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cell table, written once for results that read it along several branches."""
-    return reuse(patient_day_cells(spark, data_dir))
-
-
 def shared_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily values, written once for results that read them along several branches."""
     return reuse(daily_lab_values(spark, data_dir))
@@ -226,7 +221,8 @@ def histogram_small_count_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observation_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.observation_spans(patient_day_cells(spark, data_dir))
+    """Days observed per patient and severity; labs do not matter here, so the cell table is not built."""
+    return S.observation_spans(P.patient_days(lab_rows(spark, data_dir), severity_days(spark, data_dir)))
 
 
 def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,16 +246,8 @@ def severity_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severity_frequency_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segment counts per lab and count over the site's severity totals.
-
-    The counts come from the daily values and the totals from the spans, two
-    different plans over the cell table, so the cell table is written once
-    and both read it.
-    """
-    cells = shared_cells(spark, data_dir)
-    frequency = FQ.severity_frequency(C.daily_lab_values(cells))
-    totals = S.severity_totals(S.observation_spans(cells))
-    return FQ.severity_frequency_shares(frequency, totals)
+    """Segment counts per lab and count over the site's severity totals."""
+    return FQ.severity_frequency_shares(severity_frequency(spark, data_dir), severity_totals(spark, data_dir))
 
 
 def severity_frequency_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,7 +264,8 @@ def binned_frequency_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def binned_frequency_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FQ.binned_frequency_shares(severity_frequency_shares(spark, data_dir))
+    """Heatmap shares; the share table is written once for the bins and the sums."""
+    return FQ.binned_frequency_shares(reuse(severity_frequency_shares(spark, data_dir)))
 
 
 def values_with_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

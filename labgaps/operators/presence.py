@@ -34,6 +34,25 @@ def bit_set(mask: str, place: int) -> Column:
     return F.getbit(F.col(f"{mask}_{place // WORD_BITS}"), F.lit(place % WORD_BITS)) == 1
 
 
+def _severity_flag() -> Column:
+    return F.when(F.col(SEVERITY) == SEVERE, _SEVERE).when(F.col(SEVERITY) == NONSEVERE, _NONSEVERE).otherwise(_UNKNOWN)
+
+
+def _filed_severities() -> Column:
+    """The severities behind the flags of a day; a day without a course row has a null one."""
+    flags = F.col("severities")
+    known = F.array(F.when(flags.bitwiseAND(_SEVERE) != 0, SEVERE), F.when(flags.bitwiseAND(_NONSEVERE) != 0, NONSEVERE))
+    unknown = (flags.bitwiseAND(_UNKNOWN) != 0) | (flags == 0)
+    none = F.array().cast("array<string>")
+    return F.concat(F.filter(known, lambda s: s.isNotNull()), F.when(unknown, F.array(F.lit(None).cast("string"))).otherwise(none))
+
+
+def patient_days(labs: DataFrame, severities: DataFrame) -> DataFrame:
+    """The distinct patient-days of lab and course rows: those of the cell table, without its labs, in one shuffle."""
+    rows = labs.select(*DAY_KEY, F.lit(0).alias("severities")).unionByName(severities.select(*DAY_KEY, _severity_flag().alias("severities")))
+    return rows.groupBy(*DAY_KEY).agg(F.bit_or("severities").alias("severities")).select(*DAY_KEY, F.explode(_filed_severities()).alias(SEVERITY))
+
+
 def day_masks(labs: DataFrame, severities: DataFrame, bounds: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per site, patient and day with a lab or course row: ``seen_*``, ``present_*`` and ``severities``.
 
@@ -54,8 +73,7 @@ def day_masks(labs: DataFrame, severities: DataFrame, bounds: DataFrame, names:
 
     masks = {f"has_{w}": mask(w, True) for w in _words(names)} | {f"lacks_{w}": mask(w, False) for w in _words(names)}
     lab_part = coded.select(*DAY_KEY, *[m.alias(n) for n, m in masks.items()], F.lit(0).alias("severities"))
-    flag = F.when(F.col(SEVERITY) == SEVERE, _SEVERE).when(F.col(SEVERITY) == NONSEVERE, _NONSEVERE).otherwise(_UNKNOWN)
-    course_part = severities.select(*DAY_KEY, *[F.lit(0).cast("long").alias(n) for n in masks], flag.alias("severities"))
+    course_part = severities.select(*DAY_KEY, *[F.lit(0).cast("long").alias(n) for n in masks], _severity_flag().alias("severities"))
     days = lab_part.unionByName(course_part).groupBy(*DAY_KEY).agg(*[F.bit_or(n).alias(n) for n in (*masks, "severities")])
 
     seen = {w: F.col(f"has_{w}").bitwiseOR(F.col(f"lacks_{w}")) for w in _words(names)}
@@ -75,19 +93,9 @@ def presence_patterns(days: DataFrame, keys: Sequence[str] = (SITE,)) -> DataFra
     A day filed under several severities is one patient-day for each of them; a
     day without a course row has a null severity.
     """
-    flags = F.col("severities")
-
-    def filed(name: Column, on: Column) -> Column:
-        return F.struct(name.cast("string").alias(SEVERITY), on.alias("on"))
-
-    ways = F.array(
-        filed(F.lit(SEVERE), flags.bitwiseAND(_SEVERE) != 0),
-        filed(F.lit(NONSEVERE), flags.bitwiseAND(_NONSEVERE) != 0),
-        filed(F.lit(None), (flags.bitwiseAND(_UNKNOWN) != 0) | (flags == 0)),
-    )
     masks = [c for c in days.columns if c.startswith(("seen_", "present_"))]
-    rows = days.select(*keys, *masks, F.explode(F.filter(ways, lambda w: w["on"])).alias("__filed"))
-    return rows.groupBy(*keys, F.col(f"__filed.{SEVERITY}").alias(SEVERITY), *masks).agg(F.count(F.lit(1)).alias("days"))
+    rows = days.select(*keys, *masks, F.explode(_filed_severities()).alias(SEVERITY))
+    return rows.groupBy(*keys, SEVERITY, *masks).agg(F.count(F.lit(1)).alias("days"))
 
 
 def site_lab_counts(patterns: DataFrame, names: Sequence[str], keys: Sequence[str] = (SITE,)) -> DataFrame:

@@ -59,6 +59,14 @@ def test_missingness_from_masks_equals_that_from_cells(spark):
     assert found["S", "Alpha"][0] == 3 and found["S", "Beta"][0] == 1 and found[None, "Alpha"][0] == 1
 
 
+def test_patient_days_are_those_of_the_cells(spark):
+    o, c, b = tables(spark, OBS, COURSE)
+    labs, severities = C.lab_rows(o), C.severity_days(c)
+    days = [tuple(r) for r in P.patient_days(labs, severities).collect()]
+    cells = C.patient_day_cells(labs, severities, b).select("siteid", "patient_num", "days_since_admission", "severity")
+    assert sorted(map(str, days)) == sorted({str(tuple(r)) for r in cells.collect()})
+
+
 def test_dictionaries_larger_than_one_mask(spark):
     bounds = [(f"{i}-{i}", f"lab {i}", f"L{i:03}", "U", 0.0, 1.0, 0.0, 1.0) for i in range(130)]
     obs = [lab("S", 1, i % 2, f"{i}-{i}", 1.0 if i % 3 else None) for i in range(130)]
