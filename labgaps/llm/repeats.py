@@ -3,10 +3,13 @@
 The corpus is parsed by content alone: the lowest rolling hash inside each
 window of ``WINDOW`` bytes is its trigger, and consecutive windows with the
 same trigger form a phrase.  Equal windows have equal triggers wherever they
-stand, so phrases are dealt to tasks by trigger.  Each task holds the
-dictionary of its distinct phrases, sorts the phrases' suffixes up to the
-window length, and finds for every window the first document that has it.
-The phrases' places then turn removed windows back into spans of each text.
+stand, so only phrases whose trigger stands in several documents matter.
+
+The parse (where each phrase stands) and the dictionary (each distinct phrase
+with the first document that holds it) are kept apart.  A later use of a
+phrase is removed whole.  For the first use, the suffixes of the dictionary's
+phrases are sorted up to the window length, which shows the windows that
+other phrases brought earlier.
 """
 
 from __future__ import annotations
@@ -19,100 +22,195 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labgaps.llm.text import stored
+from labgaps.llm.text import possible_rows, stored
 
 WINDOW = 50
-HASHED = 8
+HASHED = 20
 PHRASE_WINDOWS = 1024
+BLOCK = 1 << 20
 GROUP_BYTES = 1 << 20
-BLOCK = 4 << 20
+# A trigger whose phrases hold more bytes than this is compared window by window, over all tasks.
+COMMON_BYTES = 1 << 18
 
 
-def window_triggers(data: np.ndarray) -> np.ndarray:
-    """For each window of ``data``, the lowest hash of the 8-byte strings inside it."""
-    n = len(data) - HASHED + 1
-    h = np.zeros(n, np.uint64)
-    for j in range(HASHED):
-        h = (h << np.uint64(8)) | data[j : j + n]
+def _mixed(h: np.ndarray) -> np.ndarray:
     h *= np.uint64(0x9E3779B97F4A7C15)
     h ^= h >> np.uint64(29)
     h *= np.uint64(0xBF58476D1CE4E5B9)
+    h ^= h >> np.uint64(32)
+    return h
+
+
+def window_triggers(data: np.ndarray) -> np.ndarray:
+    """For each window of ``data``, the lowest hash of the ``HASHED``-byte strings inside it."""
+    eight = np.zeros(len(data) - 7, np.uint64)
+    for j in range(8):
+        eight = (eight << np.uint64(8)) | data[j : j + len(eight)]
+    n = len(data) - HASHED + 1
+    h = _mixed(eight[:n].copy())
+    for j in (8, HASHED - 8):
+        h = _mixed(h ^ eight[j : j + n])
     width, span = WINDOW - HASHED + 1, 1
     while span * 2 <= width:
         h = np.minimum(h[:-span], h[span:])
         span *= 2
-    return np.minimum(h[: len(h) - (width - span)], h[width - span :]) if width > span else h
-
-
-def phrases(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Start, number of windows and trigger of each phrase, a block of the text at a time."""
-    whole = np.frombuffer(data, np.uint8)
-    for at in range(0, max(0, len(whole) - WINDOW + 1), BLOCK):
-        triggers = window_triggers(whole[at : at + BLOCK + WINDOW - 1])
-        cut = np.flatnonzero(triggers[1:] != triggers[:-1]) + 1
-        starts = np.union1d(np.concatenate([[0], cut]), np.arange(0, len(triggers), PHRASE_WINDOWS))
-        yield starts + at, np.diff(np.append(starts, len(triggers))), triggers[starts]
-
-
-def repeated_windows(table: pa.Table) -> pa.Table:
-    """Windows of the group's phrases that a document with a smaller id also has, as runs ``doc_id, first, last``."""
-    coded = table["phrase"].combine_chunks().dictionary_encode()
-    code = coded.indices.to_numpy(zero_copy_only=False)
-    doc, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
-    # The dictionary: each distinct phrase once, with the first document that holds it.
-    words = coded.dictionary
-    owner = np.full(len(words), np.iinfo(np.int64).max)
-    np.minimum.at(owner, code, doc)
-    bounds = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+    return np.minimum(h[: len(h) - (width - span)], h[width - span :])
+
+
+def phrases(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Text number, place in ``data``, windows and trigger of each phrase, a block at a time.
+
+    ``data`` holds texts side by side, from each of the ``offsets`` to the next.  No phrase crosses them.
+    """
+    stops = np.maximum(offsets[1:] - WINDOW + 1, offsets[:-1])
+    edges = np.unique(np.concatenate([offsets, stops]))
+    for at in range(int(offsets[0]), int(offsets[-1]) - WINDOW + 1, BLOCK):
+        triggers = window_triggers(data[at : min(at + BLOCK + WINDOW - 1, int(offsets[-1]))])
+        inside = edges[np.searchsorted(edges, at) : np.searchsorted(edges, at + len(triggers))] - at
+        changes = np.flatnonzero(triggers[1:] != triggers[:-1]) + 1
+        starts = np.unique(np.concatenate([changes, inside, np.arange(0, len(triggers), PHRASE_WINDOWS)]))
+        counts = np.diff(np.append(starts, len(triggers)))
+        text = np.searchsorted(offsets, starts + at, "right") - 1
+        whole = starts + at < stops[text]
+        starts, counts, text = starts[whole], counts[whole], text[whole]
+        yield text, starts + at, counts, triggers[starts].view(np.int64)
+
+
+def _buffers(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a batch's texts side by side, and where each begins."""
+    column = batch["data"].cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(data, np.uint8), offsets
+
+
+def list_triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``order_id, trigger`` of every phrase."""
+    for batch in batches:
+        if len(batch):
+            order_ids = batch["order_id"].to_numpy()
+            for text, _, _, triggers in phrases(*_buffers(batch)):
+                yield pa.record_batch([pa.array(order_ids[text]), pa.array(triggers)], ["order_id", "trigger"])
+
+
+def cut_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``order_id, text_id, start, trigger, phrase`` of every phrase, with its bytes."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        data, offsets = _buffers(batch)
+        order_ids, text_ids = batch["order_id"].to_numpy(), batch["text_id"].to_numpy()
+        for text, places, counts, triggers in phrases(data, offsets):
+            sizes = counts + WINDOW - 1
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            content = data[np.repeat(places - ends[:-1], sizes) + np.arange(ends[-1])]
+            phrase = pa.BinaryArray.from_buffers(
+                pa.binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(content)]
+            )
+            columns = [pa.array(x) for x in (order_ids[text], text_ids[text], places - offsets[text], triggers)]
+            yield pa.record_batch([*columns, phrase], ["order_id", "text_id", "start", "trigger", "phrase"])
+
+
+def earlier_windows(table: pa.Table) -> pa.Table:
+    """Windows of dictionary phrases that a phrase of an earlier document also has, as runs ``first, last``."""
+    words = table["phrase"].combine_chunks().cast(pa.large_binary())
+    owner = table["owner"].to_numpy()
+    bounds = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
     data = np.frombuffer(words.buffers()[2], np.uint8)
     counts = np.diff(bounds) - WINDOW + 1
-    ends = np.cumsum(counts)
-    begin = ends - counts
-    phrase_of = np.repeat(np.arange(len(words)), counts)
-    place = np.arange(ends[-1]) - begin[phrase_of] + bounds[:-1][phrase_of]
-    suffixes = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[place].copy().view(f"V{WINDOW}").ravel()
+    phrase = np.repeat(np.arange(len(words)), counts)
+    inside = np.arange(len(phrase)) - np.repeat(np.cumsum(counts) - counts, counts)
     # Suffixes in order, equal ones side by side; 7 big-endian words of 8 bytes compare like the bytes.
-    keys = np.zeros((len(suffixes), 56), np.uint8)
-    keys[:, :WINDOW] = suffixes.view(np.uint8).reshape(-1, WINDOW)
+    keys = np.zeros((len(phrase), 56), np.uint8)
+    keys[:, :WINDOW] = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[bounds[phrase] + inside]
     keys = keys.view(">u8").astype(np.uint64)
     order = np.lexsort(keys.T[::-1])
-    ordered = keys[order]
-    new = np.concatenate([[True], (ordered[1:] != ordered[:-1]).any(axis=1)])
-    first = np.minimum.reduceat(owner[phrase_of[order]], np.flatnonzero(new))
+    keys = keys[order]
+    new = np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)])
+    first = np.minimum.reduceat(owner[phrase[order]], np.flatnonzero(new))
     earliest = np.empty(len(order), np.int64)
     earliest[order] = first[np.cumsum(new) - 1]
-    # Back to places in the documents: every use of a phrase, window by window.
-    uses = np.repeat(np.arange(len(code)), counts[code])
-    inside = np.arange(len(uses)) - np.repeat(np.cumsum(counts[code]) - counts[code], counts[code])
-    hit = earliest[begin[code[uses]] + inside] < doc[uses]
-    uses, inside = uses[hit], inside[hit]
-    if not len(uses):
-        return pa.table({"doc_id": pa.array([], "int64"), "first": pa.array([], "int64"), "last": pa.array([], "int64")})
-    fresh = np.flatnonzero(np.concatenate([[True], (np.diff(uses) != 0) | (np.diff(inside) != 1)]))
-    last = np.append(fresh[1:], len(uses)) - 1
-    return pa.table({"doc_id": doc[uses[fresh]], "first": start[uses[fresh]] + inside[fresh], "last": start[uses[last]] + inside[last]})
-
-
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, spans``: sorted byte spans ``first, end`` covered by windows of earlier documents."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = max(1, total // GROUP_BYTES)
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                data = text.as_py().encode("utf-8")
-                for starts, counts, triggers in phrases(data):
-                    cut = [data[s : s + c + WINDOW - 1] for s, c in zip(starts.tolist(), counts.tolist())]
-                    columns = [pa.array([doc_id] * len(cut), "int64"), pa.array(starts, "int64"), pa.array(cut, "binary")]
-                    part = pa.array((triggers >> np.uint64(1)).astype(np.int64) % groups)
-                    yield pa.record_batch([*columns, part], ["doc_id", "start", "phrase", "part"])
-
-    cut = docs.filter(F.octet_length("text") >= WINDOW).select("doc_id", "text").mapInArrow(
-        parse, "doc_id long, start long, phrase binary, part long"
+    hit = earliest < owner[phrase]
+    phrase, inside = phrase[hit], inside[hit]
+    fresh = np.concatenate([[True], (np.diff(phrase) != 0) | (np.diff(inside) != 1)])[: len(phrase)]
+    begin = np.flatnonzero(fresh)
+    last = np.append(begin[1:], len(phrase))[: len(begin)] - 1
+    found = table.select(["trigger", "phrase_id", "owner"]).take(pa.array(phrase[begin]))
+    return found.append_column("first", pa.array(inside[begin])).append_column("last", pa.array(inside[last]))
+
+
+def phrase_rules(dictionary: DataFrame) -> DataFrame:
+    """``trigger, phrase_id, owner, later, first, last``: the windows to remove from uses of a phrase.
+
+    Rows with ``later`` hold for the uses in documents after the phrase's owner, the others for the owner's own.
+    """
+    size = F.octet_length("phrase")
+    common = stored(dictionary.groupBy("trigger").agg(F.sum(size).alias("size")).filter(F.col("size") > COMMON_BYTES), "common-triggers")
+    groups = max(1, (dictionary.agg(F.sum(size)).first()[0] or 0) // GROUP_BYTES)
+
+    rare = dictionary.join(common, "trigger", "left_anti").withColumn("part", F.pmod("trigger", F.lit(groups)))
+    sorted_runs = rare.drop("latest").groupBy("part").applyInArrow(
+        earlier_windows, "trigger long, phrase_id long, owner long, first long, last long"
     )
-    runs = cut.groupBy("part").applyInArrow(repeated_windows, "doc_id long, first long, last long")
-    return runs.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("first", (F.col("last") + WINDOW).alias("end")))).alias("spans"))
+
+    places = F.sequence(F.lit(0), size - WINDOW)
+    windows = dictionary.join(common, "trigger", "left_semi").select("trigger", "phrase_id", "owner", "phrase", F.explode(places).alias("first"))
+    windows = windows.withColumn("window", F.substring("phrase", F.col("first") + 1, F.lit(WINDOW))).drop("phrase")
+    firsts = windows.groupBy("window").agg(F.min("owner").alias("earliest"), F.max("owner").alias("newest")).filter("earliest < newest")
+    single = windows.join(firsts, "window").filter("earliest < owner")
+    single_runs = single.select("trigger", "phrase_id", "owner", F.col("first").cast("long"), F.col("first").cast("long").alias("last"))
+
+    own = sorted_runs.unionByName(single_runs).withColumn("later", F.lit(False))
+    later = dictionary.filter("latest > owner").select(
+        "trigger", "phrase_id", "owner", F.lit(0).cast("long").alias("first"), (size - WINDOW).cast("long").alias("last"), F.lit(True).alias("later")
+    )
+    return own.unionByName(later)
+
+
+def repeated_spans(texts: DataFrame) -> DataFrame:
+    """``order_id, text_id, spans``: sorted byte spans ``first, end`` of ``data`` covered by windows of earlier documents."""
+    long_enough = texts.filter(F.octet_length("data") >= WINDOW).select("order_id", "text_id", "data")
+    triggers = long_enough.select("order_id", "data").mapInArrow(list_triggers, "order_id long, trigger long")
+    documents = triggers.groupBy("trigger").agg(F.min("order_id").alias("owner"), F.max("order_id").alias("latest"))
+    shared = stored(documents.filter("owner < latest").select("trigger"), "shared-triggers")
+
+    cut = long_enough.mapInArrow(cut_phrases, "order_id long, text_id long, start long, trigger long, phrase binary")
+    # With the trigger, the phrase's hash makes an identity of 128 bits.
+    parse = stored(possible_rows(cut, shared, "trigger").withColumn("phrase_id", F.xxhash64("phrase")), "phrases")
+    dictionary = parse.groupBy("trigger", "phrase_id", "phrase").agg(F.min("order_id").alias("owner"), F.max("order_id").alias("latest"))
+    rules = stored(phrase_rules(stored(dictionary, "dictionary")), "phrase-rules")
+
+    applies = F.when(F.col("later"), F.col("order_id") > F.col("owner")).otherwise(F.col("order_id") == F.col("owner"))
+    found = parse.drop("phrase").join(rules, ["trigger", "phrase_id"]).filter(applies)
+    span = F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + WINDOW).alias("end"))
+    return found.groupBy("order_id", "text_id").agg(F.array_sort(F.collect_list(span)).alias("spans"))
+
+
+def later_copies(texts: DataFrame) -> DataFrame:
+    """``order_id, text_id, size`` of the texts that an earlier document holds as a whole."""
+    keys = texts.select("order_id", "text_id", F.octet_length("data").cast("long").alias("size"), F.sha2("data", 256).alias("digest"))
+    keys = keys.filter(F.col("size") >= WINDOW)
+    firsts = keys.groupBy("digest").agg(F.min("order_id").alias("owner"), F.max("order_id").alias("latest")).filter("owner < latest")
+    copies = keys.join(stored(firsts.drop("latest"), "first-copies"), "digest").filter("order_id > owner")
+    return copies.select("order_id", "text_id", "size").distinct()
+
+
+def without_spans(data: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    """What is left of each text without its sorted, possibly overlapping spans."""
+    out = []
+    for text, found in zip(data, spans):
+        parts, at, removed, n = [], 0, 0, 0
+        for span in found if found is not None else []:
+            if span["first"] > at or n == 0:
+                parts.append(text[at : span["first"]])
+                n += 1
+                at = span["first"]
+            if span["end"] > at:
+                removed += span["end"] - at
+                at = span["end"]
+        parts.append(text[at:])
+        out.append((b"".join(parts), removed, n))
+    return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -120,33 +218,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Null texts are empty.  Rows with the same id belong to one document and
     never remove each other's bytes; a null id counts as larger than any other.
-    A whole copy of an earlier document is removed without being parsed.
+    A whole copy of an earlier document is removed without being parsed.  An
+    empty table gives an empty one, and other columns are not read.
     """
-    rows = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumns({"order_id": F.coalesce("doc_id", F.lit(2**63 - 1)), "text_key": F.sha2("text", 256)})
-    firsts = stored(rows.groupBy("text_key").agg(F.min("order_id").alias("first_id")), "first-copies")
-    marked = rows.join(firsts, "text_key")
-    distinct = marked.filter("order_id = first_id").select(F.col("order_id").alias("doc_id"), "text")
-    spans = stored(repeated_spans(distinct), "repeated-spans").withColumnRenamed("doc_id", "order_id")
-
-    @F.pandas_udf("kept binary, n_removed long, n_spans long")
-    def cut(data: pd.Series, spans: pd.Series, copy: pd.Series) -> pd.DataFrame:
-        out = []
-        for text, found, whole in zip(data, spans, copy):
-            found = [{"first": 0, "end": len(text)}] if whole and len(text) >= WINDOW else found if found is not None else []
-            parts, at, removed, n = [], 0, 0, 0
-            for span in found:
-                if span["first"] > at or n == 0:
-                    parts.append(text[at : span["first"]])
-                    n += 1
-                    at = span["first"]
-                if span["end"] > at:
-                    removed += span["end"] - at
-                    at = span["end"]
-            parts.append(text[at:])
-            out.append((b"".join(parts), removed, n))
-        return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
-
-    joined = marked.join(spans, "order_id", "left")
-    done = joined.withColumn("cut", cut("data", "spans", F.col("order_id") > F.col("first_id")))
+    texts = docs.select(
+        "doc_id",
+        F.coalesce("doc_id", F.lit(2**63 - 1)).alias("order_id"),
+        F.xxhash64("text").alias("text_id"),
+        F.coalesce("text", F.lit("")).cast("binary").alias("data"),
+    )
+    key = ["order_id", "text_id"]
+    copies = stored(later_copies(texts), "later-copies")
+    spans = repeated_spans(texts.join(copies, key, "left_anti"))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), F.col("size").alias("end")))
+    spans = stored(spans.unionByName(copies.select(*key, whole.alias("spans"))), "repeated-spans")
+    cut = F.pandas_udf(without_spans, "kept binary, n_removed long, n_spans long")
+    done = texts.join(spans, key, "left").withColumn("cut", cut("data", "spans"))
     return done.select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), "cut.n_removed", "cut.n_spans", "cut.kept")
