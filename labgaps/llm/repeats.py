@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labgaps.llm.text import possible_rows, stored
+from labgaps.llm.text import mark_possible, stored
 
 WINDOW = 50
 HASHED = 20
@@ -85,12 +85,14 @@ def _buffers(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def list_triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``order_id, trigger`` of every phrase."""
+    """The trigger of every phrase, once for each text and block."""
     for batch in batches:
         if len(batch):
-            order_ids = batch["order_id"].to_numpy()
             for text, _, _, triggers in phrases(*_buffers(batch)):
-                yield pa.record_batch([pa.array(order_ids[text]), pa.array(triggers)], ["order_id", "trigger"])
+                order = np.lexsort((triggers, text))
+                text, triggers = text[order], triggers[order]
+                new = np.concatenate([[True], (np.diff(text) != 0) | (triggers[1:] != triggers[:-1])])[: len(text)]
+                yield pa.record_batch([pa.array(triggers[new])], ["trigger"])
 
 
 def cut_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,19 +141,27 @@ def earlier_windows(table: pa.Table) -> pa.Table:
     return found.append_column("first", pa.array(inside[begin])).append_column("last", pa.array(inside[last]))
 
 
-def phrase_rules(dictionary: DataFrame) -> DataFrame:
+def phrase_rules(parse: DataFrame) -> DataFrame:
     """``trigger, phrase_id, owner, later, first, last``: the windows to remove from uses of a phrase.
 
-    Rows with ``later`` hold for the uses in documents after the phrase's owner, the others for the owner's own.
+    The owner is the first document with the phrase.  Rows with ``later`` hold for
+    the uses in documents after it, the others for the owner's own.
     """
     size = F.octet_length("phrase")
-    common = stored(dictionary.groupBy("trigger").agg(F.sum(size).alias("size")).filter(F.col("size") > COMMON_BYTES), "common-triggers")
-    groups = max(1, (dictionary.agg(F.sum(size)).first()[0] or 0) // GROUP_BYTES)
+    known = parse.groupBy("trigger", "phrase_id").agg(
+        F.min("order_id").alias("owner"), F.max("order_id").alias("latest"), F.max(size).cast("long").alias("size")
+    )
+    known = stored(known, "known-phrases")
+    # Only phrases that share their trigger with another phrase can hold windows of it.
+    several = known.groupBy("trigger").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")).filter("n > 1")
+    several = stored(several.drop("n"), "contested-triggers")
+    common = several.filter(F.col("size") > COMMON_BYTES).select("trigger")
+    groups = max(1, (several.agg(F.sum("size")).first()[0] or 0) // GROUP_BYTES)
+    contested = mark_possible(parse, several, "trigger", "contested").filter("contested")
+    dictionary = contested.groupBy("trigger", "phrase_id", "phrase").agg(F.min("order_id").alias("owner"))
 
     rare = dictionary.join(common, "trigger", "left_anti").withColumn("part", F.pmod("trigger", F.lit(groups)))
-    sorted_runs = rare.drop("latest").groupBy("part").applyInArrow(
-        earlier_windows, "trigger long, phrase_id long, owner long, first long, last long"
-    )
+    sorted_runs = rare.groupBy("part").applyInArrow(earlier_windows, "trigger long, phrase_id long, owner long, first long, last long")
 
     places = F.sequence(F.lit(0), size - WINDOW)
     windows = dictionary.join(common, "trigger", "left_semi").select("trigger", "phrase_id", "owner", "phrase", F.explode(places).alias("first"))
@@ -161,8 +171,8 @@ def phrase_rules(dictionary: DataFrame) -> DataFrame:
     single_runs = single.select("trigger", "phrase_id", "owner", F.col("first").cast("long"), F.col("first").cast("long").alias("last"))
 
     own = sorted_runs.unionByName(single_runs).withColumn("later", F.lit(False))
-    later = dictionary.filter("latest > owner").select(
-        "trigger", "phrase_id", "owner", F.lit(0).cast("long").alias("first"), (size - WINDOW).cast("long").alias("last"), F.lit(True).alias("later")
+    later = known.filter("latest > owner").select(
+        "trigger", "phrase_id", "owner", F.lit(0).cast("long").alias("first"), (F.col("size") - WINDOW).alias("last"), F.lit(True).alias("later")
     )
     return own.unionByName(later)
 
@@ -170,15 +180,14 @@ def phrase_rules(dictionary: DataFrame) -> DataFrame:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """``order_id, text_id, spans``: sorted byte spans ``first, end`` of ``data`` covered by windows of earlier documents."""
     long_enough = texts.filter(F.octet_length("data") >= WINDOW).select("order_id", "text_id", "data")
-    triggers = long_enough.select("order_id", "data").mapInArrow(list_triggers, "order_id long, trigger long")
-    documents = triggers.groupBy("trigger").agg(F.min("order_id").alias("owner"), F.max("order_id").alias("latest"))
-    shared = stored(documents.filter("owner < latest").select("trigger"), "shared-triggers")
+    triggers = long_enough.select("data").mapInArrow(list_triggers, "trigger long")
+    shared = stored(triggers.groupBy("trigger").count().filter("count > 1").select("trigger"), "shared-triggers")
 
     cut = long_enough.mapInArrow(cut_phrases, "order_id long, text_id long, start long, trigger long, phrase binary")
+    parse = stored(mark_possible(cut, shared, "trigger", "shared").filter("shared").drop("shared"), "phrases")
     # With the trigger, the phrase's hash makes an identity of 128 bits.
-    parse = stored(possible_rows(cut, shared, "trigger").withColumn("phrase_id", F.xxhash64("phrase")), "phrases")
-    dictionary = parse.groupBy("trigger", "phrase_id", "phrase").agg(F.min("order_id").alias("owner"), F.max("order_id").alias("latest"))
-    rules = stored(phrase_rules(stored(dictionary, "dictionary")), "phrase-rules")
+    parse = parse.withColumn("phrase_id", F.xxhash64("phrase"))
+    rules = stored(phrase_rules(parse), "phrase-rules")
 
     applies = F.when(F.col("later"), F.col("order_id") > F.col("owner")).otherwise(F.col("order_id") == F.col("owner"))
     found = parse.drop("phrase").join(rules, ["trigger", "phrase_id"]).filter(applies)
@@ -233,5 +242,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), F.col("size").alias("end")))
     spans = stored(spans.unionByName(copies.select(*key, whole.alias("spans"))), "repeated-spans")
     cut = F.pandas_udf(without_spans, "kept binary, n_removed long, n_spans long")
-    done = texts.join(spans, key, "left").withColumn("cut", cut("data", "spans"))
+    # Only texts that may have spans are moved to them.
+    marked = mark_possible(texts, spans, "text_id", "touched")
+    touched = marked.filter("touched").join(spans, key, "left")
+    untouched = marked.filter("not touched").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    done = touched.unionByName(untouched).withColumn("cut", cut("data", "spans"))
     return done.select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), "cut.n_removed", "cut.n_spans", "cut.kept")

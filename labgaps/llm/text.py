@@ -84,3 +84,23 @@ def possible_rows(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     byte = F.conv(F.hex(F.substring(F.col("__bits"), F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     joined = df.join(F.broadcast(bits), bucket == F.col("__bucket"))
     return joined.filter(F.getbit(byte, bit % 8) == 1).select(*df.columns)
+
+
+def mark_possible(df: DataFrame, wanted: DataFrame, key: str, name: str) -> DataFrame:
+    """``df`` with a boolean column ``name``: false only where ``key`` is surely none of the ``wanted`` ones.
+
+    Like ``possible_rows``, but keeps every row.  The filter is broadcast in slices of
+    128 bytes, which makes each lookup cheap enough for tables of very many short rows.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    # Spark numbers buckets and their bits from the value 1 on; a bucket has 32768 bits, which are 32 slices of 1024.
+    counted = place + 1
+    bits = wanted.groupBy(F.bitmap_bucket_number(counted).alias("__bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(counted)).alias("__bits"))
+    slices = bits.select("__bucket", "__bits", F.explode(F.sequence(F.lit(0), F.lit(31))).alias("__n"))
+    slices = slices.select(
+        ((F.col("__bucket") - 1) * 32 + F.col("__n")).alias("__slice"), F.substring("__bits", F.col("__n") * 128 + 1, F.lit(128)).alias("__bits")
+    )
+    joined = df.withColumn("__place", place).join(F.broadcast(slices), F.shiftright("__place", 10) == F.col("__slice"), "left")
+    byte = F.conv(F.hex(F.substring("__bits", (F.shiftright("__place", 3) % 128 + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    held = F.coalesce(F.getbit(byte, (F.col("__place") % 8).cast("int")) == 1, F.lit(False))
+    return joined.select(*df.columns, held.alias(name))
