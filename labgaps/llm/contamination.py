@@ -41,7 +41,7 @@ def find_benchmark_words(docs: DataFrame, items: DataFrame, size: int = WINDOW_W
     width = F.least(F.size("words"), F.lit(SHINGLE_WORDS))
     widths = sorted(r[0] for r in windows.select(width.alias("k")).distinct().collect())
     keys = docs.select(F.xxhash64("text").alias("text_key"), "text")
-    found = docs.withColumn("text_key", F.xxhash64("text"))
+    found = docs.withColumn("__text_key", F.xxhash64("text"))
     if widths:
         shingles = None
         places = None
@@ -64,15 +64,15 @@ def find_benchmark_words(docs: DataFrame, items: DataFrame, size: int = WINDOW_W
             .withColumn("rank", F.row_number().over(by_rarity))
             .filter("rank = 1 and uses > 0")
         )
-        starts = places.join(rarest, "shingle").withColumn("start", F.col("place") - F.col("offset")).filter("start >= 0")
-        per_text = starts.groupBy("text_key").agg(F.collect_set(F.struct("start", "words", "item_id")).alias("candidates"))
-        found = found.join(stored(per_text, "window-candidates"), "text_key", "left")
+        starts = places.join(rarest, "shingle").withColumnRenamed("text_key", "__text_key").withColumn("start", F.col("place") - F.col("offset")).filter("start >= 0")
+        per_text = starts.groupBy("__text_key").agg(F.collect_set(F.struct("start", "words", "item_id")).alias("__candidates"))
+        found = found.join(stored(per_text, "window-candidates"), "__text_key", "left")
     else:
-        found = found.withColumn("candidates", F.lit(None).cast("array<struct<start:int,words:array<string>,item_id:long>>"))
+        found = found.withColumn("__candidates", F.lit(None).cast("array<struct<start:int,words:array<string>,item_id:long>>"))
 
     def verify(words):
         hits = F.filter(
-            F.coalesce("candidates", F.array()), lambda c: F.slice(words, c["start"] + 1, F.size(c["words"])) == c["words"]
+            F.coalesce("__candidates", F.array()), lambda c: F.slice(words, c["start"] + 1, F.size(c["words"])) == c["words"]
         )
         return F.struct(F.size(words).cast("long").alias("n_words"), hits.alias("hits"))
 
@@ -93,4 +93,4 @@ def find_benchmark_words(docs: DataFrame, items: DataFrame, size: int = WINDOW_W
             "items_sha256": F.sha2(F.array_join("__items", ","), 256),
             "contaminated": F.col("n_hit") > 0,
         }
-    ).drop("__found", "__items", "candidates", "text_key")
+    ).drop("__found", "__items", "__candidates", "__text_key")

@@ -81,8 +81,9 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> Dat
     share of a template found there, or 1 where a phrase stands.  Null and
     empty texts have no words and no labels; all rows are kept.
     """
-    spans = license_spans(docs, templates).groupBy("text_key").agg(F.collect_set(F.struct("label", "template", "first", "last")).alias("spans"))
-    keyed = docs.withColumn("text_key", F.xxhash64("text")).join(stored(spans, "license-spans"), "text_key", "left")
+    spans = license_spans(docs, templates).groupBy(F.col("text_key").alias("__text_key"))
+    spans = spans.agg(F.collect_set(F.struct("label", "template", "first", "last")).alias("__spans"))
+    keyed = docs.withColumn("__text_key", F.xxhash64("text")).join(stored(spans, "license-spans"), "__text_key", "left")
 
     def examine(words: Column) -> Column:
         def share(span: Column) -> Column:
@@ -90,7 +91,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> Dat
             wanted = F.array_distinct(span["template"])
             return F.struct(span["label"].alias("label"), (F.size(F.array_intersect(wanted, inside)) / F.size(wanted)).alias("share"))
 
-        found = F.filter(F.transform(F.coalesce("spans", F.array()), share), lambda s: s["share"] >= LEAST_SCORE)
+        found = F.filter(F.transform(F.coalesce("__spans", F.array()), share), lambda s: s["share"] >= LEAST_SCORE)
         may_hold = F.lower("text").contains("license")
         none = F.array().cast("array<int>")
         phrases = [F.when(may_hold, phrase_places(words, p)).otherwise(none).alias(label) for p, label in PHRASES.items()]
@@ -112,4 +113,4 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> Dat
             "labels": F.array_join(labels, ","),
             "score": F.when(F.size("__base") > 0, 1.0).otherwise(best),
         }
-    ).drop("__at", "__places", "__base", "spans", "text_key")
+    ).drop("__at", "__places", "__base", "__spans", "__text_key")
