@@ -20,12 +20,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labgaps.functions.columns import SITE, null_safe_join
+from labgaps.functions.columns import SITE, UNMAPPED_LAB, null_safe_join
 from labgaps.functions.dictionary import dictionary_labs
 from labgaps.operators import cells as C
 from labgaps.operators import frequency as FQ
 from labgaps.operators import gaps as G
 from labgaps.operators import histogram as H
+from labgaps.operators import imputation as IM
 from labgaps.operators import input_checks as I
 from labgaps.operators import missingness as M
 from labgaps.operators import presence as P
@@ -104,6 +105,12 @@ def daily_lab_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.daily_lab_matrix(patient_day_cells(spark, data_dir), labs)
 
 
+def lab_value_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily lab matrix without 'NA' and without gaps, for models that cannot take missing values."""
+    labs = [lab for lab in lab_names(spark, data_dir) if lab != UNMAPPED_LAB]
+    return IM.lab_value_imputation(C.daily_lab_matrix(patient_day_cells(spark, data_dir), labs), labs)
+
+
 def presence_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boolean patient-day by lab table of cells holding a value."""
     labs = dictionary_labs(lab_bounds(spark, data_dir))
