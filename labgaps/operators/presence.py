@@ -53,12 +53,18 @@ def patient_days(labs: DataFrame, severities: DataFrame) -> DataFrame:
     return rows.groupBy(*DAY_KEY).agg(F.bit_or("severities").alias("severities")).select(*DAY_KEY, F.explode(_filed_severities()).alias(SEVERITY))
 
 
-def day_masks(labs: DataFrame, severities: DataFrame, bounds: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per site, patient and day with a lab or course row: ``seen_*``, ``present_*`` and ``severities``.
+def merged_marks(marks: DataFrame) -> DataFrame:
+    """One row per site, patient and day with all bits of its ``has_*``, ``lacks_*`` and ``severities``."""
+    return marks.groupBy(*DAY_KEY).agg(*[F.bit_or(c).alias(c) for c in marks.columns if c not in DAY_KEY])
+
+
+def day_marks(labs: DataFrame, severities: DataFrame, bounds: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per site, patient and day with a lab or course row: ``has_*``, ``lacks_*`` and ``severities``.
 
     ``names`` are the dictionary's labs and 'NA', in the order of their bits.
     ``severities`` holds a flag for severe, non-severe and unknown course rows.
-    One shuffle; a day without any lab row has the 'NA' lab without a value.
+    The marks of two sets of rows merge into those of their union
+    (``merged_marks``), which lets a stream fold in late rows.
     """
     place = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("short_name")) - 1
     entries = bounds.select(F.col("loinc").alias("__loinc"), place.cast("int").alias("__place"))
@@ -74,8 +80,15 @@ def day_masks(labs: DataFrame, severities: DataFrame, bounds: DataFrame, names:
     masks = {f"has_{w}": mask(w, True) for w in _words(names)} | {f"lacks_{w}": mask(w, False) for w in _words(names)}
     lab_part = coded.select(*DAY_KEY, *[m.alias(n) for n, m in masks.items()], F.lit(0).alias("severities"))
     course_part = severities.select(*DAY_KEY, *[F.lit(0).cast("long").alias(n) for n in masks], _severity_flag().alias("severities"))
-    days = lab_part.unionByName(course_part).groupBy(*DAY_KEY).agg(*[F.bit_or(n).alias(n) for n in (*masks, "severities")])
+    return merged_marks(lab_part.unionByName(course_part))
+
+
+def masks_from_marks(days: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``seen_*``, ``present_*`` and ``severities`` from the merged marks of each day.
 
+    A day without any lab row has the 'NA' lab without a value.
+    """
+    unmapped = names.index(UNMAPPED_LAB)
     seen = {w: F.col(f"has_{w}").bitwiseOR(F.col(f"lacks_{w}")) for w in _words(names)}
     no_lab = F.greatest(F.lit(0), *seen.values()) == 0
     filler = {w: (1 << unmapped % WORD_BITS) if unmapped // WORD_BITS == w else 0 for w in _words(names)}
@@ -87,6 +100,11 @@ def day_masks(labs: DataFrame, severities: DataFrame, bounds: DataFrame, names:
     )
 
 
+def day_masks(labs: DataFrame, severities: DataFrame, bounds: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per site, patient and day with a lab or course row: ``seen_*``, ``present_*`` and ``severities``, in one shuffle."""
+    return masks_from_marks(day_marks(labs, severities, bounds, names), names)
+
+
 def presence_patterns(days: DataFrame, keys: Sequence[str] = (SITE,)) -> DataFrame:
     """``keys, severity, seen_*, present_*, days``: the patient-days of each site, counted by equal masks.
 

@@ -12,28 +12,27 @@ or written twice.
   present for the first time, so each ``(file_name, line_no)`` is emitted
   exactly once.
 * Missingness: observation and course rows arrive in one unioned stream;
-  observation rows are folded in as additive day-lab partials (row
-  counts and sums) and course rows as the distinct severities of each
-  day.  A late repeat therefore still voids its cell, and a day that gains
-  a lab later is counted once.  After each batch the table is recomputed for
-  the sites that batch touched and written per site.
+  both are folded in as one row of bit marks per patient and day, which merge
+  with those of other batches.  A late repeat therefore still voids its cell,
+  and a day that gains a lab later is counted once.  After each batch the table
+  is recomputed for the sites that batch touched and written per site.
+
+A batch takes all files that wait.  The refresh after it reads what the touched
+sites have gathered so far, so catching up costs one refresh, not one per file.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labgaps.functions.columns import SITE
-from labgaps.operators.cells import (
-    cells_from_partials,
-    day_lab_partials,
-    day_severities,
-    lab_rows,
-    severity_days,
-)
-from labgaps.operators.missingness import lab_missingness
+from labgaps.functions.dictionary import dictionary_labs
+from labgaps.operators.cells import lab_rows, severity_days
+from labgaps.operators.presence import day_marks, lab_missingness, masks_from_marks, merged_marks, presence_patterns, site_lab_counts
 from labgaps.plans.storage import fresh_dir
 from labgaps.sources.exports import KIND_FIELDS, PARSED, REJECTED, classify_export_lines
 from labgaps.sources.tables import read_table
@@ -57,10 +56,12 @@ def _read_upto(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     return spark.read.parquet(path).filter(F.col(BATCH) <= batch_id)
 
 
-def table_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """A Parquet table read as a stream, ``files_per_batch`` files per micro-batch."""
+def table_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet table read as a stream; a micro-batch takes all waiting files, or at most ``files_per_batch``."""
     static = spark.read.parquet(path)
-    reader = spark.readStream.schema(static.schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(static.schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = static.inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1]):
         # A table stored as one file: stream its folder, filtered to that file.
@@ -149,58 +150,34 @@ def _tagged(df: DataFrame, kind: str) -> DataFrame:
 
 
 def missingness_batch_writer(out_dir: str, bounds: DataFrame):
-    """``foreachBatch`` function folding one mixed batch into the partials, then refreshing its sites.
+    """``foreachBatch`` function folding one mixed batch into the day marks, then refreshing its sites.
 
-    Observation rows become additive day-lab partials, course rows the
-    distinct severities of their days; both are written under the batch id.
+    The marks of a batch are written under its id.
     """
+    names = dictionary_labs(bounds)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        obs = batch.filter(F.col(KIND) == "observations")
-        course = batch.filter(F.col(KIND) == "course")
-        partials = day_lab_partials(lab_rows(obs), bounds)
-        days = day_severities(severity_days(course))
-        _write_batch(partials, f"{out_dir}/partials", batch_id)
-        _write_batch(days, f"{out_dir}/severities", batch_id)
-        sites = batch.select(SITE).distinct()
-        refresh_missingness(batch.sparkSession, out_dir, sites)
+        labs = lab_rows(batch.filter(F.col(KIND) == "observations"))
+        days = severity_days(batch.filter(F.col(KIND) == "course"))
+        _write_batch(day_marks(labs, days, bounds, names), f"{out_dir}/marks", batch_id)
+        refresh_missingness(batch.sparkSession, out_dir, names, batch.select(SITE).distinct())
 
     return write
 
 
-def _parts(spark: SparkSession, path: str, sites: DataFrame | None) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path).drop(BATCH)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    return df if sites is None else df.join(sites, on=SITE, how="left_semi")
-
-
-def current_missingness(spark: SparkSession, out_dir: str, sites: DataFrame | None = None) -> DataFrame | None:
+def current_missingness(spark: SparkSession, out_dir: str, names: Sequence[str], sites: DataFrame | None = None) -> DataFrame:
     """Lab missingness over everything ingested so far (for ``sites`` only, if given)."""
-    partials = _parts(spark, f"{out_dir}/partials", sites)
-    days = _parts(spark, f"{out_dir}/severities", sites)
-    if partials is None and days is None:
-        return None
-    if partials is None:
-        partials = spark.createDataFrame(
-            [], "siteid string, patient_num bigint, days_since_admission int, lab string, n_rows bigint, n_present bigint, value_sum double, low double, high double"
-        )
-    if days is None:
-        days = spark.createDataFrame([], "siteid string, patient_num bigint, days_since_admission int, severity string")
-    cells = cells_from_partials(partials, days.distinct()).select(*[c for c in ("siteid", "patient_num", "days_since_admission", "severity", "lab", "value")])
-    return lab_missingness(cells)
+    marks = spark.read.parquet(f"{out_dir}/marks").drop(BATCH)
+    if sites is not None:
+        marks = marks.join(sites, on=SITE, how="left_semi")
+    return lab_missingness(site_lab_counts(presence_patterns(masks_from_marks(merged_marks(marks), names)), names))
 
 
-def refresh_missingness(spark: SparkSession, out_dir: str, sites: DataFrame) -> None:
-    """Rewrite the live table's partitions of ``sites`` from all partials ingested so far."""
-    table = current_missingness(spark, out_dir, sites)
-    if table is None:
-        return
+def refresh_missingness(spark: SparkSession, out_dir: str, names: Sequence[str], sites: DataFrame) -> None:
+    """Rewrite the live table's partitions of ``sites`` from all marks ingested so far."""
     (
-        table.withColumn("site", F.col(SITE))
+        current_missingness(spark, out_dir, names, sites)
+        .withColumn("site", F.col(SITE))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("site")

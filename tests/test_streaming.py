@@ -72,3 +72,16 @@ def test_missingness_stream_equals_batch(spark, data_root, scratch_dir):
     second.stop()
     expected = lab_missingness(C.patient_day_cells(C.lab_rows(obs), C.severity_days(course), bounds))
     assert_same_rows(S.live_missingness(spark, out).toPandas(), expected.toPandas())
+
+
+def test_missingness_catches_up_in_one_batch_however_many_files_wait(spark, data_root, scratch_dir):
+    tables = {n: spark.read.parquet(f"{data_root}/sf0.001/{n}.parquet") for n in ("observations", "clinical_course", "lab_bounds")}
+    for name in ("observations", "clinical_course"):
+        tables[name].repartition(6).write.parquet(f"{scratch_dir}/{name}.parquet")
+    obs, course = (S.table_stream(spark, f"{scratch_dir}/{n}.parquet") for n in ("observations", "clinical_course"))
+    bounds = read_lab_bounds(tables["lab_bounds"])
+    query = S.start_missingness_stream(obs, course, bounds, f"{scratch_dir}/out")
+    query.awaitTermination()
+    assert [p["numInputRows"] > 0 for p in query.recentProgress].count(True) == 1
+    expected = lab_missingness(C.patient_day_cells(C.lab_rows(tables["observations"]), C.severity_days(tables["clinical_course"]), bounds))
+    assert_same_rows(S.live_missingness(spark, f"{scratch_dir}/out").toPandas(), expected.toPandas())
