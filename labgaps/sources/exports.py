@@ -99,40 +99,39 @@ def classify_export_lines(export_lines: DataFrame, kind: str) -> DataFrame:
         F.col("text").alias("header_text"),
         F.transform(F.split(F.col("text"), ",", -1), lambda c: F.trim(c)).alias("header"),
     )
-    joined = lines.join(headers, on="file_name", how="left")
     values = F.split(F.col("text"), ",", -1)
+    joined = lines.join(headers, on="file_name", how="left").withColumn("values", values)
 
-    raws, parsed, failures = {}, {}, []
+    # Each step is a column of its own, so that no field is cut or parsed more than once.
+    cut, raws, parsed, failures = {}, {}, {}, []
     for name, dtype in fields:
         pos = F.array_position(F.col("header"), name)
-        field = F.trim(F.when(pos > 0, F.try_element_at(values, pos.cast("int"))))
-        raw = F.when(~field.isin("", "NA"), field)
-        if dtype == "double":
-            raw = F.when(raw != "NaN", raw)
-        raws[name] = raw
-        parsed[name] = _parse(raw, dtype)
-        failures.append(raw.isNotNull() & parsed[name].isNull())
+        cut[f"cut_{name}"] = F.trim(F.when(pos > 0, F.try_element_at("values", pos.cast("int"))))
+        missing = ("", "NA", "NaN") if dtype == "double" else ("", "NA")
+        raws[f"raw_{name}"] = F.when(~F.col(f"cut_{name}").isin(*missing), F.col(f"cut_{name}"))
+        parsed[name] = _parse(F.col(f"raw_{name}"), dtype)
+        failures.append(F.col(f"raw_{name}").isNotNull() & F.col(name).isNull())
+    joined = joined.withColumns(cut).withColumns(raws).withColumns(parsed)
+    # Without a header line no field count is right.
+    miscounted = F.col("header").isNull() | (F.size("values") != F.size("header"))
 
     status = (
         F.when(F.col("line_no") == 1, F.lit(HEADER))
         .when(F.trim(F.col("text")) == "", F.lit(SKIPPED))
         .when(F.col("text") == F.col("header_text"), F.lit(SKIPPED))
-        .when(F.col("header").isNull(), F.lit(REJECTED))
-        .when(F.size(values) != F.size(F.col("header")), F.lit(REJECTED))
+        .when(miscounted, F.lit(REJECTED))
         .when(F.greatest(*[f.cast("int") for f in failures]) > 0, F.lit(REJECTED))
         .otherwise(F.lit(PARSED))
     )
-    # Without a header line no field count is right.
-    miscounted = F.col("header").isNull() | (F.size(values) != F.size(F.col("header")))
     reason = F.when(miscounted, F.lit("field_count")).otherwise(F.lit("parse_error"))
-    return joined.select(
+    return joined.withColumn("status", status).select(
         "file_name",
         "line_no",
         "line",
-        status.alias("status"),
-        F.when(status == F.lit(REJECTED), reason).alias("reason"),
+        "status",
+        F.when(F.col("status") == REJECTED, reason).alias("reason"),
         "header",
-        *[parsed[name].alias(name) for name, _ in fields],
+        *parsed,
     )
 
 

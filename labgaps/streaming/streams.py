@@ -33,7 +33,7 @@ from labgaps.functions.columns import SITE
 from labgaps.functions.dictionary import dictionary_labs
 from labgaps.operators.cells import lab_rows, severity_days
 from labgaps.operators.presence import day_marks, lab_missingness, masks_from_marks, merged_marks, presence_patterns, site_lab_counts
-from labgaps.plans.storage import fresh_dir
+from labgaps.plans.storage import cache, fresh_dir
 from labgaps.sources.exports import KIND_FIELDS, PARSED, REJECTED, classify_export_lines
 from labgaps.sources.tables import read_table
 from labgaps.sources.dictionary import read_lab_bounds
@@ -79,7 +79,8 @@ def export_batch_writer(out_dir: str, kind: str = "observations"):
         lines = batch.filter(F.col("file_name").contains(f"/{kind}_")).select(
             "file_name", "line_no", "line", _file_bucket(F.col("file_name")).alias(BUCKET)
         )
-        lines.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{out_dir}/staged/{BATCH}={batch_id}")
+        # Rebalanced, each bucket is a file or a few, instead of one per task.
+        lines.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{out_dir}/staged/{BATCH}={batch_id}")
         touched = lines.select("file_name", BUCKET).distinct()
         # The staged lines of the touched files only: the bucket list (at most
         # STAGE_BUCKETS values) prunes the staged folders before any file is read.
@@ -91,10 +92,9 @@ def export_batch_writer(out_dir: str, kind: str = "observations"):
         )
         first = staged.groupBy("file_name", "line_no").agg(F.min(BATCH).alias("__b"), F.first("line").alias("line"))
         headers = first.filter(F.col("line_no") == 1).select("file_name", F.col("__b").alias("__hb"))
-        due = first.join(headers, on="file_name").filter(F.greatest("__b", "__hb") == F.lit(batch_id))
-        classified = classify_export_lines(first.select("file_name", "line_no", "line"), kind).join(
-            due.select("file_name", "line_no"), on=["file_name", "line_no"], how="left_semi"
-        )
+        # Headers go along with the due lines to name their fields; they are neither rows nor rejected.
+        due = (F.greatest("__b", "__hb") == F.lit(batch_id)) | (F.col("line_no") == 1)
+        classified = cache(classify_export_lines(first.join(headers, on="file_name").filter(due), kind))
         _write_batch(
             classified.filter(F.col("status") == PARSED).select("file_name", "line_no", *fields), f"{out_dir}/rows", batch_id
         )
@@ -103,6 +103,7 @@ def export_batch_writer(out_dir: str, kind: str = "observations"):
             f"{out_dir}/quarantine",
             batch_id,
         )
+        classified.unpersist()
 
     return write
 

@@ -85,3 +85,13 @@ def test_missingness_catches_up_in_one_batch_however_many_files_wait(spark, data
     assert [p["numInputRows"] > 0 for p in query.recentProgress].count(True) == 1
     expected = lab_missingness(C.patient_day_cells(C.lab_rows(tables["observations"]), C.severity_days(tables["clinical_course"]), bounds))
     assert_same_rows(S.live_missingness(spark, f"{scratch_dir}/out").toPandas(), expected.toPandas())
+
+
+def test_exports_catch_up_in_one_batch_however_many_files_wait(spark, data_root, scratch_dir):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/export_lines.parquet")
+    lines.repartition(6).write.parquet(f"{scratch_dir}/export_lines.parquet")
+    out = f"{scratch_dir}/out"
+    query = S.start_export_ingest(S.table_stream(spark, f"{scratch_dir}/export_lines.parquet"), out, f"{scratch_dir}/chk")
+    query.awaitTermination()
+    assert [p["numInputRows"] > 0 for p in query.recentProgress].count(True) == 1
+    assert_same_rows(S.ingested_rows(spark, out).toPandas(), E.read_observation_exports(lines).rows.toPandas())
