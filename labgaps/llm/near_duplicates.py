@@ -3,10 +3,9 @@
 Each distinct set of word shingles gets one signature per tree.  Texts that
 share a tree's signature prefix meet in a bucket; all have one prefix length,
 the longest whose recall over all trees reaches the target.
-In a bucket every text is compared with a leader, and those that are not
-similar to it with all others, so only pairs already in one class are left
-out.  Every link is verified by the exact Jaccard similarity of the shingle
-sets.
+In a bucket every text is compared with every other one by the exact Jaccard
+similarity of their shingle sets, in the first tree where the two meet.  All
+links are counted per text, but only those that join classes become rows.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labgaps.llm.text import alnum_words, let, possible_rows, shingle_hashes, stored
@@ -61,34 +60,26 @@ def shingle_set(text, k: int = SHINGLE_WORDS):
     return let(alnum_words(text), cut)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """``pairs`` of ``node, leader`` with ``similar``, from the exact similarity of their sets."""
-    of_node = sets.select("node", F.col("shingles").alias("a"))
-    of_leader = sets.select(F.col("node").alias("leader"), F.col("shingles").alias("b"))
-    longer, shorter = F.greatest(F.size("a"), F.size("b")), F.least(F.size("a"), F.size("b"))
-    shared = F.size(F.array_intersect("a", "b"))
-    jaccard = F.when(shorter >= similarity * longer, shared / (longer + shorter - shared)).otherwise(0.0)
-    return pairs.join(of_node, "node").join(of_leader, "leader").select("node", "leader", (jaccard >= similarity).alias("similar"))
+def similar_texts(table: pa.Table, similarity: float) -> pa.Table:
+    """All similar pairs of one block: ``node, n_links`` per text, and links ``node, leader`` that join their classes.
 
-
-def unlinked_similar(table: pa.Table, similarity: float) -> pa.Table:
-    """Links ``node, leader`` that join the classes of one block, from exact similarities.
-
-    Every text that ``asks`` is compared with every partner it is not yet in one
-    class with; the ``settled`` texts form one class from the start.
+    Texts that ``ask`` are compared with those that ``answer``.  ``met`` has the
+    text's bucket in each earlier tree, 0 for none; pairs that share one are left to it.
     """
-    table = table.sort_by("node")
-    node, settled, asks, answers = (table[c].to_numpy() for c in ("node", "settled", "asks", "answers"))
-    lists = table["shingles"].combine_chunks()
+    node, asks, answers = (table[c].to_numpy() for c in ("node", "asks", "answers"))
+    lists, met = table["shingles"].combine_chunks(), table["met"].combine_chunks()
+    met = met.flatten().to_numpy().reshape(len(node), -1)
     size = np.diff(lists.offsets.to_numpy()).astype(np.int64)
     starts = np.cumsum(size) - size
     shingle, code = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    label = np.where(settled, -1, np.arange(len(node)))
-    marked = np.zeros(len(shingle), np.int32)
+    label, marked, count = np.arange(len(node)), np.zeros(len(shingle), np.int32), np.zeros(len(node), np.int64)
     links = []
     for row in np.flatnonzero(asks):
         near = np.minimum(size, size[row]) >= similarity * np.maximum(size, size[row])
-        partners = np.flatnonzero(answers & near & (label != label[row]))
+        compared = answers & near & ~((met == met[row]) & (met[row] != 0)).any(axis=1)
+        if answers[row]:
+            compared[: row + 1] = False
+        partners = np.flatnonzero(compared)
         if not len(partners):
             continue
         own = code[starts[row] : starts[row] + size[row]]
@@ -99,56 +90,43 @@ def unlinked_similar(table: pa.Table, similarity: float) -> pa.Table:
             shared = np.array([marked[code[starts[i] : starts[i] + size[i]]].sum() for i in partners])
         marked[own] = 0
         similar = partners[shared / (size[partners] + size[row] - shared) >= similarity]
+        count[row] += len(similar)
+        count[similar] += 1
         joined, first = np.unique(label[similar], return_index=True)
-        links += [(node[row], node[i]) for i in similar[first]]
+        links += [(node[row], node[i]) for i in similar[first] if label[i] != label[row]]
         label[np.isin(label, joined)] = label[row]
+    linked = np.flatnonzero(count)
     found = np.array(links, np.int64).reshape(-1, 2)
-    return pa.table({"node": found[:, 0], "leader": found[:, 1]})
+    leader = pa.concat_arrays([pa.nulls(len(linked), pa.int64()), pa.array(found[:, 1])])
+    n_links = np.concatenate([count[linked], np.zeros(len(found), np.int64)])
+    return pa.table({"node": np.concatenate([node[linked], found[:, 0]]), "leader": leader, "n_links": n_links})
 
 
 def verified_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links ``node, leader`` that connect all similar texts that share a bucket.
+    """All links between similar texts that share a bucket, as rows ``node, leader, n_links``.
 
-    ``members`` has ``bucket, node``.  First every text is compared with its
-    bucket's leader.  Those not similar to it are then compared with all other
-    texts of the bucket, the leader's followers included.  Large buckets are
-    dealt into blocks, so that each pair of blocks is a task of its own.
+    ``members`` has ``bucket, node, tree``.  Rows without a leader add up to the
+    links of each text; those with one connect the texts of a class.  Large buckets
+    are dealt into blocks, so that each pair of blocks is a task of its own.
     """
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"))
-    led = members.join(leaders, "bucket").filter("node <> leader")
-    checked = stored(_verified(led.select("node", "leader").distinct(), sets, similarity), "verified-pairs")
-    links = checked.filter("similar").select("node", "leader")
-    sized = led.join(checked, ["node", "leader"]).join(sets.select("node", F.size("shingles").alias("size")), "node")
-    sized = stored(sized.select("bucket", "node", "similar", "size"), "bucket-members")
-
-    def blocks(size: Column) -> Column:
-        return F.ceil(F.sum(size) / BLOCK_SHINGLES).cast("int")
-
-    left = F.when(~F.col("similar"), F.col("size"))
-    open_buckets = sized.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), blocks(left).alias("asking"), blocks(F.col("size")).alias("answering"))
-    rows = sized.join(open_buckets.filter("n > 1 and asking > 0").drop("n"), "bucket")
-    rows = rows.withColumns({"row": F.pmod(F.xxhash64("node"), "asking").cast("int"), "column": F.pmod(F.xxhash64("node", F.lit(1)), "answering").cast("int")})
-
-    def cell(row: Column, column: Column) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"))
-
-    across = F.transform(F.sequence(F.lit(0), F.col("answering") - 1), lambda i: cell(F.col("row"), i))
-    down = F.transform(F.sequence(F.lit(0), F.col("asking") - 1), lambda i: cell(i, F.col("column")))
-    dealt = rows.withColumn("cell", F.explode(F.when(F.col("similar"), down).otherwise(F.array_union(across, down))))
-    dealt = dealt.select(
-        "bucket",
-        "cell",
-        "node",
-        F.col("similar").alias("settled"),
-        (~F.col("similar") & (F.col("cell.row") == F.col("row"))).alias("asks"),
-        (F.col("cell.column") == F.col("column")).alias("answers"),
+    in_tree = [F.coalesce(F.max(F.when(F.col("tree") == t, F.col("bucket"))), F.lit(0)) for t in range(TREES)]
+    texts = sets.join(members.groupBy("node").agg(F.array(*in_tree).alias("buckets")), "node")
+    sized = members.join(sets.select("node", F.size("shingles").alias("size")), "node")
+    parts = sized.groupBy("bucket").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("parts"))
+    rows = members.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    pairs = F.transform(
+        F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(F.least("part", i).alias("row"), F.greatest("part", i).alias("column"))
+    )
+    dealt = rows.withColumn("cell", F.explode(pairs)).select(
+        "bucket", "cell", "node", "tree", (F.col("cell.row") == F.col("part")).alias("asks"), (F.col("cell.column") == F.col("part")).alias("answers")
     )
 
     def compare(table: pa.Table) -> pa.Table:
-        return unlinked_similar(table, similarity)
+        return similar_texts(table, similarity)
 
-    rest = dealt.join(sets, "node").groupBy("bucket", "cell").applyInArrow(compare, "node long, leader long")
-    return links.unionByName(rest)
+    met = F.transform("buckets", lambda b, t: F.when(t < F.col("tree"), b).otherwise(F.lit(0).cast("long")))
+    whole = dealt.join(texts, "node").select("bucket", "cell", "node", "asks", "answers", "shingles", met.alias("met"))
+    return whole.groupBy("bucket", "cell").applyInArrow(compare, "node long, leader long, n_links long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -190,7 +168,7 @@ def classify(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame
     nodes = rows.filter("node is not null").groupBy("node").agg(first, F.first("trees").alias("trees"), F.count(F.lit(1)).alias("copies"))
     nodes = stored(nodes, "distinct-texts")
     in_trees = nodes.select("node", F.posexplode("trees").alias("tree", "prefix"))
-    members = in_trees.select("node", F.xxhash64("tree", "prefix").alias("bucket"))
+    members = in_trees.select("node", "tree", F.xxhash64("tree", "prefix").alias("bucket"))
     # Trees often bring the same texts together again; one of such buckets is enough.
     buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("texts"))
     shared = buckets.filter("n > 1").groupBy("n", "texts").agg(F.min("bucket").alias("bucket")).select("bucket")
@@ -200,11 +178,9 @@ def classify(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame
     keyed = possible_rows(base, wanted, "doc_id").withColumn("text_key", F.xxhash64("text"))
     same = keyed["doc_id"].eqNullSafe(wanted["doc_id"]) & (keyed["text_key"] == wanted["text_key"])
     sets = _with_sets(keyed.join(wanted, same, "left_semi")).select("node", "shingles").dropDuplicates(["node"])
-    found = verified_links(members, stored(sets, "candidate-sets"), similarity)
-    # A pair can be linked both ways in different buckets; its link counts once.
-    links = stored(found.select(F.greatest("node", "leader").alias("node"), F.least("node", "leader").alias("leader")).distinct(), "links")
-    both = links.unionByName(links.select(F.col("leader").alias("node"), F.col("node").alias("leader"))).distinct()
-    degree = both.groupBy("node").agg(F.count(F.lit(1)).alias("links"))
+    found = stored(verified_links(members, stored(sets, "candidate-sets"), similarity), "verified-links")
+    links = found.filter("leader is not null").select("node", "leader")
+    degree = found.groupBy("node").agg(F.sum("n_links").alias("links"))
     placed = nodes.join(components(links), "node", "left").join(degree, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = placed.groupBy("root").agg(F.min("first").alias("kept"))
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
@@ -216,7 +192,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     """Per row of ``docs``: ``doc_id, class_id, n_links``.
 
     ``class_id`` is the smallest ``doc_id`` of the class, and ``n_links`` the
-    number of verified links of the document's text plus its exact copies.
+    number of different texts similar to the document's own plus its exact copies.
     Texts without words, null ones included, are each their own class.
     Repeated rows are copies of each other; a null id is a class id only where
     the class has no other.

@@ -170,6 +170,18 @@ def test_independent_edits_join_their_original(spark):
     assert (found["class_id"] != 0).sum() == 0 and found["n_links"].min() >= 1
 
 
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK_SHINGLES, 1000])
+def test_every_similar_text_is_a_link(spark, monkeypatch, block):
+    # Made-up copies with one changed word each, so all are similar to each other.
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join(words[:n] + ["other"] + words[n + 1 :]) for n in range(10, 250, 30)]
+    rows = spark.createDataFrame([*enumerate(texts), (8, texts[0]), (9, "alone")], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_classes(rows).toPandas().set_index("doc_id")
+    assert found["n_links"].to_dict() == {0: 8, 8: 8, 9: 0} | dict.fromkeys(range(1, 8), 7)
+    assert found["class_id"].to_dict() == {9: 9} | dict.fromkeys(range(9), 0)
+
+
 def test_benchmark_words_and_short_items(spark, docs):
     words = LONG.split()
     items = spark.createDataFrame([(1, " ".join(words[50:62])), (2, "mit license"), (3, None), (4, "")], "item_id long, text string")
