@@ -31,14 +31,15 @@ def lab_row_counts(values: DataFrame) -> DataFrame:
 
     ``total_obs`` counts the value rows of the site and lab, ``total_patients``
     its distinct patients (null is one) and ``n_obs_patients`` the rows of
-    that lab and patient over all severities.  Computed as aggregates joined
-    back to the rows.
+    that lab and patient over all severities.  The aggregates are joined with
+    each other first and then with the rows, which so are shuffled for one join only.
     """
     per_patient = values.groupBy(SITE, LAB, PATIENT).agg(F.count(F.lit(1)).alias("n_obs_patients"))
     per_lab = per_patient.groupBy(SITE, LAB).agg(
         F.sum("n_obs_patients").alias("total_obs"), F.count(F.lit(1)).alias("total_patients")
     )
-    rows = null_safe_join(null_safe_join(values, per_patient, [SITE, LAB, PATIENT]), per_lab, [SITE, LAB])
+    totals = null_safe_join(per_patient, per_lab, [SITE, LAB])
+    rows = null_safe_join(values, totals, [SITE, LAB, PATIENT])
     return rows.select(*values.columns, "total_obs", "total_patients", "n_obs_patients")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 
 from labgaps import jobs
+from labgaps.operators.summary import lab_row_counts
 
 JOBS = [
     "lab_missingness", "site_denominators", "voided_cells", "unmapped_code_counts", "course_conflicts",
@@ -35,3 +36,23 @@ def test_lab_filter_reaches_the_scan_and_course_columns_are_pruned(spark, data_r
     course_scan = [line for line in text.splitlines() if "FileScan" in line and "clinical_course" in line][0]
     assert "ReadSchema: struct<siteid:string,patient_num:bigint,days_since_admission:int,severe:int>" in course_scan
     assert plan.columns == ["siteid", "lab", "value_existed", "prop_existed", "prop_na"]
+
+
+def test_value_rows_are_shuffled_for_one_join_only(spark, scratch_dir):
+    row = "siteid string, patient_num long, days_since_admission int, severity string, lab string, value double"
+    spark.createDataFrame([("a", 1, 0, None, "CRP", 2.0)], row).write.parquet(f"{scratch_dir}/values")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = lab_row_counts(spark.read.parquet(f"{scratch_dir}/values"))
+        lines = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    at = next(i for i, line in enumerate(lines) if "FileScan" in line and "severity" in line)
+    depth, above = len(lines[at]) - len(lines[at].lstrip(" :+-")), []
+    for line in reversed(lines[:at]):
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if indent < depth:
+            depth = indent
+            above.append(line)
+    assert sum("Exchange" in line for line in above) == 1
