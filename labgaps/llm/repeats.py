@@ -5,11 +5,12 @@ window of ``WINDOW`` bytes is its trigger, and consecutive windows with the
 same trigger form a phrase.  Equal windows have equal triggers wherever they
 stand, so only phrases whose trigger stands in several documents matter.
 
-The parse (where each phrase stands) and the dictionary (each distinct phrase
-with the first document that holds it) are kept apart.  A later use of a
-phrase is removed whole.  For the first use, the suffixes of the dictionary's
-phrases are sorted up to the window length, which shows the windows that
-other phrases brought earlier.
+The phrases meet in groups of triggers, each with its own dictionary: every
+distinct phrase with the first document that holds it.  A later use of a phrase
+is removed whole.  For the first use, the suffixes of the dictionary's phrases
+are sorted up to the window length, which shows the windows that other phrases
+brought earlier.  Phrases that stand in very many documents would fill a group,
+so their dictionary is a table of its own.
 """
 
 from __future__ import annotations
@@ -29,8 +30,11 @@ HASHED = 20
 PHRASE_WINDOWS = 1024
 BLOCK = 1 << 20
 GROUP_BYTES = 1 << 20
-# A trigger whose phrases hold more bytes than this is compared window by window, over all tasks.
+PHRASE_BYTES = 64  # of an average phrase
+# A trigger whose phrases hold more bytes than this, in all texts, is counted and compared over all tasks.
 COMMON_BYTES = 1 << 18
+# Triggers are kept to 40 bits, which tell them apart well enough and move as 5 bytes.
+TRIGGER_MASK = np.uint64((1 << 40) - 1)
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -73,7 +77,7 @@ def phrases(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
         text = np.searchsorted(offsets, starts + at, "right") - 1
         whole = starts + at < stops[text]
         starts, counts, text = starts[whole], counts[whole], text[whole]
-        yield text, starts + at, counts, triggers[starts].view(np.int64)
+        yield text, starts + at, counts, (triggers[starts] & TRIGGER_MASK).view(np.int64)
 
 
 def _buffers(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -95,15 +99,16 @@ def list_triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.record_batch([pa.array(triggers[new])], ["trigger"])
 
 
-def cut_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``order_id, text_id, start, trigger, phrase`` of every phrase, with its bytes."""
+def cut_phrases(batches: Iterator[pa.RecordBatch], common: np.ndarray, wanted: bool) -> Iterator[pa.RecordBatch]:
+    """``order_id, text_id, start, trigger, phrase`` of every phrase whose trigger is ``common``, or of all others."""
     for batch in batches:
         if not len(batch):
             continue
         data, offsets = _buffers(batch)
         order_ids, text_ids = batch["order_id"].to_numpy(), batch["text_id"].to_numpy()
         for text, places, counts, triggers in phrases(data, offsets):
-            sizes = counts + WINDOW - 1
+            chosen = np.isin(triggers, common) == wanted
+            text, places, triggers, sizes = text[chosen], places[chosen], triggers[chosen], counts[chosen] + WINDOW - 1
             ends = np.concatenate([[0], np.cumsum(sizes)])
             content = data[np.repeat(places - ends[:-1], sizes) + np.arange(ends[-1])]
             phrase = pa.BinaryArray.from_buffers(
@@ -113,10 +118,9 @@ def cut_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([*columns, phrase], ["order_id", "text_id", "start", "trigger", "phrase"])
 
 
-def earlier_windows(table: pa.Table) -> pa.Table:
-    """Windows of dictionary phrases that a phrase of an earlier document also has, as runs ``first, last``."""
-    words = table["phrase"].combine_chunks().cast(pa.large_binary())
-    owner = table["owner"].to_numpy()
+def earlier_windows(words: pa.Array, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows of the phrases ``words`` that a phrase of an earlier owner also has: phrase, first and last of each run."""
+    words = words.cast(pa.large_binary())
     bounds = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
     data = np.frombuffer(words.buffers()[2], np.uint8)
     counts = np.diff(bounds) - WINDOW + 1
@@ -137,62 +141,82 @@ def earlier_windows(table: pa.Table) -> pa.Table:
     fresh = np.concatenate([[True], (np.diff(phrase) != 0) | (np.diff(inside) != 1)])[: len(phrase)]
     begin = np.flatnonzero(fresh)
     last = np.append(begin[1:], len(phrase))[: len(begin)] - 1
-    found = table.select(["trigger", "phrase_id", "owner"]).take(pa.array(phrase[begin]))
-    return found.append_column("first", pa.array(inside[begin])).append_column("last", pa.array(inside[last]))
+    return phrase[begin], inside[begin], inside[last]
 
 
-def phrase_rules(parse: DataFrame) -> DataFrame:
-    """``trigger, phrase_id, owner, later, first, last``: the windows to remove from uses of a phrase.
+def group_spans(table: pa.Table) -> pa.Table:
+    """``order_id, text_id, first, end``: what earlier documents hold of the phrases in one group of triggers."""
+    uses = table["phrase"].combine_chunks().dictionary_encode()
+    code, words = uses.indices.to_numpy(), uses.dictionary
+    order_id, start, trigger = (table[c].to_numpy() for c in ("order_id", "start", "trigger"))
+    owner, trigger_of = np.full(len(words), np.iinfo(np.int64).max), np.empty(len(words), np.int64)
+    np.minimum.at(owner, code, order_id)
+    trigger_of[code] = trigger
+    later = np.flatnonzero(order_id > owner[code])
+    sizes = np.diff(np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1])
+    row, first, end = [later], [start[later]], [start[later] + sizes[code[later]]]
 
-    The owner is the first document with the phrase.  Rows with ``later`` hold for
-    the uses in documents after it, the others for the owner's own.
-    """
-    size = F.octet_length("phrase")
-    known = parse.groupBy("trigger", "phrase_id").agg(
-        F.min("order_id").alias("owner"), F.max("order_id").alias("latest"), F.max(size).cast("long").alias("size")
-    )
-    known = stored(known, "known-phrases")
     # Only phrases that share their trigger with another phrase can hold windows of it.
-    several = known.groupBy("trigger").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")).filter("n > 1")
-    several = stored(several.drop("n"), "contested-triggers")
-    common = several.filter(F.col("size") > COMMON_BYTES).select("trigger")
-    groups = max(1, (several.agg(F.sum("size")).first()[0] or 0) // GROUP_BYTES)
-    contested = mark_possible(parse, several, "trigger", "contested").filter("contested")
-    dictionary = contested.groupBy("trigger", "phrase_id", "phrase").agg(F.min("order_id").alias("owner"))
-
-    rare = dictionary.join(common, "trigger", "left_anti").withColumn("part", F.pmod("trigger", F.lit(groups)))
-    sorted_runs = rare.groupBy("part").applyInArrow(earlier_windows, "trigger long, phrase_id long, owner long, first long, last long")
-
+    _, place, n = np.unique(trigger_of, return_inverse=True, return_counts=True)
+    contested = np.flatnonzero(n[place] > 1)
+    if len(contested):
+        phrase, run_first, run_last = earlier_windows(words.take(pa.array(contested)), owner[contested])
+        phrase = contested[phrase]
+        # Every run holds for each use of its phrase in the owner's own texts.
+        runs = np.bincount(phrase, minlength=len(words))
+        run_start = np.cumsum(runs) - runs
+        own = np.flatnonzero((order_id == owner[code]) & (runs[code] > 0))
+        repeats = runs[code[own]]
+        user = np.repeat(own, repeats)
+        run = np.repeat(run_start[code[own]] - np.cumsum(repeats) + repeats, repeats) + np.arange(len(user))
+        row.append(user)
+        first.append(start[user] + run_first[run])
+        end.append(start[user] + run_last[run] + WINDOW)
+    found = table.select(["order_id", "text_id"]).take(pa.array(np.concatenate(row)))
+    return found.append_column("first", pa.array(np.concatenate(first))).append_column("end", pa.array(np.concatenate(end)))
+
+
+def common_spans(parse: DataFrame) -> DataFrame:
+    """The same as ``group_spans`` for phrases of any number of uses, with joins instead of groups."""
+    parse = stored(parse, "common-phrases")
+    # With the trigger, the phrase's hash makes an identity of over 100 bits.
+    parse = parse.withColumn("phrase_id", F.xxhash64("phrase"))
+    key = ["trigger", "phrase_id"]
+    known = parse.groupBy(*key, "phrase").agg(F.min("order_id").alias("owner"), F.max("order_id").alias("latest"))
+    known = stored(known, "known-phrases")
+    size = F.octet_length("phrase")
     places = F.sequence(F.lit(0), size - WINDOW)
-    windows = dictionary.join(common, "trigger", "left_semi").select("trigger", "phrase_id", "owner", "phrase", F.explode(places).alias("first"))
+    windows = known.select(*key, "owner", "phrase", F.explode(places).alias("first"))
     windows = windows.withColumn("window", F.substring("phrase", F.col("first") + 1, F.lit(WINDOW))).drop("phrase")
     firsts = windows.groupBy("window").agg(F.min("owner").alias("earliest"), F.max("owner").alias("newest")).filter("earliest < newest")
-    single = windows.join(firsts, "window").filter("earliest < owner")
-    single_runs = single.select("trigger", "phrase_id", "owner", F.col("first").cast("long"), F.col("first").cast("long").alias("last"))
-
-    own = sorted_runs.unionByName(single_runs).withColumn("later", F.lit(False))
-    later = known.filter("latest > owner").select(
-        "trigger", "phrase_id", "owner", F.lit(0).cast("long").alias("first"), (F.col("size") - WINDOW).alias("last"), F.lit(True).alias("later")
-    )
-    return own.unionByName(later)
+    own = windows.join(firsts, "window").filter("earliest < owner")
+    own = own.select(*key, "owner", "first", (F.col("first") + WINDOW).alias("end"), F.lit(False).alias("later"))
+    later = known.filter("latest > owner").select(*key, "owner", F.lit(0).alias("first"), size.alias("end"), F.lit(True).alias("later"))
+    rules = stored(own.unionByName(later), "phrase-rules")
+    applies = F.when(F.col("later"), F.col("order_id") > F.col("owner")).otherwise(F.col("order_id") == F.col("owner"))
+    found = parse.drop("phrase").join(rules, key).filter(applies)
+    return found.select("order_id", "text_id", *[(F.col("start") + F.col(c)).alias(c) for c in ("first", "end")])
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """``order_id, text_id, spans``: sorted byte spans ``first, end`` of ``data`` covered by windows of earlier documents."""
     long_enough = texts.filter(F.octet_length("data") >= WINDOW).select("order_id", "text_id", "data")
     triggers = long_enough.select("data").mapInArrow(list_triggers, "trigger long")
-    shared = stored(triggers.groupBy("trigger").count().filter("count > 1").select("trigger"), "shared-triggers")
-
-    cut = long_enough.mapInArrow(cut_phrases, "order_id long, text_id long, start long, trigger long, phrase binary")
-    parse = stored(mark_possible(cut, shared, "trigger", "shared").filter("shared").drop("shared"), "phrases")
-    # With the trigger, the phrase's hash makes an identity of 128 bits.
-    parse = parse.withColumn("phrase_id", F.xxhash64("phrase"))
-    rules = stored(phrase_rules(parse), "phrase-rules")
-
-    applies = F.when(F.col("later"), F.col("order_id") > F.col("owner")).otherwise(F.col("order_id") == F.col("owner"))
-    found = parse.drop("phrase").join(rules, ["trigger", "phrase_id"]).filter(applies)
-    span = F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + WINDOW).alias("end"))
-    return found.groupBy("order_id", "text_id").agg(F.array_sort(F.collect_list(span)).alias("spans"))
+    shared = stored(triggers.groupBy("trigger").count().filter("count > 1"), "shared-triggers")
+    size = F.col("count") * PHRASE_BYTES
+    common = np.array([r["trigger"] for r in shared.filter(size > COMMON_BYTES).select("trigger").collect()], np.int64)
+    groups = max(1, (shared.filter(size <= COMMON_BYTES).agg(F.sum(size)).first()[0] or 0) // GROUP_BYTES)
+
+    def cut(wanted: bool) -> DataFrame:
+        schema = "order_id long, text_id long, start long, trigger long, phrase binary"
+        return long_enough.mapInArrow(lambda batches: cut_phrases(batches, common, wanted), schema)
+
+    parse = mark_possible(cut(False), shared, "trigger", "shared").filter("shared").drop("shared")
+    grouped = parse.groupBy(F.pmod("trigger", F.lit(groups)).alias("part"))
+    found = grouped.applyInArrow(group_spans, "order_id long, text_id long, first long, end long")
+    if len(common):
+        found = found.unionByName(common_spans(cut(True)))
+    return found.groupBy("order_id", "text_id").agg(F.array_sort(F.collect_list(F.struct("first", "end"))).alias("spans"))
 
 
 def later_copies(texts: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -22,6 +23,7 @@ from labgaps.llm import (
     token_counts,
 )
 from labgaps.llm.text import lower_ascii, mark_possible
+from labgaps.plans.storage import work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double"
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "re", "so") for b in ("ban", "dor", "fil", "gum", "hep", "jot", "kiv")]
@@ -122,6 +124,18 @@ def test_repeats_equal_a_direct_search(spark):
     _compare_repeats(spark, ROWS)
 
 
+def test_repeats_write_less_than_the_texts(spark):
+    """Phrases overlap and together are far longer than the texts, so they must not be written."""
+    rng = np.random.default_rng(3)
+    lines = ["".join(rng.choice(list("abcdefghijklmnop"), 400)) for _ in range(200)]
+    rows = [(i, lines[i % 200] + lines[i * 7 % 199]) for i in range(400)]
+    folder = Path(work_dir(spark))
+    before = set(folder.rglob("*.parquet"))
+    assert repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).agg({"n_removed": "sum"}).first()[0] > 200 * 400
+    written = sum(f.stat().st_size for f in set(folder.rglob("*.parquet")) - before if "repeated-spans" not in str(f))
+    assert written < sum(len(text) for _, text in rows) / 2
+
+
 def test_repeats_of_shifted_and_uniform_texts(spark, monkeypatch):
     # Made-up texts: passages at shifting places, long runs of one character, one id with two texts.
     rng = np.random.default_rng(8)
