@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,10 @@ from labgaps.plans.storage import reuse
 # Evidence replaces the site's median only where its median error is this much smaller, over at least so many values.
 BETTER = 0.9
 LEAST_VALUES = 30
+# A site of more patient-days is measured in parts; each part sends at most so many points of a distribution.
+PART_DAYS = 100_000
+PART_POINTS = 2000
+MEDIANS = "siteid string, lab int, source int, n long, low double, high double"
 
 
 def _with_evidence(matrix: DataFrame, labs: Sequence[str]) -> DataFrame:
@@ -39,20 +45,75 @@ def _evidence(near):
     return F.concat("own", F.array(near, F.lit(1.0)))
 
 
+def _points(x: np.ndarray, count: int) -> np.ndarray:
+    """``x`` by ``count`` of its values that stand for equal shares of it; a single one is the lower median."""
+    count = min(len(x), count)
+    ranks = ((2 * np.arange(count) + 1) * len(x) - 1) // (2 * count)
+    return np.partition(x, ranks[0])[ranks] if count == 1 else np.sort(x)[ranks]
+
+
+def _measured(table: pa.Table, n_labs: int, factors: dict[tuple[int, int], float] | None) -> pa.Table:
+    """For each lab and evidence in a part of a site: points of the ratios, or with ``factors`` of the errors they leave."""
+    own, near = (table[c].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, n_labs) for c in ("own", "near"))
+    points = PART_POINTS if len(table) and table["parts"][0].as_py() > 1 else 1
+    found = []
+    for lab in range(n_labs):
+        here = np.flatnonzero(~np.isnan(own[:, lab]))
+        evidence = np.column_stack([own[here], near[here, lab], np.ones(len(here))])
+        usable = ~np.isnan(evidence) & (evidence != 0)
+        for source in np.flatnonzero(usable.any(axis=0)):
+            if source != lab:
+                chosen = usable[:, source]
+                value, x = own[here[chosen], lab], evidence[chosen, source]
+                measure = value / x if factors is None else np.abs(value - factors[lab, source] * x)
+                found.append((lab, int(source), len(value), value.min(), value.max(), _points(measure, points)))
+    schema = pa.schema([("lab", pa.int32()), ("source", pa.int32()), ("n", pa.int64()), ("low", pa.float64()), ("high", pa.float64()), ("points", pa.list_(pa.float64()))])
+    out = pa.table([[row[i] for row in found] for i in range(len(schema))], schema=schema)
+    return out.add_column(0, "siteid", pa.array([table[SITE][0].as_py()] * len(found), pa.string()))
+
+
+def _merged_medians(table: pa.Table) -> pa.Table:
+    """The median of each evidence from the points of all parts, for one lab of a site."""
+    source, n, low, high = (table[c].to_numpy() for c in ("source", "n", "low", "high"))
+    points = [np.array(p) for p in table["points"].to_pylist()]
+    found = []
+    for each in np.unique(source):
+        parts = np.flatnonzero(source == each)
+        values = np.concatenate([points[i] for i in parts])
+        weights = np.concatenate([np.full(len(points[i]), n[i] / len(points[i])) for i in parts])
+        order = np.argsort(values)
+        reached = np.cumsum(weights[order])
+        median = values[order[np.searchsorted(reached, reached[-1] / 2 * (1 - 1e-12))]]
+        found.append((each, n[parts].sum(), low[parts].min(), high[parts].max(), median))
+    columns = [pa.array(c) for c in zip(*found)]
+    keys = [table[c].combine_chunks().take(pa.array([0] * len(found))) for c in (SITE, "lab")]
+    return pa.table([*keys, columns[0].cast(pa.int32()), *columns[1:]], names=[SITE, "lab", "source", "n", "low", "high", "median"])
+
+
 def _site_estimators(rows: DataFrame, n_labs: int) -> DataFrame:
-    """Per site: an array with, for each lab, its value range and its useful evidence, the best first."""
-    values = rows.select(SITE, "own", "near", F.posexplode("own").alias("lab", "value")).filter(F.col("value").isNotNull())
-    pairs = values.select(SITE, "lab", "value", F.posexplode(_evidence(F.get("near", "lab"))).alias("source", "x"))
-    pairs = pairs.filter((F.col("x") != 0) & (F.col("source") != F.col("lab")))
-    key = [SITE, "lab", "source"]
-    factors = pairs.groupBy(*key).agg(
-        F.percentile_approx(F.col("value") / F.col("x"), 0.5).alias("factor"),
-        F.count(F.lit(1)).alias("n"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-    )
-    miss = F.abs(F.col("value") - F.col("factor") * F.col("x"))
-    errors = null_safe_join(pairs, factors, key).groupBy(*key, "factor", "n", "low", "high").agg(F.percentile_approx(miss, 0.5).alias("error"))
+    """Per site: an array with, for each lab, its value range and its useful evidence, the best first.
+
+    Ratios and errors are measured where the patient-days are, in parts of a site, and
+    only points of their distributions move on.  The medians of a site with one part are exact.
+    """
+    parts = reuse(rows.groupBy(SITE).agg(F.ceil(F.count(F.lit(1)) / PART_DAYS).cast("int").alias("parts")))
+    dealt = null_safe_join(rows, F.broadcast(parts), [SITE])
+    dealt = dealt.select(SITE, F.pmod(F.xxhash64(PATIENT, DAY), "parts").cast("int").alias("part"), "parts", "own", "near")
+    points = f"{MEDIANS}, points array<double>"
+
+    def merged(measured: DataFrame) -> DataFrame:
+        return measured.groupBy(SITE, "lab").applyInArrow(_merged_medians, f"{MEDIANS}, median double")
+
+    def errors_of_part(days: pa.Table, known: pa.Table) -> pa.Table:
+        factors = dict(zip(zip(known["lab"].to_pylist(), known["source"].to_pylist()), known["factor"].to_pylist()))
+        return _measured(days, n_labs, factors)
+
+    by_part = dealt.groupBy(SITE, "part")
+    factors = reuse(merged(by_part.applyInArrow(lambda days: _measured(days, n_labs, None), points)).withColumnRenamed("median", "factor"))
+    each_part = parts.select(SITE, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    known = null_safe_join(each_part, factors.select(SITE, "lab", "source", "factor"), [SITE])
+    errors = merged(by_part.cogroup(known.groupBy(SITE, "part")).applyInArrow(errors_of_part, points))
+    errors = null_safe_join(errors.withColumnRenamed("median", "error"), factors.select(SITE, "lab", "source", "factor"), [SITE, "lab", "source"])
     median = F.col("source") == n_labs + 1
     each = F.struct("error", "source", "factor", "n")
     per_lab = errors.groupBy(SITE, "lab").agg(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from labgaps.operators import imputation
 from labgaps.operators.imputation import lab_value_imputation
 
 SCHEMA = "siteid string, patient_num long, days_since_admission int, severity string, A double, B double, C double"
@@ -53,3 +54,11 @@ def test_few_values_no_values_and_null_keys(spark):
 
 def test_empty_matrix(spark):
     assert lab_value_imputation(spark.createDataFrame([], SCHEMA), ["A", "B", "C"]).count() == 0
+
+
+def test_parts_of_a_site_give_the_estimates_of_the_whole(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    rows = [("S", p, d, "severe", *(float(x) if x > 0.3 else None for x in rng.uniform(0, 1, 3))) for p in range(40) for d in range(5)]
+    whole = _filled(spark, rows)
+    monkeypatch.setattr(imputation, "PART_DAYS", 50)
+    assert _filled(spark, rows) == whole
