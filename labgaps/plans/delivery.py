@@ -29,7 +29,8 @@ class Inputs:
     course: DataFrame
 
     def of_sites(self, sites: DataFrame) -> Inputs:
-        return Inputs(*(null_safe_join(df, sites, [SITE], how="left_semi") for df in (self.observations, self.course)))
+        """The rows of ``sites``, a short list that goes to the rows, so that no task gathers all rows of a site."""
+        return Inputs(*(null_safe_join(df, F.broadcast(sites), [SITE], how="left_semi") for df in (self.observations, self.course)))
 
     def with_rows(self, other: Inputs) -> Inputs:
         return Inputs(self.observations.unionByName(other.observations), self.course.unionByName(other.course))
