@@ -19,7 +19,7 @@ from labgaps.functions.columns import LAB, SEVERITY, SITE, null_safe_join
 from labgaps.operators.cells import cell_stats, daily_lab_values, lab_rows, severity_days
 from labgaps.operators.frequency import severity_frequency, severity_frequency_shares
 from labgaps.operators.histogram import lab_count_histogram, patient_lab_counts
-from labgaps.operators.missingness import lab_missingness, patient_days_per_site
+from labgaps.operators.missingness import lab_missingness
 from labgaps.operators.spans import days_with_data_distribution, last_day_distribution, observation_spans, severity_totals
 from labgaps.operators.summary import lab_summary
 from labgaps.plans.storage import cache, reuse
@@ -66,7 +66,7 @@ def run_analysis(observations: DataFrame, course: DataFrame, bounds: DataFrame)
     stats = reuse(cell_stats(lab_rows(observations), severity_days(course), bounds))
     cells = stats.select(*[c for c in stats.columns if c not in ("n_rows", "n_present")])
     values = daily_lab_values(cells)
-    spans = observation_spans(cells)
+    spans = reuse(observation_spans(cells))
     tables = {
         "site_na_df": lab_missingness(cells),
         "site_patient_lab": lab_count_histogram(patient_lab_counts(values)),
@@ -74,7 +74,7 @@ def run_analysis(observations: DataFrame, course: DataFrame, bounds: DataFrame)
         "site_agg_max_day": last_day_distribution(spans),
     }
     tables = {name: df.withColumn(SITE_ID, F.col(SITE)) for name, df in tables.items()}
-    return SiteResults(tables, patient_days_per_site(cells).select(SITE), values, spans)
+    return SiteResults(tables, reuse(spans.select(SITE).distinct()), values, spans)
 
 
 # The column that tells the rows of a lab or severity apart, per result table.

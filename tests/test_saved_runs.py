@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from labgaps import jobs
 from labgaps.plans.delivery import Inputs
 from tests.builders import lab, tables
 
@@ -22,3 +23,10 @@ def test_rows_of_touched_sites_are_not_gathered_by_site(spark):
         assert kept.count() == 2
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_study_results_read_the_saved_tables(spark, scratch_dir):
+    for name, df in zip(("observations", "clinical_course", "lab_bounds"), _inputs(spark)):
+        df.write.parquet(f"{scratch_dir}/{name}.parquet")
+    found = jobs.study_results(spark, scratch_dir, f"{scratch_dir}/out")
+    assert any("/out/site_na_df/" in f for f in found.inputFiles())
