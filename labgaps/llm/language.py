@@ -10,11 +10,11 @@ covers every byte of every text inside Spark tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -187,14 +187,15 @@ def predict_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     text if there is no network.  Rows and their other columns are kept.
     """
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
         names, scores = [], []
-        for total in _text_scores(texts, network):
+        # One text at a time becomes a Python string, so a batch is not held twice.
+        for total in _text_scores((t.as_py() for t in texts), network):
             best = int(total.argmax())
             names.append(network.languages[best])
             scores.append(min(1.0, float(total[best])))
-        return pd.DataFrame({"lang_pred": names, "score": scores})
+        return pa.StructArray.from_arrays([pa.array(names, "string"), pa.array(scores, "double")], ["lang_pred", "score"])
 
     if network is None:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -208,7 +209,7 @@ def predict_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     ).drop("__lang")
 
 
-def _text_scores(texts: pd.Series, network: ByteNetwork) -> Iterator[np.ndarray]:
+def _text_scores(texts: Iterable[str], network: ByteNetwork) -> Iterator[np.ndarray]:
     """Mean language probabilities of each text, computed over blocks of windows."""
     pending, size = [], 0
     scale, tables = network.tables()

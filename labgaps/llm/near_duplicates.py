@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labgaps.llm.text import alnum_words, let, possible_rows, shingle_hashes, stored
+from labgaps.llm.text import TEXT_ROWS, alnum_words, let, possible_rows, shingle_hashes, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -162,7 +162,7 @@ def classify(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame
         return pd.Series([t if len(t) else None for t in tree_prefixes(sets, TREES, depth)], dtype=object)
 
     base = docs.select("doc_id", "text")
-    rows = stored(_with_sets(base).select("doc_id", "text_key", "node", prefixes("shingles").alias("trees")), "signatures")
+    rows = stored(_with_sets(base).select("doc_id", "text_key", "node", prefixes("shingles").alias("trees")), "signatures", TEXT_ROWS)
     # Copies collapse to one node first, so a large group of them never meets in a bucket.
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first")
     nodes = rows.filter("node is not null").groupBy("node").agg(first, F.first("trees").alias("trees"), F.count(F.lit(1)).alias("copies"))

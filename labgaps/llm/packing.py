@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labgaps.llm.text import stored
+from labgaps.llm.text import TEXT_ROWS, stored
 
 GROUP_DOCUMENTS = 20_000
 PART_CHARS = 200_000
@@ -203,7 +203,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = 4096, keep_id
     empty table gives no pieces; further columns are ignored.
     """
     pieces = token_pieces(docs, vocabulary, length, keep_ids=keep_ids)
-    pieces = stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
+    pieces = stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "token-pieces", TEXT_ROWS)
     whole = pieces.filter(F.col("length") == length)
     whole = whole.withColumns({"sequence_id": -1 - F.col("piece"), "offset": F.lit(0).cast("long")})
     rest = pieces.filter(F.col("length") < length)

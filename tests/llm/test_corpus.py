@@ -7,6 +7,7 @@ import re
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from labgaps.llm import (
     secrets,
     token_counts,
 )
-from labgaps.llm.text import lower_ascii, mark_possible
+from labgaps.llm.text import lower_ascii, mark_possible, stored
 from labgaps.plans.storage import work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double"
@@ -91,6 +92,16 @@ def test_packing_keeps_every_id_once(docs):
         assert list(ordered["offset"]) == [0, *ordered["length"].cumsum()[:-1]] and ordered["length"].sum() <= 256
 
 
+def test_stored_texts_are_sent_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.num_rows])], ["rows"])
+
+    rows = spark.range(100).repartition(1).mapInArrow(sizes, "rows long")
+    assert [r.rows for r in stored(rows, "batches", 30).collect()] == [30, 30, 30, 10]
+    assert [r.rows for r in stored(rows, "batches").collect()] == [100]
+
+
 def test_repeated_words_and_policies(spark):
     text = " ".join(f"w{i}" for i in range(12)) + " x " + " ".join(f"w{i}" for i in range(10))
     rows = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
