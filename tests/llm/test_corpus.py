@@ -285,6 +285,27 @@ def test_monotone_sequence_and_scores(spark, docs):
     assert found[8].score > found[8].base_score and found[3].n_tokens == 1
 
 
+def test_scores_of_many_parts_come_by_block(spark, monkeypatch):
+    texts = [(i, _text(i % 250, 40), i % 5 == 1) for i in range(300)] + [(None, None, False)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, held_out boolean").coalesce(1)
+    whole = language_model.score_texts(rows).toPandas().sort_values("doc_id", ignore_index=True)
+    made = {}
+
+    def counted(df, purpose, *options):
+        made[purpose] = stored(df, purpose, *options)
+        return made[purpose]
+
+    monkeypatch.setattr(language_model, "stored", counted)
+    monkeypatch.setattr(language_model, "PART_TOKENS", 1000)
+    monkeypatch.setattr(language_model, "SLICE_PAIRS", 300)
+    found = language_model.score_texts(rows).toPandas().sort_values("doc_id", ignore_index=True)
+    exact = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens"]
+    assert found[exact].equals(whole[exact]) and len(found) == 301
+    assert np.allclose(found["base_score"], whole["base_score"]) and np.allclose(found["score"], whole["score"], atol=0.01)
+    # Nine parts each return one row for all texts, not one per text.
+    assert 1 < made["block-scores"].count() <= 9
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert language.fit_language_network(none) is None and secrets.fit_secret_field(none) is None
