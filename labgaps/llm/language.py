@@ -199,7 +199,8 @@ def predict_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
 
     if network is None:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    found = docs.withColumn("__lang", predict(F.coalesce("text", F.lit(""))))
+    # Spark copies a deterministic function into every filter on its result, which would predict each text twice.
+    found = docs.withColumn("__lang", predict.asNondeterministic()(F.coalesce("text", F.lit(""))))
     known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return found.withColumns(
         {

@@ -195,7 +195,9 @@ def fit_secret_field(docs: DataFrame, sample_rows: int = 2000) -> SecretField |
     def around(texts: pd.Series) -> pd.Series:
         return pd.Series([excerpts(t) for t in texts], dtype=object)
 
-    shaped = docs.select(F.xxhash64("text").alias("draw"), around(F.coalesce("text", F.lit(""))).alias("excerpts"))
+    # Marked as nondeterministic, the function is not run a second time for the filter on its result.
+    found = around.asNondeterministic()(F.coalesce("text", F.lit("")))
+    shaped = docs.select(F.xxhash64("text").alias("draw"), found.alias("excerpts"))
     sample = shaped.filter(F.size("excerpts") > 0).orderBy("draw").limit(sample_rows)
     return train_field([e for row in sample.collect() for e in row["excerpts"]])
 

@@ -247,6 +247,23 @@ def test_languages_are_told_apart(spark):
     assert set(found[found["doc_id"] >= 90]["lang_pred"]) == {"und"}
 
 
+def test_filtered_results_are_computed_once(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([(i, _text(i, 12)) for i in range(3)], "doc_id long, text string")
+    network = language.ByteNetwork.fresh(["a", "b"], np.random.default_rng(3))
+    found = language.predict_language(rows, network).filter("lang_pred != 'und'")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+    calls = tmp_path / "calls"
+
+    def counted(text):
+        with calls.open("a") as file:
+            file.write(".")
+        return []
+
+    monkeypatch.setattr(secrets, "excerpts", counted)
+    assert secrets.fit_secret_field(rows) is None and calls.read_text() == "..."
+
+
 def test_a_rare_language_is_learned(spark):
     # Made-up words stand for two languages, one with 3 of 3003 texts.
     made = [(_text(i, 12), "a") for i in range(3000)] + [(f"über çol éta {'éta çol ' * i}", "b") for i in range(3)]
